@@ -210,3 +210,89 @@ def chart_series(ohlcv: DataFrame, n: int = 24) -> DataFrame:
     predicted = F.when((F.col("rn") == 1) & F.col("lagged").isNotNull(), momentum(F.col("last"), F.col("lagged")))
     return pts.select(*SERIES, pos.alias("pos"), label.alias("label"), F.round("close", 2).alias("actual"),
                       predicted.alias("predicted"))
+
+
+def with_times(ohlcv: DataFrame, zone: str = "Asia/Kolkata") -> DataFrame:
+    """UTC date, UTC text and local text with offset for each bar's epoch seconds."""
+    from tickloom.functions.parsing import local_text, utc_date, utc_text
+    return ohlcv.select("id", utc_date(F.col("timestamp")).alias("utc_date"), utc_text("timestamp").alias("utc_text"),
+                        local_text("timestamp", zone).alias("local_text"))
+
+
+def select_series(ohlcv: DataFrame, aliases: DataFrame, coins: str = "all", freq: str = "both") -> DataFrame:
+    """Serving rows of the requested symbols or aliases and timeframes, unchanged."""
+    items = [c.strip().upper() for c in coins.split(",") if c.strip()] if coins.strip().lower() != "all" else None
+    frames = ["hourly", "daily"] if freq == "both" else [freq]
+    rows = ohlcv.where(F.col("timeframe").isin(frames))
+    if items is None:
+        return rows.select("id", "coin", "timeframe", "timestamp", "close")
+    via_alias = aliases.where(F.upper(F.trim("alias")).isin(items)).select(F.upper(F.trim("symbol")).alias("sel"))
+    wanted = via_alias.union(rows.sparkSession.createDataFrame([(i,) for i in items], "sel string")).distinct()
+    from tickloom.sources.tables import bounded_broadcast
+    keyed = rows.withColumn("sel", F.upper(F.trim("coin")))
+    return keyed.join(bounded_broadcast(wanted), "sel", "left_semi").select("id", "coin", "timeframe", "timestamp",
+                                                                             "close")
+
+
+# DuckDB reference SQL over the serving table `ohlcv`.
+MOMENTUM_FORECAST_SQL = """
+with c as (
+  select coin, timeframe, timestamp, close,
+         row_number() over (partition by coin, timeframe order by timestamp desc) as rn,
+         count(*) over (partition by coin, timeframe) as n
+  from ohlcv where close is not null and not isnan(close))
+select coin, timeframe, max(case when rn = 1 then timestamp end) as last_ts,
+       max(case when rn = 1 then close end) as last_close,
+       max(case when rn = 1 then close end)
+         + (max(case when rn = 1 then close end) - max(case when rn = 10 then close end)) / 9.0 as forecast
+from c where n >= 10 group by coin, timeframe
+"""
+
+VOLATILITY_CONFIDENCE_SQL = """
+with c as (
+  select coin, timeframe, close,
+         row_number() over (partition by coin, timeframe order by timestamp desc) as rn
+  from ohlcv where close is not null and not isnan(close)),
+g as (select coin, timeframe, count(*)::int as n, stddev_pop(close) as sd, avg(close) as m
+      from c where rn <= 60 group by coin, timeframe),
+v as (select coin, timeframe, n, case when m <= 0 then 10.0 else 100.0 * sd / m end as volatility from g)
+select coin, timeframe, n, volatility,
+       least(greatest(round_even(95 - 3 * volatility, 0), 50), 95)::int as confidence from v
+"""
+
+ELIGIBLE_SERIES_SQL = """
+with g as (select coin, timeframe, count(*) as rows from ohlcv
+           where close is not null and not isnan(close) group by coin, timeframe)
+select coin, timeframe, rows, greatest(rows - 60, 0) as windows,
+       rows >= 81 and greatest(rows - 60, 0) >= 100 as trainable, rows >= 60 as servable,
+       case when rows >= 81 and greatest(rows - 60, 0) >= 100 then null
+            when rows < 81 then 'too_few_rows' else 'too_few_windows' end as reason
+from g
+"""
+
+MOMENTUM_BACKTEST_SQL = """
+with c as (
+  select coin, timeframe, close,
+         row_number() over (partition by coin, timeframe order by timestamp) - 1 as pos,
+         lag(close, 1) over (partition by coin, timeframe order by timestamp) as c1,
+         lag(close, 10) over (partition by coin, timeframe order by timestamp) as c10
+  from ohlcv where close is not null and not isnan(close)),
+p as (select coin, timeframe, close as y, c1 + (c1 - c10) / 9.0 as pred from c where pos >= 10)
+select coin, timeframe, count(*) as n, sqrt(avg((pred - y) * (pred - y))) as rmse, avg(abs(pred - y)) as mae,
+       100.0 * avg(abs(pred - y) / greatest(abs(y), 1e-8)) as mape
+from p group by coin, timeframe
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = """
+with c as (
+  select coin, timeframe, timestamp,
+         row_number() over (partition by coin, timeframe order by timestamp) - 1 as pos,
+         count(*) over (partition by coin, timeframe) as rows
+  from ohlcv where close is not null and not isnan(close)),
+s as (select coin, timeframe, timestamp as target_ts, pos - 60 as i, rows - 60 as n from c where pos >= 60),
+k as (select *, greatest(1, floor(0.15 * n)) as n_test from s),
+k2 as (select *, greatest(1, floor(0.15 * (n - n_test))) as n_val from k)
+select coin, timeframe, target_ts,
+       case when i < n - n_val - n_test then 'train' when i < n - n_test then 'val' else 'test' end as set
+from k2
+"""

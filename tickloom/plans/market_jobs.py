@@ -186,3 +186,243 @@ def fill_price(spark: SparkSession, root: str) -> DataFrame:
 
 def nonzero_balances(spark: SparkSession, root: str) -> DataFrame:
     return market.nonzero_balances(_quotes(spark, root))
+
+
+# -- quality, inventory and drift ---------------------------------------------
+
+def check_expectations(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import quality
+    return quality.check_expectations(read_bar_files(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str, gate: bool = False) -> DataFrame:
+    """Per-file quality rows; with `gate`, raises when any file fails."""
+    from tickloom.operators import quality
+    report = quality.quality_report(read_bar_files(spark, root))
+    return quality.quality_gate(report) if gate else report
+
+
+def profile_datasets(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import quality
+    return quality.profile_datasets(read_bar_files(spark, root))
+
+
+def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import quality
+    return quality.inventory_summary(read_bar_files(spark, root, ["path"]))
+
+
+def series_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import quality
+    return quality.series_inventory(_ohlcv(spark, root, ["coin", "timeframe", "timestamp"]))
+
+
+def retention_check(spark: SparkSession, root: str, gate: bool = False) -> DataFrame:
+    from tickloom.operators import quality
+    report = quality.retention_check(read_bar_files(spark, root, ["path"]), read_aliases(spark, root))
+    return quality.retention_gate(report) if gate else report
+
+
+def ks_drift(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import drift
+    return drift.ks_drift(_ohlcv(spark, root))
+
+
+def wasserstein_drift(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import drift
+    return drift.wasserstein_drift(_ohlcv(spark, root))
+
+
+def drift_report(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import drift
+    return drift.drift_report(_ohlcv(spark, root))
+
+
+def discrete_drift(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import drift
+    return drift.discrete_drift(_ohlcv(spark, root))
+
+
+# -- features ----------------------------------------------------------------
+
+def feature_source(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from tickloom.operators import features
+    df = features.feature_source(_ohlcv(spark, root))
+    if out is None:
+        return df
+    features.write_feature_source(df, out)
+    return spark.read.parquet(out)
+
+
+def materialize_features(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import features
+    return features.materialize_features(features.feature_source(_ohlcv(spark, root)))
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import features
+    preds = read_table(spark, root, "predictions", ["id", "coin", "timeframe", "timestamp"])
+    return features.point_in_time_features(preds, _ohlcv(spark, root))
+
+
+# -- sync --------------------------------------------------------------------
+
+def _pages(spark, root):
+    return read_table(spark, root, "bar_pages", ["page_id", "provider", "instrument", "timeframe", "fetched_at",
+                                                 "http_status", "body"])
+
+
+def sync_cursor(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import sync
+    return sync.sync_cursor(_ohlcv(spark, root, ["coin", "timeframe", "timestamp"]))
+
+
+def new_bars(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import sync
+    return sync.new_bars(_pages(spark, root), _ohlcv(spark, root, ["coin", "timeframe", "timestamp"]))
+
+
+def upsert_bars(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import sync
+    updates = sync.latest_page_bars(_pages(spark, root))
+    return sync.upsert_bars(read_table(spark, root, "ohlcv"), updates)
+
+
+def sync_serving_bars(spark: SparkSession, root: str, now: int | None = None) -> DataFrame:
+    from tickloom.operators import sync
+    return sync.sync_serving_bars(_pages(spark, root), _ohlcv(spark, root), now or sync.DEFAULT_NOW).drop("id")
+
+
+def backfill_history(spark: SparkSession, root: str, out: str | None = None, rate: float = 1.0) -> DataFrame:
+    """Cleaned history; with `out`, writes `out/raw` (before the close floor) and `out/cleaned`."""
+    from tickloom.operators import sync
+    raw, cleaned = sync.backfill_history(_pages(spark, root), rate)
+    if out is not None:
+        cleaning.write_layer(raw, f"{out}/raw")
+        cleaning.write_layer(cleaned, f"{out}/cleaned")
+    return cleaned
+
+
+def parse_bar_pages(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.sources import pages
+    return pages.parse_bar_pages(_pages(spark, root)).drop("fetched_at")
+
+
+def parse_klines(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.sources import pages
+    return pages.parse_klines(_pages(spark, root))
+
+
+def parse_tickers(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.sources import pages
+    return pages.parse_tickers(_quotes(spark, root))
+
+
+# -- ledgers, users ----------------------------------------------------------
+
+def _predictions(spark, root):
+    return read_table(spark, root, "predictions")
+
+
+def trend_signal(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.trend_signal(_predictions(spark, root))
+
+
+def daily_notional(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.daily_notional(read_table(spark, root, "trades", ["user_id", "mode", "notional_value", "created_at"]))
+
+
+def recent_trades(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.recent_trades(read_table(spark, root, "trades", ["id", "user_id", "symbol", "notional_value",
+                                                                    "created_at"]))
+
+
+def recent_predictions(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.recent_predictions(read_table(spark, root, "predictions", ["id", "user_id", "coin",
+                                                                              "predicted_price", "timestamp"]))
+
+
+def user_stats(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.user_stats(read_table(spark, root, "users", ["id"]),
+                              read_table(spark, root, "predictions", ["user_id", "confidence"]))
+
+
+def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.forecast_summary(_predictions(spark, root), read_aliases(spark, root))
+
+
+def format_amount(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.format_amount(read_table(spark, root, "trades", ["id", "executed_price", "quantity"]))
+
+
+def normalize_users(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.normalize_users(read_table(spark, root, "users", ["id", "email", "name"]))
+
+
+def upsert_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import ledgers
+    return ledgers.upsert_profiles(read_table(spark, root, "users"), read_table(spark, root, "logins"))
+
+
+def parse_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Horizon labels of every logged prediction: 'Next N Hours' for hourly, 'Next N Days' for daily.
+
+    The step count N is the prediction's confidence folded into 1..31, so both
+    valid labels and out-of-range ones (31) appear.
+    """
+    from pyspark.sql import functions as F
+
+    from tickloom.functions.formatting import parse_horizon as parse
+    p = read_table(spark, root, "predictions", ["id", "timeframe", "confidence"])
+    n = (F.pmod(F.col("confidence"), F.lit(31)) + 1).cast("string")
+    label = F.when(F.col("timeframe") == "daily", F.concat(F.lit("Next "), n, F.lit(" Days"))) \
+        .otherwise(F.concat(F.lit("Next "), n, F.lit(" Hours")))
+    return parse(p.select("id", label.alias("label")))
+
+
+# -- metrics -----------------------------------------------------------------
+
+def _samples(spark, root):
+    from tickloom.sources.metrics import parse_metric_samples
+    return parse_metric_samples(read_table(spark, root, "metric_lines"))
+
+
+def parse_metric_samples(spark: SparkSession, root: str) -> DataFrame:
+    return _samples(spark, root)
+
+
+def request_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import metrics
+    return metrics.request_summary(_samples(spark, root))
+
+
+def top_handlers(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import metrics
+    return metrics.top_handlers(_samples(spark, root))
+
+
+def counter_rate(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import metrics
+    return metrics.counter_rate(_samples(spark, root))
+
+
+def latency_quantile(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import metrics
+    return metrics.latency_quantile(_samples(spark, root))
+
+
+def with_times(spark: SparkSession, root: str, zone: str = "Asia/Kolkata") -> DataFrame:
+    return series.with_times(_ohlcv(spark, root, ["id", "timestamp"]), zone)
+
+
+def select_series(spark: SparkSession, root: str, coins: str = "all", freq: str = "both") -> DataFrame:
+    return series.select_series(_ohlcv(spark, root, ["id", "coin", "timeframe", "timestamp", "close"]),
+                                read_aliases(spark, root), coins, freq)

@@ -16,7 +16,6 @@ from tickloom.functions.parsing import to_epoch_seconds, to_number
 # Fields of one index-provider bar.
 BAR_FIELDS = ("UNIT", "TIMESTAMP", "INSTRUMENT", "TYPE", "MARKET", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME")
 BAR_ARRAY = "array<struct<" + ",".join(f"{f}:string" for f in BAR_FIELDS) + ">>"
-ENVELOPE = "struct<Data:string,data:string>"
 TICKER_A = "struct<data:struct<ticker:array<struct<symbol:string,last:string>>>>"
 TICKER_B = "array<struct<symbol:string,price:string>>"
 FX_BODY = "struct<base:string,rates:struct<INR:string>>"
@@ -30,11 +29,12 @@ DEFAULT_MARKET = "cadli"
 
 def bar_list(body: Column) -> Column:
     """The bar array of an index page: Data when it is an array, else Data.Data, else data."""
-    env = F.from_json(body, ENVELOPE)
-    data = F.ltrim(env["Data"])
+    # Two single-field schemas: field lookup is exact per schema, while
+    # resolving `Data` vs `data` inside one struct would be case-insensitive.
+    data = F.ltrim(F.from_json(body, "struct<Data:string>").getField("Data"))
     top = F.when(data.startswith("["), F.from_json(data, BAR_ARRAY))
     nested = F.when(data.startswith("{"), F.from_json(data, f"struct<Data:{BAR_ARRAY}>")["Data"])
-    lower = F.from_json(env["data"], BAR_ARRAY)
+    lower = F.from_json(F.from_json(body, "struct<data:string>").getField("data"), BAR_ARRAY)
     return F.coalesce(top, nested, lower)
 
 
