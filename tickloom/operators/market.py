@@ -106,20 +106,20 @@ def price_orders(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
     o = o.withColumnRenamed("symbol_norm", "symbol")
     j = asof_join(o, q, ["symbol"], micros(F.col("requested_at")), micros(F.col("quoted_at")),
                   ["page_id", "is_b"], ["price"], bucket=86_400_000_000)
-    return j.select("request_id", "user_id", "mode_norm", "requested_at", F.col("price").isNotNull().alias("priced"),
+    return j.select("request_id", "user_id", "mode_norm", "symbol", "requested_at", F.col("price").isNotNull().alias("priced"),
                     "price", (F.col("price") * F.col("qty")).alias("notional"))
 
 
 LIMIT_SCHEMA = "request_id long, accepted boolean, reason string, day_total double"
 
 
-def limit_fold(pdf: pd.DataFrame, start_total: float = 0.0) -> pd.DataFrame:
+def limit_fold(pdf: pd.DataFrame, start_total: float = 0.0, order=("requested_at", "request_id")) -> pd.DataFrame:
     """Sequential limit rule over one (user, mode, day) in request order.
 
-    Accepted totals depend on every earlier decision, so this is a fold; it
-    runs on one group's orders at a time, already ordered by Spark.
+    Accepted totals depend on every earlier decision, so this is a fold over
+    one group's orders at a time, starting from `start_total` already accepted.
     """
-    pdf = pdf.sort_values(["requested_at", "request_id"])
+    pdf = pdf.sort_values(list(order))
     total = start_total
     accepted, reasons, totals = [], [], []
     for n in pdf["notional"].to_numpy():

@@ -426,3 +426,31 @@ def with_times(spark: SparkSession, root: str, zone: str = "Asia/Kolkata") -> Da
 def select_series(spark: SparkSession, root: str, coins: str = "all", freq: str = "both") -> DataFrame:
     return series.select_series(_ohlcv(spark, root, ["id", "coin", "timeframe", "timestamp", "close"]),
                                 read_aliases(spark, root), coins, freq)
+
+
+# -- streams -----------------------------------------------------------------
+
+def _stream_dir(spark, name):
+    from tickloom.sources.tables import new_output_dir
+    return new_output_dir(spark, name)
+
+
+def stream_bars(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from tickloom.streaming import jobs as streams
+    return streams.stream_bars(spark, root, state_dir or _stream_dir(spark, "stream_bars"))
+
+
+def stream_request_rate(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from tickloom.streaming import jobs as streams
+    return streams.stream_request_rate(spark, root, state_dir or _stream_dir(spark, "stream_request_rate"))
+
+
+def stream_enforce_limits(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from tickloom.streaming import jobs as streams
+    return streams.stream_enforce_limits(spark, root, state_dir or _stream_dir(spark, "stream_enforce_limits"),
+                                         _quotes(spark, root))
+
+
+def stream_sync(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from tickloom.streaming import jobs as streams
+    return streams.stream_sync(spark, root, state_dir or _stream_dir(spark, "stream_sync"), _ohlcv(spark, root))
