@@ -454,3 +454,13 @@ def stream_enforce_limits(spark: SparkSession, root: str, state_dir: str | None
 def stream_sync(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     from tickloom.streaming import jobs as streams
     return streams.stream_sync(spark, root, state_dir or _stream_dir(spark, "stream_sync"), _ohlcv(spark, root))
+
+
+def refresh(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.plans import composite
+    return composite.refresh(spark, root)
+
+
+def validate_and_publish(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.plans import composite
+    return composite.validate_and_publish(spark, root)
