@@ -4,6 +4,12 @@ import pandas as pd
 
 
 def normalise(df: pd.DataFrame, key) -> pd.DataFrame:
+    df = df.copy()
+    for c in df.columns:
+        if isinstance(df[c].dtype, pd.DatetimeTZDtype):
+            df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        if str(df[c].dtype).startswith("datetime64"):
+            df[c] = df[c].astype("datetime64[us]")
     return df.sort_values(list(key)).reset_index(drop=True)
 
 
@@ -13,7 +19,10 @@ def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, key, rel=1e-9):
     g, w = normalise(got, key), normalise(want, key)
     for c in got.columns:
         for i, (a, b) in enumerate(zip(g[c].tolist(), w[c].tolist())):
-            if a is None or (isinstance(a, float) and math.isnan(a)):
+            if isinstance(a, (list, tuple)) or hasattr(a, "tolist"):
+                a, b = list(a), list(b)
+                assert len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel) for x, y in zip(a, b)), (c, i)
+            elif a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
                 assert b is None or (isinstance(b, float) and math.isnan(b)) or pd.isna(b), (c, i, a, b)
             elif isinstance(a, float) or isinstance(b, float):
                 assert b is not None and not pd.isna(b) and math.isclose(a, float(b), rel_tol=rel, abs_tol=1e-9), (c, i, a, b)

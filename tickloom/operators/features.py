@@ -51,3 +51,17 @@ def point_in_time_features(predictions: DataFrame, ohlcv: DataFrame, ttl: int =
     j = asof_join(p, bars, ["coin", "timeframe"], F.col("t_us"), F.col("feature_ts") * 1_000_000, [],
                   ["feature_ts", *PRICES], bucket=7 * 86_400 * 1_000_000, max_age=ttl * 1_000_000, matched="_ft")
     return j.select("id", "feature_ts", *PRICES)
+
+
+# DuckDB reference SQL (session time zone UTC).
+POINT_IN_TIME_FEATURES_SQL = """
+with p as (select id, upper(trim(coin)) as coin, timeframe,
+                  epoch_us((try_cast(trim(timestamp) as timestamp) - interval 330 minute)) as t_us
+           from predictions where coin is not null and try_cast(trim(timestamp) as timestamp) is not null)
+select p.id, x.timestamp as feature_ts, x.open, x.high, x.low, x.close
+from p left join lateral (
+  select timestamp, open, high, low, close from ohlcv o
+  where o.coin = p.coin and o.timeframe = p.timeframe and o.timestamp * 1000000::bigint <= p.t_us
+    and p.t_us - o.timestamp * 1000000 <= 604800000000::bigint
+  order by o.timestamp desc limit 1) x on true
+"""

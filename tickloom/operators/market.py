@@ -180,3 +180,70 @@ def nonzero_balances(quote_pages: DataFrame) -> DataFrame:
     last = b.groupBy("page_id", "asset").agg(F.max_by(F.struct("free", "locked", "fetched_at"), "pos").alias("b"))
     out = last.select("page_id", "asset", "b.free", "b.locked", "b.fetched_at")
     return out.where((F.col("free") > 0) | (F.col("locked") > 0))
+
+
+# DuckDB reference SQL (session time zone UTC) over the raw tables.
+FX_RATES_SQL = """
+select page_id, fetched_at, try_cast(json_extract_string(body, '$.rates.INR') as double) as rate
+from quote_pages where provider = 'fx' and json_valid(body)
+"""
+
+ATTACH_FX_SQL = f"""
+with r as (select * from ({FX_RATES_SQL}) where rate > 0 and isfinite(rate)),
+t as (select id, notional_value,
+             (try_cast(created_at as timestamp) - interval 330 minute) at time zone 'UTC' as at from trades)
+select t.id, coalesce(x.rate, 86.5) as rate, x.rate is null as fallback,
+       t.notional_value * coalesce(x.rate, 86.5) as inr_notional
+from t left join lateral (
+  select rate from r where r.fetched_at <= t.at order by r.fetched_at desc, r.page_id desc limit 1) x on true
+"""
+
+CONVERT_CURRENCY_SQL = f"""
+with r as (select * from ({FX_RATES_SQL}) where rate > 0 and isfinite(rate))
+select o.id, o.coin || '-INR' as coin, o.timeframe, o.timestamp, coalesce(x.rate, 86.5) as rate,
+       o.open * coalesce(x.rate, 86.5) as open, o.high * coalesce(x.rate, 86.5) as high,
+       o.low * coalesce(x.rate, 86.5) as low, o.close * coalesce(x.rate, 86.5) as close
+from ohlcv o left join lateral (
+  select rate from r where r.fetched_at <= to_timestamp(o.timestamp)
+  order by r.fetched_at desc, r.page_id desc limit 1) x on true
+"""
+
+TICKER_QUOTES_SQL = """
+with a as (
+  select page_id, provider, fetched_at,
+         unnest(from_json(json_extract(body, '$.data.ticker'), '[{"symbol":"VARCHAR","last":"VARCHAR"}]'),
+                recursive := true)
+  from quote_pages where provider = 'ticker_a' and json_valid(body)),
+a2 as (select page_id, provider, fetched_at, symbol, "last" as price_text,
+              row_number() over (partition by page_id order by (select null)) as pos from a),
+b as (
+  select page_id, provider, fetched_at,
+         unnest(from_json(body, '[{"symbol":"VARCHAR","price":"VARCHAR"}]'), recursive := true)
+  from quote_pages where provider = 'ticker_b' and json_valid(body)),
+b2 as (select page_id, provider, fetched_at, symbol, price as price_text,
+              row_number() over (partition by page_id order by (select null)) as pos from b),
+e as (select page_id, provider, fetched_at, pos, upper(replace(symbol, '-', '')) as symbol,
+             case when regexp_matches(trim(price_text), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                  then try_cast(trim(price_text) as double) end as price
+      from (select * from a2 union all select * from b2)),
+k as (select * from e where symbol is not null and price is not null and price <> 0 and isfinite(price))
+select page_id, provider, symbol, price, fetched_at as quoted_at from (
+  select *, row_number() over (partition by page_id, symbol order by pos desc) as rn from k) where rn = 1
+"""
+
+PRICE_ORDERS_SQL = f"""
+with q as (select * from ({TICKER_QUOTES_SQL}) where price > 0),
+o as (
+  select request_id, requested_at, upper(symbol) as sym,
+         case when regexp_matches(trim(quantity), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              then try_cast(trim(quantity) as double) end as qty,
+         user_id, lower(side) as side, coalesce(lower(mode), 'live') as mode
+  from order_requests),
+v as (select * from o where user_id is not null and trim(user_id) <> ''
+      and coalesce(regexp_full_match(sym, '[A-Z0-9]{{6,15}}'), false)
+      and side in ('buy', 'sell') and qty is not null and qty > 0 and mode in ('live', 'testnet'))
+select v.request_id, x.price is not null as priced, x.price, x.price * v.qty as notional
+from v left join lateral (
+  select price from q where q.symbol = v.sym and q.quoted_at <= v.requested_at
+  order by q.quoted_at desc, q.page_id desc, (q.provider = 'ticker_b') desc limit 1) x on true
+"""

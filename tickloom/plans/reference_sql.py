@@ -1,6 +1,6 @@
 """DuckDB SQL stating what some queries return, over views named after the tables."""
 
-from tickloom.operators import ledgers, quality, series, sync
+from tickloom.operators import features, ledgers, market, quality, series, sync, ticks
 
 QUERIES = {
     "momentum_forecast": series.MOMENTUM_FORECAST_SQL,
@@ -13,4 +13,11 @@ QUERIES = {
     "trend_signal": ledgers.TREND_SIGNAL_SQL,
     "user_stats": ledgers.USER_STATS_SQL,
     "recent_trades": ledgers.RECENT_TRADES_SQL,
+    "attach_fx": market.ATTACH_FX_SQL,
+    "convert_currency": market.CONVERT_CURRENCY_SQL,
+    "parse_tickers": market.TICKER_QUOTES_SQL,
+    "price_orders": market.PRICE_ORDERS_SQL,
+    "point_in_time_features": features.POINT_IN_TIME_FEATURES_SQL,
+    "resample_bars": ticks.RESAMPLE_BARS_SQL,
+    "next_forecast": ticks.NEXT_FORECAST_SQL,
 }
