@@ -112,12 +112,33 @@ def test_ks_and_wasserstein_example(spark):
     assert math.isclose(w.distance, 2.0) and math.isclose(w.normed, 1.7889, abs_tol=1e-4)
 
 
-def test_limit_fold_example():
-    pdf = pd.DataFrame({"request_id": range(7), "requested_at": range(7),
-                        "notional": [251, 250, 250, 250, 200, 100, 50]})
-    out = market.limit_fold(pdf)
-    assert out["reason"].tolist() == ["per_order", None, None, None, None, "daily", None]
-    assert out["day_total"].iloc[-1] == 1000
+def _brute_limits(rows):
+    total, out = 0.0, {}
+    for rid, n in rows:
+        if n > 250:
+            out[rid] = (False, "per_order", total)
+        elif total + n > 1000:
+            out[rid] = (False, "daily", total)
+        else:
+            total += n
+            out[rid] = (True, None, total)
+    return out
+
+
+def test_limit_decisions_example_and_brute_force(spark):
+    import random
+    example = [(i, float(n)) for i, n in enumerate([251, 250, 250, 250, 200, 100, 50])]
+    rng = random.Random(7)
+    groups = {"u1": example, "u2": [(100 + i, float(rng.choice([0.5, 30, 99, 240, 250, 260, 400]))) for i in range(40)]}
+    rows = [(u, "live", rid, rid, n) for u, xs in groups.items() for rid, n in xs]
+    df = spark.createDataFrame(rows, "user_id string, mode_norm string, request_id long, requested_at long, notional double")
+    got = {r.request_id: (r.accepted, r.reason, r.day_total) for r in
+           market.limit_decisions(df, ["user_id", "mode_norm"], ["requested_at", "request_id"]).collect()}
+    want = {}
+    for xs in groups.values():
+        want.update(_brute_limits(xs))
+    assert got == want
+    assert got[6] == (True, None, 1000.0) and got[5] == (False, "daily", 950.0)
 
 
 def test_amount_and_quantity_text(spark):
@@ -169,3 +190,45 @@ def test_trend_signal_boundaries(spark):
                                "id long, current_price double, predicted_price double")
     got = {r.id: r.trend for r in ledgers.trend_signal(df).collect()}
     assert got == {1: "neutral", 2: "neutral", 3: "bullish", 4: None, 5: None}
+
+
+def _brute_rates(samples, range_s=300):
+    out = {}
+    by_series = {}
+    for lid, inst, labels, t, v in samples:
+        by_series.setdefault((inst, tuple(sorted(labels.items()))), []).append((t, lid, v))
+    for rows in by_series.values():
+        rows.sort()
+        for t, lid, _ in rows:
+            win = [(tt, vv) for tt, ll, vv in rows if t - range_s < tt <= t]
+            if len(win) < 2 or win[-1][0] == win[0][0]:
+                out[lid] = None
+                continue
+            inc = sum((b - a) if b >= a else b for (_, a), (_, b) in zip(win, win[1:]))
+            out[lid] = inc / (win[-1][0] - win[0][0])
+    return out
+
+
+def test_counter_rate_matches_brute_force_across_hours(spark):
+    import datetime as dt
+    import random
+    from tickloom.operators.metrics import counter_rate
+    rng = random.Random(3)
+    rows, lid = [], 0
+    for inst in ("a:1", "b:1"):
+        for handler in ("/x", "/y"):
+            t, v = 3600 * 5 - 900, 0.0
+            while t < 3600 * 7:
+                t += rng.choice([15, 15, 15, 60, 400])
+                v = 0.0 if rng.random() < 0.05 else v + rng.choice([0, 1, 5])
+                rows.append((lid, inst, {"handler": handler}, t, v))
+                lid += 1
+    base = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame(
+        [(i, inst, lab, base + dt.timedelta(seconds=t), "http_requests_total", v) for i, inst, lab, t, v in rows],
+        "line_id long, instance string, labels map<string,string>, scraped_at timestamp, name string, value double")
+    got = {r.line_id: r.rate for r in counter_rate(df).collect()}
+    want = _brute_rates(rows)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert (got[k] is None and w is None) or math.isclose(got[k], w, rel_tol=1e-9), (k, got[k], w)

@@ -68,14 +68,12 @@ def resolve_instruments(bar_files: DataFrame, aliases: DataFrame) -> DataFrame:
 def _resolved_raw(bar_files: DataFrame, aliases: DataFrame) -> DataFrame:
     """Raw unmerged lines with stem, resolved coin and suffix timeframe.
 
-    Stems are resolved once per distinct file, then joined back: the alias
-    lookup runs over a handful of files, not over every line.
+    The stem is a per-line expression and the alias table is broadcast after a
+    size check, so resolving is a map-side hash join: a file holding a large
+    share of the lines never concentrates in one task.
     """
-    raw = raw_unmerged(bar_files)
-    files = raw.select("path").distinct().select("path", stem().alias("stem"),
-                                                  suffix_timeframe().alias("timeframe"))
-    files = resolve_coin(files, aliases, "stem")
-    return raw.join(files, "path")
+    raw = raw_unmerged(bar_files).withColumn("stem", stem()).withColumn("timeframe", suffix_timeframe())
+    return resolve_coin(raw, aliases, "stem")
 
 
 def keyed_raw_bars(bar_files: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -160,11 +158,19 @@ def panel_order():
     return [F.col("ts_num").asc_nulls_last(), F.col("coin"), F.col("path"), F.col("line_no")]
 
 
-def export_panel(panel: DataFrame, path: str) -> None:
-    """One merged CSV per timeframe, rows sorted by time then coin."""
-    (panel.repartition("timeframe")
-          .sortWithinPartitions("timeframe", *panel_order())
-          .write.mode("overwrite").partitionBy("timeframe").option("header", True).csv(path))
+def export_panel(panel: DataFrame, path: str, files_per_timeframe: int = 1) -> None:
+    """Merged CSV per timeframe, rows sorted by time then coin.
+
+    The default writes one file per timeframe, as downstream readers expect;
+    a larger `files_per_timeframe` range-partitions the sort so the export is
+    written by that many tasks, each file holding a consecutive time range.
+    """
+    if files_per_timeframe <= 1:
+        ordered = panel.repartition("timeframe").sortWithinPartitions("timeframe", *panel_order())
+    else:
+        ordered = panel.repartitionByRange(files_per_timeframe, "timeframe", *panel_order()) \
+            .sortWithinPartitions("timeframe", *panel_order())
+    ordered.write.mode("overwrite").partitionBy("timeframe").option("header", True).csv(path)
 
 
 def sort_key_seconds(ts_text: Column, date_text: Column) -> Column:
@@ -222,11 +228,9 @@ def write_archive(merged: DataFrame, path: str) -> None:
 def promote_live(bar_files: DataFrame, aliases: DataFrame, series=None) -> DataFrame:
     """Live layer after publishing the cleaned raw series in `series` (default: all cleaned)."""
     clean = cleaned_bars(bar_files, aliases).select("coin", "timeframe", "ts", "close")
-    live_rows = bar_files.where(layer() == "live")
-    files = live_rows.select("path").distinct().select("path", stem().alias("stem"),
-                                                       suffix_timeframe().alias("timeframe"))
-    files = resolve_coin(files, aliases, "stem")
-    live = live_rows.join(files, "path").select(
+    live_rows = bar_files.where(layer() == "live").withColumn("stem", stem()) \
+        .withColumn("timeframe", suffix_timeframe())
+    live = resolve_coin(live_rows, aliases, "stem").select(
         F.col("symbol").alias("coin"), "timeframe", to_epoch_seconds("timestamp").alias("ts"),
         to_number("close").alias("close"), "line_no", "path").where(F.col("ts").isNotNull())
     live = keep_one(live, ["coin", "timeframe", "ts"], ["line_no", "path"]).drop("line_no", "path")

@@ -49,7 +49,7 @@ def point_in_time_features(predictions: DataFrame, ohlcv: DataFrame, ttl: int =
     p = p.where(F.col("coin").isNotNull() & F.col("t_us").isNotNull())
     bars = ohlcv.select("coin", "timeframe", F.col("timestamp").alias("feature_ts"), *PRICES)
     j = asof_join(p, bars, ["coin", "timeframe"], F.col("t_us"), F.col("feature_ts") * 1_000_000, [],
-                  ["feature_ts", *PRICES], bucket=7 * 86_400 * 1_000_000, max_age=ttl * 1_000_000, matched="_ft")
+                  ["feature_ts", *PRICES], bucket=86_400 * 1_000_000, max_age=ttl * 1_000_000, matched="_ft")
     return j.select("id", "feature_ts", *PRICES)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,48 +109,43 @@ def price_orders(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
                     "price", (F.col("price") * F.col("qty")).alias("notional"))
 
 
-LIMIT_SCHEMA = "request_id long, accepted boolean, reason string, day_total double"
+DECISION_TYPE = "array<struct<request_id:bigint,accepted:boolean,reason:string,day_total:double>>"
 
 
-def limit_fold(pdf: pd.DataFrame, start_total: float = 0.0, order=("requested_at", "request_id")) -> pd.DataFrame:
-    """Sequential limit rule over one (user, mode, day) in request order.
+def limit_decisions(orders: DataFrame, keys, order, start_total=None) -> DataFrame:
+    """Sequential limit rule per group of `keys`, in `order`, as a JVM-side fold.
 
-    Accepted totals depend on every earlier decision, so this is a fold over
-    one group's orders at a time, starting from `start_total` already accepted.
+    Each group's orders are sorted into one array and folded with `aggregate`,
+    carrying the accepted total: reject 'per_order' above the per-order limit,
+    else 'daily' when the total plus this order exceeds the daily limit, else
+    accept. A group is one user's orders in one mode and day. `start_total`
+    (a column, per group) is what was already accepted, for incremental runs.
     """
-    pdf = pdf.sort_values(list(order))
-    total = start_total
-    accepted, reasons, totals = [], [], []
-    for n in pdf["notional"].to_numpy():
-        if n > PER_ORDER_LIMIT:
-            accepted.append(False)
-            reasons.append("per_order")
-        elif total + n > DAILY_LIMIT:
-            accepted.append(False)
-            reasons.append("daily")
-        else:
-            total += n
-            accepted.append(True)
-            reasons.append(None)
-        totals.append(total)
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "accepted": accepted,
-                         "reason": reasons, "day_total": totals})
-
-
-def _fold_day(pdf: pd.DataFrame) -> pd.DataFrame:
-    return limit_fold(pdf)
+    cols = [*order, "request_id", "notional"] if "request_id" not in order else [*order, "notional"]
+    g = orders.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(*cols))).alias("_xs"),
+        (F.max(start_total) if start_total is not None else F.lit(0.0)).alias("_start"))
+
+    def step(acc, x):
+        n = x["notional"]
+        per = n > PER_ORDER_LIMIT
+        daily = ~per & (acc["total"] + n > DAILY_LIMIT)
+        total = F.when(per | daily, acc["total"]).otherwise(acc["total"] + n)
+        rec = F.struct(x["request_id"].alias("request_id"), (~per & ~daily).alias("accepted"),
+                       F.when(per, "per_order").when(daily, "daily").alias("reason"), total.alias("day_total"))
+        return F.struct(total.alias("total"), F.concat(acc["out"], F.array(rec)).alias("out"))
+
+    init = F.struct(F.coalesce(F.col("_start").cast("double"), F.lit(0.0)).alias("total"),
+                    F.array().cast(DECISION_TYPE).alias("out"))
+    folded = g.select(*keys, F.aggregate("_xs", init, step)["out"].alias("_out"))
+    return folded.select(*keys, F.explode("_out").alias("d")).select(*keys, "d.*")
 
 
 def enforce_limits(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
-    """Per-order and daily accepted-total notional limits per user, mode and UTC day.
-
-    Decisions depend on earlier accepted orders of the same (user, mode, day),
-    so each such group is folded in request order; a group is bounded by one
-    user's orders in one day.
-    """
+    """Per-order and daily accepted-total notional limits per user, mode and UTC day, in request order."""
     p = price_orders(orders, quote_pages).where("priced").withColumn("day", utc_day(F.col("requested_at")))
-    return p.select("request_id", "user_id", "mode_norm", "day", "requested_at", "notional") \
-        .groupBy("user_id", "mode_norm", "day").applyInPandas(_fold_day, LIMIT_SCHEMA)
+    d = limit_decisions(p, ["user_id", "mode_norm", "day"], ["requested_at", "request_id"])
+    return d.select("request_id", "accepted", "reason", "day_total")
 
 
 def utc_day(ts):
