@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.parsing import instant_from_local_text, to_number
 from tickloom.operators.asof import asof_join, asof_small
 from tickloom.operators.series import SERIES, latest_context
-from tickloom.sources.pages import account_balances, fx_rates, parse_tickers, positive_quotes
+from tickloom.sources.pages import account_balances, fx_rates, parse_tickers, positive_quotes, ticker_entries
 
 # Rupees per dollar used when no FX page is known yet.
 FALLBACK_INR = 86.5
@@ -50,9 +50,10 @@ def latest_rate(quote_pages: DataFrame) -> DataFrame:
 
 def price_board(quote_pages: DataFrame) -> DataFrame:
     """Per symbol, the highest-priority provider whose newest price is positive, in USDT and INR."""
-    q = parse_tickers(quote_pages).where(F.col("provider").isin("ticker_a", "ticker_b"))
-    newest = q.groupBy("symbol", "provider").agg(
-        F.max_by(F.struct("price", "quoted_at"), F.struct("quoted_at", "page_id")).alias("q"))
+    e = ticker_entries(quote_pages).where(F.col("symbol").isNotNull())
+    newest = e.groupBy("symbol", "provider").agg(
+        F.max_by(F.struct("price", F.col("fetched_at").alias("quoted_at")),
+                 F.struct("fetched_at", "page_id", "pos")).alias("q"))
     usable = newest.where(F.col("q.price") > 0).withColumn(
         "priority", F.when(F.col("provider") == "ticker_b", 1).otherwise(2))
     best = usable.groupBy("symbol").agg(F.min_by(F.struct("provider", "q"), "priority").alias("b"))
@@ -63,8 +64,8 @@ def price_board(quote_pages: DataFrame) -> DataFrame:
 
 
 def newest_quotes(quote_pages: DataFrame) -> DataFrame:
-    """Newest positive quote per symbol (fetched_at, then page_id)."""
-    q = positive_quotes(quote_pages)
+    """Newest usable quote per symbol (fetched_at, then page_id); zero and non-numeric prices are skipped."""
+    q = parse_tickers(quote_pages)
     return q.groupBy("symbol").agg(F.max_by("price", F.struct("quoted_at", "page_id")).alias("quote"))
 
 
@@ -202,7 +203,7 @@ from ohlcv o left join lateral (
   order by r.fetched_at desc, r.page_id desc limit 1) x on true
 """
 
-TICKER_QUOTES_SQL = """
+TICKER_ENTRIES_SQL = """
 with a as (
   select page_id, provider, fetched_at,
          unnest(from_json(json_extract(body, '$.data.ticker'), '[{"symbol":"VARCHAR","last":"VARCHAR"}]'),
@@ -219,12 +220,30 @@ b2 as (select page_id, provider, fetched_at, symbol, price as price_text,
 e as (select page_id, provider, fetched_at, pos, upper(replace(symbol, '-', '')) as symbol,
              case when regexp_matches(trim(price_text), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
                   then try_cast(trim(price_text) as double) end as price
-      from (select * from a2 union all select * from b2)),
-k as (select * from e where symbol is not null and price is not null and price <> 0 and isfinite(price))
+      from (select * from a2 union all select * from b2))
+select * from e
+"""
+
+TICKER_QUOTES_SQL = f"""
+with k as (select * from ({TICKER_ENTRIES_SQL})
+           where symbol is not null and price is not null and price <> 0 and isfinite(price))
 select page_id, provider, symbol, price, fetched_at as quoted_at from (
   select *, row_number() over (partition by page_id, symbol order by pos desc) as rn from k) where rn = 1
 """
 
+PRICE_BOARD_SQL = f"""
+with e as (select * from ({TICKER_ENTRIES_SQL}) where symbol is not null),
+n as (select * from (select *, row_number() over (partition by symbol, provider
+                                                  order by fetched_at desc, page_id desc, pos desc) as rn from e)
+      where rn = 1 and price > 0),
+b as (select * from (select *, row_number() over (partition by symbol
+                                                  order by case when provider = 'ticker_b' then 1 else 2 end) as r
+                     from n) where r = 1),
+fx as (select coalesce((select rate from ({FX_RATES_SQL}) where rate > 0 and isfinite(rate)
+                        order by fetched_at desc, page_id desc limit 1), 86.5) as rate)
+select symbol, provider, price as usdt, price * (select rate from fx) as inr, fetched_at as quoted_at from b
+"""
+
 PRICE_ORDERS_SQL = f"""
 with q as (select * from ({TICKER_QUOTES_SQL}) where price > 0),
 o as (

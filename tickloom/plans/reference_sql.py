@@ -17,6 +17,7 @@ QUERIES = {
     "convert_currency": market.CONVERT_CURRENCY_SQL,
     "parse_tickers": market.TICKER_QUOTES_SQL,
     "price_orders": market.PRICE_ORDERS_SQL,
+    "price_board": market.PRICE_BOARD_SQL,
     "point_in_time_features": features.POINT_IN_TIME_FEATURES_SQL,
     "resample_bars": ticks.RESAMPLE_BARS_SQL,
     "next_forecast": ticks.NEXT_FORECAST_SQL,
