@@ -232,3 +232,21 @@ def test_counter_rate_matches_brute_force_across_hours(spark):
     assert set(got) == set(want)
     for k, w in want.items():
         assert (got[k] is None and w is None) or math.isclose(got[k], w, rel_tol=1e-9), (k, got[k], w)
+
+
+def test_gap_report_counts_holes(spark):
+    from tickloom.operators.quality import gap_report
+    ts = [0, 1, 2, 5, 6, 10]
+    rows = [(i, "A", "hourly", 1_700_000_000 + t * 3600, 1.0, 1.0, 1.0, 1.0) for i, t in enumerate(ts)]
+    r = gap_report(spark.createDataFrame(rows, OHLCV)).first()
+    assert (r.rows, r.expected, r.missing, r.gaps, r.longest_gap_bars) == (6, 11, 5, 2, 3)
+
+
+def test_live_corrections(spark):
+    from tickloom.operators.quality import live_corrections
+    rows = [("data/archive/hourly/AAA_hourly.csv", 1, "1", "10"), ("data/archive/hourly/AAA_hourly.csv", 2, "2", "20"),
+            ("data/live/hourly/AAA_hourly.csv", 1, "2", "21"), ("data/live/hourly/AAA_hourly.csv", 2, "3", "30"),
+            ("data/live/hourly/AAA_hourly.csv", 3, "1", "10.0")]
+    df = spark.createDataFrame(rows, "path string, line_no long, timestamp string, close string")
+    r = live_corrections(df).first()
+    assert (r.coin, r.timeframe, r.overlap, r.corrected) == ("AAA", "hourly", 2, 1)

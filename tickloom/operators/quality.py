@@ -145,3 +145,47 @@ select coin, timeframe, count(*) as rows, min(timestamp) as first_ts, max(timest
        round_even((max(timestamp) - min(timestamp)) / 86400.0, 2) as span_days
 from ohlcv group by coin, timeframe
 """
+
+
+# Bar width in seconds per timeframe.
+BAR_SECONDS = {"hourly": 3600, "daily": 86400}
+
+
+def gap_report(ohlcv: DataFrame) -> DataFrame:
+    """Missing bars per serving series: expected vs stored bars, number of holes and the longest one.
+
+    Failed syncs leave holes in a series; this reports them without building
+    the full calendar, from the distance between consecutive stored bars.
+    """
+    from pyspark.sql import Window
+    width = F.when(F.col("timeframe") == "hourly", F.lit(3600)).when(F.col("timeframe") == "daily", F.lit(86400))
+    b = ohlcv.select("coin", "timeframe", "timestamp", width.alias("width")).where(F.col("width").isNotNull())
+    w = Window.partitionBy("coin", "timeframe").orderBy("timestamp")
+    b = b.withColumn("_skip", F.floor((F.col("timestamp") - F.lag("timestamp").over(w)) / F.col("width")) - 1)
+    g = b.groupBy("coin", "timeframe").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.first("width").alias("width"), F.count_if(F.col("_skip") > 0).alias("gaps"),
+        F.coalesce(F.max(F.when(F.col("_skip") > 0, F.col("_skip"))), F.lit(0)).cast("bigint").alias("longest_gap_bars"))
+    expected = (F.floor((F.col("last_ts") - F.col("first_ts")) / F.col("width")) + 1).cast("bigint")
+    return g.select("coin", "timeframe", "rows", "first_ts", "last_ts", expected.alias("expected"),
+                    (expected - F.col("rows")).alias("missing"), "gaps", "longest_gap_bars")
+
+
+def live_corrections(bar_files: DataFrame) -> DataFrame:
+    """Per series, how many bars the live layer shares with the archive and how many it corrects.
+
+    A correction is an overlapping bar whose close differs (as a number);
+    the share tells how much an archive rewrite would change.
+    """
+    def layer_bars(name):
+        rows = bar_files.where(layer() == name).select(
+            F.upper(stem()).alias("coin"), F.regexp_extract(F.col("path"), r"_(daily|hourly)\.csv$", 1).alias("timeframe"),
+            to_epoch_seconds("timestamp").alias("ts"), to_number("close").alias("close"), "line_no", "path")
+        rows = rows.where(F.col("ts").isNotNull())
+        return rows.groupBy("coin", "timeframe", "ts").agg(
+            F.max_by("close", F.struct("line_no", "path")).alias(f"{name}_close"))
+
+    both = layer_bars("archive").join(layer_bars("live"), ["coin", "timeframe", "ts"])
+    differs = ~F.coalesce(F.col("archive_close") == F.col("live_close"), F.lit(False))
+    g = both.groupBy("coin", "timeframe").agg(F.count(F.lit(1)).alias("overlap"), F.count_if(differs).alias("corrected"))
+    return g.withColumn("corrected_share", F.col("corrected") / F.col("overlap"))

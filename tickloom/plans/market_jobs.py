@@ -464,3 +464,13 @@ def refresh(spark: SparkSession, root: str) -> DataFrame:
 def validate_and_publish(spark: SparkSession, root: str) -> DataFrame:
     from tickloom.plans import composite
     return composite.validate_and_publish(spark, root)
+
+
+def gap_report(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import quality
+    return quality.gap_report(_ohlcv(spark, root, ["coin", "timeframe", "timestamp"]))
+
+
+def live_corrections(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import quality
+    return quality.live_corrections(read_bar_files(spark, root, ["path", "line_no", "timestamp", "close"]))
