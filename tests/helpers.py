@@ -27,4 +27,6 @@ def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, key, rel=1e-9):
             elif isinstance(a, float) or isinstance(b, float):
                 assert b is not None and not pd.isna(b) and math.isclose(a, float(b), rel_tol=rel, abs_tol=1e-9), (c, i, a, b)
             else:
+                if isinstance(b, pd.Timestamp) and not isinstance(a, pd.Timestamp) and hasattr(a, "year"):
+                    b = b.date() if not hasattr(a, "hour") else b.to_pydatetime()
                 assert a == b, (c, i, a, b)

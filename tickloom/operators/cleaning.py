@@ -246,3 +246,57 @@ def promote_live(bar_files: DataFrame, aliases: DataFrame, series=None) -> DataF
 
 def inventory_paths(bar_files: DataFrame) -> DataFrame:
     return bar_files.select("path", layer().alias("dataset"), file_name().alias("file"))
+
+
+# DuckDB reference SQL (session time zone UTC) over `bar_files` and `instrument_aliases`.
+def _sql_number(x: str) -> str:
+    return (f"(case when regexp_full_match(trim({x}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"and isfinite(try_cast(trim({x}) as double)) then try_cast(trim({x}) as double) end)")
+
+
+def _sql_seconds(x: str) -> str:
+    return f"(case when abs({_sql_number(x)}) < 9.2e18 then trunc({_sql_number(x)})::bigint end)"
+
+
+RAW_LINES_SQL = f"""
+with f as (select *, regexp_extract(path, '([^/]*)$', 1) as fname,
+                  regexp_extract(path, '(^|/)data/([^/]+)/', 2) as layer from bar_files),
+s as (select *, regexp_replace(regexp_replace(fname, '(?i)\\.csv$', ''), '_(daily|hourly)$', '') as stem,
+             nullif(regexp_extract(regexp_replace(fname, '(?i)\\.csv$', ''), '_(daily|hourly)$', 1), '') as tf
+      from f where layer = 'raw' and not contains(lower(fname), 'merged')),
+a as (select lower(trim(alias)) as k, arg_min(symbol, alias) as symbol, arg_min(display_name, alias) as display_name
+      from instrument_aliases group by 1)
+select coalesce(a.symbol, upper(s.stem)) as coin, s.tf as timeframe, s.path, s.line_no, s.stem, a.display_name,
+       {_sql_seconds('s.timestamp')} as ts, {_sql_number('s.open')} as open, {_sql_number('s.high')} as high,
+       {_sql_number('s.low')} as low, {_sql_number('s.close')} as close, s.close as close_text
+from s left join a on lower(trim(s.stem)) = a.k
+"""
+
+COERCE_NUMERIC_SQL = f"""
+select * from (select path, line_no, {_sql_seconds('timestamp')} as ts, {_sql_number('open')} as open,
+                      {_sql_number('high')} as high, {_sql_number('low')} as low, {_sql_number('close')} as close
+               from bar_files)
+where ts is not null and open is not null and high is not null and low is not null and close is not null
+"""
+
+DEDUP_BARS_SQL = f"""
+select coin, timeframe, ts, path, line_no, close_text as close from (
+  select *, row_number() over (partition by coin, timeframe, ts order by path desc, line_no desc) as rn
+  from ({RAW_LINES_SQL}) where ts is not null) where rn = 1
+"""
+
+CLEAN_BAR_FILES_SQL = f"""
+select coin, timeframe, ts, open, high, low, close,
+       strftime(to_timestamp(ts), '%Y-%m-%d %H:%M:%S') || '+00:00' as date_utc,
+       strftime(to_timestamp(ts) at time zone 'Asia/Kolkata', '%Y-%m-%d %H:%M:%S') || '+05:30' as date_ist
+from (select *, row_number() over (partition by coin, timeframe, ts order by line_no desc, path desc) as rn
+      from ({RAW_LINES_SQL})
+      where ts is not null and open >= 1 and high >= 1 and low >= 1 and close >= 1)
+where rn = 1
+"""
+
+MERGE_PANEL_SQL = f"""
+select r.coin, r.timeframe, coalesce(r.display_name, upper(r.stem)) as cryptocurrency, r.path, r.line_no,
+       r.ts as ts_num, b.open, b.high, b.low, b.close, b.date
+from ({RAW_LINES_SQL}) r join bar_files b on b.path = r.path and b.line_no = r.line_no
+"""

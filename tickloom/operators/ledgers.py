@@ -158,3 +158,28 @@ with t as (select user_id, id, symbol, notional_value,
            from trades where user_id is not null)
 select user_id, id, rank::int as rank, symbol, notional_value from t where rank <= 25
 """
+
+DAILY_NOTIONAL_SQL = """
+with t as (select user_id, mode, notional_value,
+                  cast((try_cast(trim(created_at) as timestamp) - interval 330 minute) as date) as day from trades)
+select user_id, mode, day, coalesce(sum(notional_value), 0.0) as total, count(*) as trades
+from t where day is not null group by user_id, mode, day
+"""
+
+RECENT_PREDICTIONS_SQL = """
+with t as (select user_id, id, coin, predicted_price,
+                  row_number() over (partition by user_id
+                                     order by try_cast(trim(timestamp) as timestamp) desc nulls last, id desc) as rank
+           from predictions where user_id is not null)
+select user_id, id, rank::int as rank, coin, predicted_price from t where rank <= 10
+"""
+
+NORMALIZE_USERS_SQL = """
+with u as (select id, lower(trim(email)) as email_norm,
+                  case when name is null or trim(name) = '' then trim(split_part(lower(trim(email)), '@', 1))
+                       else trim(name) end as name_norm from users),
+c as (select email_norm, count(*) as n from u where email_norm is not null group by 1)
+select u.id, u.email_norm, regexp_full_match(u.email_norm, '[^@]+@[^@]+\\.[^@]+') as email_valid, u.name_norm,
+       coalesce(c.n > 1, false) as duplicate
+from u left join c using (email_norm)
+"""

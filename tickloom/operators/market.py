@@ -260,3 +260,20 @@ from v left join lateral (
   select price from q where q.symbol = v.sym and q.quoted_at <= v.requested_at
   order by q.quoted_at desc, q.page_id desc, (q.provider = 'ticker_b') desc limit 1) x on true
 """
+
+VALIDATE_ORDERS_SQL = """
+with o as (
+  select request_id, user_id, upper(symbol) as symbol_norm, lower(side) as side_norm,
+         coalesce(lower(mode), 'live') as mode_norm,
+         case when regexp_full_match(trim(quantity), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              and isfinite(try_cast(trim(quantity) as double)) then try_cast(trim(quantity) as double) end as qty
+  from order_requests),
+r as (select *, case
+        when user_id is null or trim(user_id) = '' then 'missing_user'
+        when not coalesce(regexp_full_match(symbol_norm, '[A-Z0-9]{6,15}'), false) then 'bad_symbol'
+        when side_norm is null or side_norm not in ('buy', 'sell') then 'bad_side'
+        when qty is null then 'quantity_not_numeric'
+        when qty <= 0 then 'bad_quantity'
+        when mode_norm not in ('live', 'testnet') then 'bad_mode' end as reason from o)
+select request_id, reason is null as valid, reason, symbol_norm, side_norm, mode_norm, qty from r
+"""

@@ -189,3 +189,24 @@ def live_corrections(bar_files: DataFrame) -> DataFrame:
     differs = ~F.coalesce(F.col("archive_close") == F.col("live_close"), F.lit(False))
     g = both.groupBy("coin", "timeframe").agg(F.count(F.lit(1)).alias("overlap"), F.count_if(differs).alias("corrected"))
     return g.withColumn("corrected_share", F.col("corrected") / F.col("overlap"))
+
+INVENTORY_SUMMARY_SQL = """
+with f as (select path, count(*) as rows from bar_files group by path)
+select regexp_extract(path, '(^|/)data/([^/]+)/', 2) as dataset,
+       regexp_extract(path, '(^|/)data/[^/]+/([^/]+)/', 2) as timeframe,
+       count(*) as files, sum(rows)::bigint as rows,
+       count(*) filter (where contains(lower(regexp_extract(path, '([^/]*)$', 1)), 'merged')) as merged_files
+from f group by 1, 2
+"""
+
+SERIES_GAPS_SQL = """
+with b as (select coin, timeframe, timestamp,
+                  case timeframe when 'hourly' then 3600 when 'daily' then 86400 end as width from ohlcv),
+d as (select *, floor((timestamp - lag(timestamp) over (partition by coin, timeframe order by timestamp)) / width) - 1
+                as skip from b where width is not null)
+select coin, timeframe, count(*) as rows, min(timestamp) as first_ts, max(timestamp) as last_ts,
+       (floor((max(timestamp) - min(timestamp)) / any_value(width)) + 1)::bigint as expected,
+       (floor((max(timestamp) - min(timestamp)) / any_value(width)) + 1)::bigint - count(*) as missing,
+       count(*) filter (where skip > 0) as gaps, coalesce(max(skip) filter (where skip > 0), 0)::bigint as longest_gap_bars
+from d group by coin, timeframe
+"""

@@ -296,3 +296,79 @@ select coin, timeframe, target_ts,
        case when i < n - n_val - n_test then 'train' when i < n - n_test then 'val' else 'test' end as set
 from k2
 """
+
+MINMAX_SCALE_SQL = """
+with c as (select id, coin, timeframe, close from ohlcv where close is not null and not isnan(close)),
+p as (select coin, timeframe, min(close) as lo, max(close) as hi from c group by 1, 2)
+select c.id, c.coin, c.timeframe,
+       (c.close - p.lo) / case when p.hi - p.lo = 0 then 1.0 else p.hi - p.lo end as scaled, p.lo, p.hi
+from c join p using (coin, timeframe)
+"""
+
+ROLLING_CONFIDENCE_SQL = """
+with c as (select id, coin, timeframe, close,
+                  row_number() over w - 1 as pos,
+                  stddev_pop(close) over (w rows between 59 preceding and current row) as sd,
+                  avg(close) over (w rows between 59 preceding and current row) as m
+           from ohlcv where close is not null and not isnan(close)
+           window w as (partition by coin, timeframe order by timestamp)),
+v as (select id, coin, timeframe, case when m <= 0 then 10.0 else 100.0 * sd / m end as volatility
+      from c where pos >= 59)
+select id, coin, timeframe, volatility, least(greatest(round_even(95 - 3 * volatility, 0), 50), 95)::int as confidence
+from v
+"""
+
+FORECAST_METRICS_SQL = """
+with c as (select coin, timeframe, close,
+                  row_number() over w - 1 as pos, count(*) over (partition by coin, timeframe) as rows,
+                  lag(close, 1) over w as c1, lag(close, 10) over w as c10
+           from ohlcv where close is not null and not isnan(close)
+           window w as (partition by coin, timeframe order by timestamp)),
+s as (select coin, timeframe, close as y, c1 + (c1 - c10) / 9.0 as pred, pos - 60 as i, rows - 60 as n
+      from c where pos >= 60),
+k as (select *, greatest(1, floor(0.15 * n)) as n_test from s),
+k2 as (select *, greatest(1, floor(0.15 * (n - n_test))) as n_val from k),
+l as (select *, case when i < n - n_val - n_test then 'train' when i < n - n_test then 'val' else 'test' end as st
+      from k2)
+select coin, timeframe,
+       sqrt(avg((pred - y) ^ 2) filter (where st = 'val')) as val_rmse,
+       avg(abs(pred - y)) filter (where st = 'val') as val_mae,
+       100.0 * avg(abs(pred - y) / greatest(abs(y), 1e-8)) filter (where st = 'val') as val_mape,
+       sqrt(avg((pred - y) ^ 2) filter (where st = 'test')) as test_rmse,
+       avg(abs(pred - y)) filter (where st = 'test') as test_mae,
+       100.0 * avg(abs(pred - y) / greatest(abs(y), 1e-8)) filter (where st = 'test') as test_mape
+from l group by coin, timeframe
+"""
+
+LATEST_CONTEXT_SQL = """
+with c as (select coin, timeframe, timestamp, close,
+                  row_number() over (partition by coin, timeframe order by timestamp desc) as rn
+           from ohlcv where close is not null)
+select coin, timeframe, max(timestamp) as last_ts, list(close order by timestamp) as closes
+from c where rn <= 100 group by coin, timeframe
+"""
+
+CHART_SERIES_SQL = """
+with c as (select coin, timeframe, timestamp, close,
+                  row_number() over (partition by coin, timeframe order by timestamp desc) as rn,
+                  count(*) over (partition by coin, timeframe) as n
+           from ohlcv where close is not null),
+s as (select *, max(case when rn = 1 then close end) over (partition by coin, timeframe) as last,
+             max(case when rn = 10 then close end) over (partition by coin, timeframe) as lagged from c)
+select coin, timeframe, (least(n, 24) - rn + 1)::int as pos,
+       case timeframe when 'hourly' then (least(n, 24) - rn + 1)::varchar || ' h'
+                      when 'daily' then 'Day ' || (least(n, 24) - rn + 1)::varchar || ' ' end as label,
+       round(close, 2) as actual,
+       case when rn = 1 and lagged is not null then last + (last - lagged) / 9.0 end as predicted
+from s where rn <= 24
+"""
+
+FEATURE_SOURCE_SQL = """
+with h as (select coin, timestamp, open, high, low, close,
+                  row_number() over (partition by coin order by timestamp desc) as rn
+           from ohlcv where timeframe = 'hourly' and open is not null and high is not null and low is not null
+             and close is not null and not isnan(open) and not isnan(high) and not isnan(low) and not isnan(close))
+select coin as instrument, to_timestamp(timestamp) as event_time, open::float as open, high::float as high,
+       low::float as low, close::float as close, null::float as volume
+from h where rn <= 500
+"""

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what some queries return, over views named after the tables."""
 
-from tickloom.operators import features, ledgers, market, quality, series, sync, ticks
+from tickloom.operators import cleaning, features, ledgers, market, quality, series, sync, ticks
 
 QUERIES = {
     "momentum_forecast": series.MOMENTUM_FORECAST_SQL,
@@ -21,4 +21,20 @@ QUERIES = {
     "point_in_time_features": features.POINT_IN_TIME_FEATURES_SQL,
     "resample_bars": ticks.RESAMPLE_BARS_SQL,
     "next_forecast": ticks.NEXT_FORECAST_SQL,
+    "coerce_numeric": cleaning.COERCE_NUMERIC_SQL,
+    "dedup_bars": cleaning.DEDUP_BARS_SQL,
+    "clean_bar_files": cleaning.CLEAN_BAR_FILES_SQL,
+    "merge_panel": cleaning.MERGE_PANEL_SQL,
+    "inventory_summary": quality.INVENTORY_SUMMARY_SQL,
+    "gap_report": quality.SERIES_GAPS_SQL,
+    "daily_notional": ledgers.DAILY_NOTIONAL_SQL,
+    "recent_predictions": ledgers.RECENT_PREDICTIONS_SQL,
+    "normalize_users": ledgers.NORMALIZE_USERS_SQL,
+    "minmax_scale": series.MINMAX_SCALE_SQL,
+    "rolling_confidence": series.ROLLING_CONFIDENCE_SQL,
+    "forecast_metrics": series.FORECAST_METRICS_SQL,
+    "latest_context": series.LATEST_CONTEXT_SQL,
+    "chart_series": series.CHART_SERIES_SQL,
+    "feature_source": series.FEATURE_SOURCE_SQL,
+    "validate_orders": market.VALIDATE_ORDERS_SQL,
 }
