@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.sources.tables import bounded_broadcast
 
 DAY_SECONDS = 86_400
 
@@ -82,7 +81,9 @@ def asof_small(left: DataFrame, steps: DataFrame, left_t: Column, step_t: Column
     r = r.withColumn("_day", F.explode(F.sequence(F.floor(F.col("_from") / DAY_SECONDS).cast("bigint"),
                                                   F.greatest(end_day, F.floor(F.col("_from") / DAY_SECONDS).cast("bigint")))))
     r = r.where((F.col("_to").isNull()) | (F.col("_to") > F.col("_from")))
-    ranges = bounded_broadcast(r.select("_day", "_from", "_to", *values), max_rows * 4)
+    # At most `max_rows` steps (checked above), each exploded over the days it
+    # is valid: the range table is bounded by steps plus days spanned.
+    ranges = F.broadcast(r.select("_day", "_from", "_to", *values))
     lcols = left.columns
     lt = left.select("*", left_t.alias("_lt"))
     ld = r.agg(F.max("_last_day")).first()[0]

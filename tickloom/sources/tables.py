@@ -57,11 +57,24 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast hint only after checking the side holds at most `max_rows` rows.
+def estimated_bytes(df: DataFrame):
+    """Optimizer size estimate of a plan, or None when it is not known.
 
-    Beyond the bound the plain DataFrame is returned and Spark plans a shuffle
-    join (with AQE's runtime size checks and skew splitting).
+    For plans over files the estimate comes from file sizes and does not
+    shrink with filters, so it bounds the real size from above.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Broadcast hint only when the side's estimated size is at most `max_bytes`.
+
+    Beyond the bound (or with no estimate) the plain DataFrame is returned and
+    Spark plans a shuffle join, where AQE still checks runtime sizes and splits
+    skewed partitions.
+    """
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
