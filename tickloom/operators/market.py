@@ -80,8 +80,8 @@ def inject_live_price(ohlcv: DataFrame, quote_pages: DataFrame, rate: float = 1.
     return j.select(ctx["coin"], ctx["timeframe"], closes.alias("closes"), injected.alias("injected"))
 
 
-def validate_orders(orders: DataFrame) -> DataFrame:
-    """Order rules in order; the first failing rule is the reason."""
+def validate_orders(orders: DataFrame, keep=()) -> DataFrame:
+    """Order rules in order; the first failing rule is the reason. `keep` columns pass through."""
     sym = F.upper("symbol")
     side = F.lower("side")
     mode = F.coalesce(F.lower("mode"), F.lit("live"))
@@ -94,13 +94,12 @@ def validate_orders(orders: DataFrame) -> DataFrame:
               .when(~mode.isin("live", "testnet"), "bad_mode"))
     return orders.select("request_id", reason.isNull().alias("valid"), reason.alias("reason"),
                          sym.alias("symbol_norm"), side.alias("side_norm"), mode.alias("mode_norm"),
-                         qty.alias("qty"))
+                         qty.alias("qty"), *keep)
 
 
 def price_orders(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
     """Valid requests priced at the newest quote of their symbol at or before the request."""
-    v = validate_orders(orders).where("valid")
-    o = v.join(orders.select("request_id", "requested_at", "user_id"), "request_id")
+    o = validate_orders(orders, keep=["requested_at", "user_id"]).where("valid")
     q = positive_quotes(quote_pages).select(
         "symbol", "price", "quoted_at", "page_id", (F.col("provider") == "ticker_b").alias("is_b"))
     o = o.withColumnRenamed("symbol_norm", "symbol")
