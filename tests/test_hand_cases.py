@@ -250,3 +250,32 @@ def test_live_corrections(spark):
     df = spark.createDataFrame(rows, "path string, line_no long, timestamp string, close string")
     r = live_corrections(df).first()
     assert (r.coin, r.timeframe, r.overlap, r.corrected) == ("AAA", "hourly", 2, 1)
+
+
+def test_read_series_detects_columns(spark):
+    from tickloom.sources.series import read_series
+    df = spark.createDataFrame([("2024-01-01 00:00:00", "5.5"), ("bad", "1"), ("1704067260", "x")],
+                               "Date_UTC string, CLOSE string")
+    got = sorted(tuple(r) for r in read_series(df).collect())
+    assert got == [(1704067200, 5.5), (1704067260, None)]
+
+
+def test_append_ledger_is_idempotent_per_batch(spark, tmp_path):
+    from tickloom.operators.ledgers import append_ledger
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, coin string")
+    path = str(tmp_path / "ledger")
+    append_ledger(rows, path, "b1")
+    append_ledger(rows, path, "b1")
+    append_ledger(rows.limit(1), path, "b2")
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_read_bar_csv_skips_merged(spark, tmp_path):
+    from tickloom.sources.bar_files import read_bar_csv
+    d = tmp_path / "data" / "raw" / "hourly"
+    d.mkdir(parents=True)
+    header = "UNIT,TIMESTAMP,TYPE,MARKET,INSTRUMENT,OPEN,HIGH,LOW,CLOSE,VOLUME,DATE,DATE_UTC,DATE_IST,CRYPTOCURRENCY\n"
+    (d / "aaa_hourly.csv").write_text(header + "HOUR,100,1,m,AAA-USD,1,2,0.5,x,,,,,\n")
+    (d / "merged_hourly_000.csv").write_text(header + "HOUR,100,1,m,AAA-USD,1,2,0.5,1.5,,,,,Aaa\n")
+    rows = read_bar_csv(spark, str(tmp_path / "data")).collect()
+    assert len(rows) == 1 and rows[0].CLOSE == "x" and rows[0].path.endswith("aaa_hourly.csv")

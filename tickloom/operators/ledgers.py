@@ -183,3 +183,13 @@ select u.id, u.email_norm, regexp_full_match(u.email_norm, '[^@]+@[^@]+\\.[^@]+'
        coalesce(c.n > 1, false) as duplicate
 from u left join c using (email_norm)
 """
+
+
+def append_ledger(rows: DataFrame, path: str, batch: str) -> None:
+    """Append prediction or trade rows to a ledger folder, once per batch.
+
+    Rows land in their own `batch=<name>` partition written with dynamic
+    overwrite, so re-running the same batch replaces rather than duplicates it.
+    """
+    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))

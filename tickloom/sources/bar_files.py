@@ -30,14 +30,17 @@ def read_bar_files(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
-def read_bar_csv(spark: SparkSession, paths, header: bool = True) -> DataFrame:
+def read_bar_csv(spark: SparkSession, paths, header: bool = True, glob: str = "*.csv") -> DataFrame:
     """Read landed CSV files themselves with an all-text schema, keeping the file path.
 
-    Merged files are skipped with a glob filter on the name.
+    Files are picked by `glob`; files whose name contains 'merged' are skipped
+    using the file metadata column, so the filter costs no extra listing.
     """
     cells = T.StructType([T.StructField(c.upper(), T.StringType()) for c in BAR_CELLS])
-    return (spark.read.schema(cells).option("header", header).csv(paths)
-            .withColumn("path", F.col("_metadata.file_path")))
+    df = (spark.read.schema(cells).option("header", header).option("pathGlobFilter", glob)
+          .option("recursiveFileLookup", True).csv(paths))
+    df = df.where(~F.lower(F.col("_metadata.file_name")).contains("merged"))
+    return df.withColumn("path", F.col("_metadata.file_path"))
 
 
 def file_name(path="path") -> Column:
