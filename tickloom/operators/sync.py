@@ -48,10 +48,16 @@ def new_bars(pages: DataFrame, ohlcv: DataFrame, now: int = DEFAULT_NOW) -> Data
     return j.where(F.col("ts") > cursor).select("coin", "timeframe", "ts", *PRICES, "page_id")
 
 
-def _new_ids(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """Give rows fresh ids above the target's greatest id."""
+def new_ids(rows: DataFrame, target: DataFrame, key) -> DataFrame:
+    """Give rows fresh ids above the target's greatest id, in `key` order.
+
+    Ids are ranks over the key (a checkpointed global rank), so recomputing a
+    lost partition yields the same ids.
+    """
+    from tickloom.operators.ranking import global_rank
     top = target.agg(F.max("id")).first()[0] or 0
-    return rows.withColumn("id", F.lit(int(top)) + 1 + F.monotonically_increasing_id())
+    ranked = global_rank(rows, [F.col(k) for k in key], "_rank")
+    return ranked.withColumn("id", F.lit(int(top)) + F.col("_rank")).drop("_rank")
 
 
 def upsert_bars(ohlcv: DataFrame, updates: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def upsert_bars(ohlcv: DataFrame, updates: DataFrame) -> DataFrame:
         *[F.when(in_u, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in PRICES],
         F.when(in_u, utc_naive_text(F.col("timestamp"))).otherwise(F.col("t.date")).alias("date"))
     old = merged.where(F.col("id").isNotNull())
-    fresh = _new_ids(merged.where(F.col("id").isNull()).drop("id"), ohlcv)
+    fresh = new_ids(merged.where(F.col("id").isNull()).drop("id"), ohlcv, KEY)
     return old.unionByName(fresh.select(*old.columns))
 
 
@@ -79,7 +85,7 @@ def sync_serving_bars(pages: DataFrame, ohlcv: DataFrame, now: int = DEFAULT_NOW
     t = ohlcv.select("id", *KEY, *PRICES)
     ins = nb.select("coin", "timeframe", F.col("ts").alias("timestamp"), *PRICES) \
         .join(t.select(*KEY), list(KEY), "left_anti")
-    ins = _new_ids(ins, ohlcv)
+    ins = new_ids(ins, ohlcv, KEY)
     table = t.unionByName(ins.select(*t.columns))
     counts = ins.groupBy("coin", "timeframe").agg(F.count(F.lit(1)).alias("inserted"))
     return table.join(counts, ["coin", "timeframe"], "left").select(

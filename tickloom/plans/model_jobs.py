@@ -53,9 +53,9 @@ def forecast_all(spark: SparkSession, root: str, logged_at: int | None = None) -
     fc = models.forecast_all(bars, m, quotes)
     when = logged_at if logged_at is not None else int(bars.agg(F.max("timestamp")).first()[0] or 0)
     rows = models.as_prediction_rows(fc, when)
-    from tickloom.operators.sync import _new_ids
+    from tickloom.operators.sync import new_ids
     ledger = read_table(spark, root, "predictions", ["id"])
-    return _new_ids(rows, ledger).select("id", *rows.columns)
+    return new_ids(rows, ledger, ["coin", "timeframe"]).select("id", *rows.columns)
 
 
 def stream_forecasts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
