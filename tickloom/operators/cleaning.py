@@ -300,3 +300,38 @@ select r.coin, r.timeframe, coalesce(r.display_name, upper(r.stem)) as cryptocur
        r.ts as ts_num, b.open, b.high, b.low, b.close, b.date
 from ({RAW_LINES_SQL}) r join bar_files b on b.path = r.path and b.line_no = r.line_no
 """
+
+ARCHIVE_MERGE_SQL = f"""
+with f as (select *, regexp_extract(path, '(^|/)data/([^/]+)/', 2) as layer,
+                  regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\\.csv$', '') as base from bar_files),
+s as (select layer, upper(regexp_replace(base, '_(daily|hourly)$', '')) as coin,
+             nullif(regexp_extract(base, '_(daily|hourly)$', 1), '') as timeframe,
+             {_sql_seconds('timestamp')} as ts, close, line_no, path
+      from f where layer in ('archive', 'live')),
+k as (select * from (select *, row_number() over (partition by layer, coin, timeframe, ts
+                                                   order by line_no desc, path desc) as rn
+                     from s where ts is not null) where rn = 1),
+h as (select * from k where layer = 'archive'), l as (select * from k where layer = 'live'),
+b as (select coalesce(h.coin, l.coin) as coin, coalesce(h.timeframe, l.timeframe) as timeframe,
+             coalesce(h.ts, l.ts) as ts, h.close as h_close, l.close as l_close,
+             h.ts is not null as in_h, l.ts is not null as in_l
+      from h full join l on h.coin = l.coin and h.timeframe is not distinct from l.timeframe and h.ts = l.ts),
+a as (select coin, timeframe, count(*) filter (where in_l and not in_h) as added from b group by 1, 2)
+select b.coin, b.timeframe, b.ts,
+       case when a.added > 0 and b.in_l then b.l_close else b.h_close end as close,
+       a.added > 0 and b.in_l as from_live, a.added::bigint as added
+from b join a on b.coin = a.coin and b.timeframe is not distinct from a.timeframe
+where a.added > 0 or b.in_h
+"""
+
+SORT_PANEL_SQL = f"""
+with m as (select path, line_no, cryptocurrency,
+                  coalesce({_sql_seconds('timestamp')},
+                           epoch(coalesce(try_strptime(trim(date), '%Y-%m-%d %H:%M:%S'), try_strptime(trim(date), '%Y-%m-%d'),
+                                          try_strptime(trim(date), '%d-%m-%Y %H:%M'), try_strptime(trim(date), '%d-%m-%Y')))::bigint
+                  ) as sort_ts
+           from bar_files where contains(lower(regexp_extract(path, '([^/]*)$', 1)), 'merged'))
+select path, line_no, sort_ts, cryptocurrency,
+       row_number() over (order by sort_ts asc nulls last, cryptocurrency asc nulls first, path, line_no) as rank
+from m
+"""

@@ -210,3 +210,53 @@ select coin, timeframe, count(*) as rows, min(timestamp) as first_ts, max(timest
        count(*) filter (where skip > 0) as gaps, coalesce(max(skip) filter (where skip > 0), 0)::bigint as longest_gap_bars
 from d group by coin, timeframe
 """
+
+PROFILE_DATASETS_SQL = """
+with b as (select *, {ts} as tsn, {close} as cn from bar_files)
+select regexp_extract(path, '(^|/)data/([^/]+)/', 2) as dataset, path, count(*) as rows,
+       ((count(unit) > 0)::int + (count(timestamp) > 0)::int + (count(type) > 0)::int + (count(market) > 0)::int
+        + (count(instrument) > 0)::int + (count(open) > 0)::int + (count(high) > 0)::int + (count(low) > 0)::int
+        + (count(close) > 0)::int + (count(volume) > 0)::int + (count(date) > 0)::int + (count(date_utc) > 0)::int
+        + (count(date_ist) > 0)::int + (count(cryptocurrency) > 0)::int)::int as populated,
+       min(tsn) as min_time, max(tsn) as max_time, round((max(tsn) - min(tsn)) / 86400.0, 2) as span_days,
+       min(cn) as close_min, max(cn) as close_max
+from b group by path
+"""
+
+CHECK_EXPECTATIONS_SQL = """
+with s as (select path, count(*) as rows,
+                  count(timestamp) as nn_timestamp, count(instrument) as nn_instrument, count(open) as nn_open,
+                  count(high) as nn_high, count(low) as nn_low, count(close) as nn_close,
+                  count(*) filter (where open is not null and coalesce({open} >= 0.01, false) = false) as bad_open,
+                  count(*) filter (where high is not null and coalesce({high} >= 0.01, false) = false) as bad_high,
+                  count(*) filter (where low is not null and coalesce({low} >= 0.01, false) = false) as bad_low,
+                  count(*) filter (where close is not null and coalesce({close} >= 0.01, false) = false) as bad_close
+           from bar_files group by path)
+select path, 'exists:' || c as rule, nn > 0 as success, 0::bigint as unexpected
+from s, (select unnest(['timestamp','instrument','open','high','low','close']) as c) cs,
+     lateral (select case c when 'timestamp' then nn_timestamp when 'instrument' then nn_instrument
+                            when 'open' then nn_open when 'high' then nn_high when 'low' then nn_low
+                            else nn_close end as nn)
+union all
+select path, 'not_null:' || c, nn > 0 and rows - nn = 0, (rows - nn)::bigint
+from s, (select unnest(['timestamp','instrument','open','high','low','close']) as c) cs,
+     lateral (select case c when 'timestamp' then nn_timestamp when 'instrument' then nn_instrument
+                            when 'open' then nn_open when 'high' then nn_high when 'low' then nn_low
+                            else nn_close end as nn)
+union all
+select path, 'min:' || c, nn > 0 and bad = 0, bad::bigint
+from s, (select unnest(['open','high','low','close']) as c) cs,
+     lateral (select case c when 'open' then nn_open when 'high' then nn_high when 'low' then nn_low
+                            else nn_close end as nn,
+                     case c when 'open' then bad_open when 'high' then bad_high when 'low' then bad_low
+                            else bad_close end as bad)
+"""
+
+def _with_numbers(sql: str) -> str:
+    from tickloom.operators.cleaning import _sql_number, _sql_seconds
+    return sql.format(ts=_sql_seconds("timestamp"), close=_sql_number("close"), open=_sql_number("open"),
+                      high=_sql_number("high"), low=_sql_number("low"))
+
+
+PROFILE_DATASETS_SQL = _with_numbers(PROFILE_DATASETS_SQL)
+CHECK_EXPECTATIONS_SQL = _with_numbers(CHECK_EXPECTATIONS_SQL)

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what some queries return, over views named after the tables."""
 
-from tickloom.operators import cleaning, features, ledgers, market, quality, series, sync, ticks
+from tickloom.operators import cleaning, features, ledgers, market, metrics, quality, series, sync, ticks
 
 QUERIES = {
     "momentum_forecast": series.MOMENTUM_FORECAST_SQL,
@@ -37,4 +37,10 @@ QUERIES = {
     "chart_series": series.CHART_SERIES_SQL,
     "feature_source": series.FEATURE_SOURCE_SQL,
     "validate_orders": market.VALIDATE_ORDERS_SQL,
+    "request_summary": metrics.REQUEST_SUMMARY_SQL,
+    "top_handlers": metrics.TOP_HANDLERS_SQL,
+    "profile_datasets": quality.PROFILE_DATASETS_SQL,
+    "check_expectations": quality.CHECK_EXPECTATIONS_SQL,
+    "archive_merge": cleaning.ARCHIVE_MERGE_SQL,
+    "sort_panel": cleaning.SORT_PANEL_SQL,
 }
