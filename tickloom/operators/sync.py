@@ -164,3 +164,55 @@ select coin, timeframe, count(*) as rows, max(timestamp) as last_ts,
        case when count(*) > 65 then max(timestamp) else 1735689600 - 8640000 end as cursor
 from ohlcv group by coin, timeframe
 """
+
+
+def _page_bars_sql() -> str:
+    from tickloom.operators.cleaning import _sql_number, _sql_seconds
+
+    def field(name):
+        return f"json_extract_string(el, '$.{name}')"
+    return f"""
+with p as (select page_id, timeframe, fetched_at, body from bar_pages
+           where provider = 'index' and http_status = 200 and json_valid(body)),
+e as (select *, case when json_type(body, '$.Data') = 'ARRAY' then json_extract(body, '$.Data')
+                     when json_type(body, '$.Data.Data') = 'ARRAY' then json_extract(body, '$.Data.Data')
+                     when json_type(body, '$.data') = 'ARRAY' then json_extract(body, '$.data') end as arr from p),
+u as (select page_id, timeframe, fetched_at, arr, unnest(range(json_array_length(arr)::bigint)) as pos
+      from e where arr is not null),
+x as (select *, json_extract(arr, '$[' || pos || ']') as el from u)
+select page_id, timeframe, {_sql_seconds(field('TIMESTAMP'))} as ts, {field('INSTRUMENT')} as instrument,
+       {field('UNIT')} as unit, {field('TYPE')} as type, {field('MARKET')} as market,
+       {_sql_number(field('OPEN'))} as open, {_sql_number(field('HIGH'))} as high, {_sql_number(field('LOW'))} as low,
+       {_sql_number(field('CLOSE'))} as close, {_sql_number(field('VOLUME'))} as volume, pos::int as pos, fetched_at
+from x
+"""
+
+
+# DuckDB reference SQL over `bar_pages` and `ohlcv`.
+PARSE_BAR_PAGES_SQL = f"select * exclude (fetched_at) from ({_page_bars_sql()})"
+
+NEW_BARS_SQL = f"""
+with b as (select upper(split_part(instrument, '-', 1)) as coin, timeframe, ts, open, high, low, close, page_id, pos,
+                  fetched_at
+           from ({_page_bars_sql()})
+           where ts is not null and open is not null and high is not null and low is not null and close is not null
+             and coalesce(upper(split_part(instrument, '-', 1)), '') <> ''),
+k as (select * from (select *, row_number() over (partition by coin, timeframe, ts
+                                                   order by fetched_at desc, page_id desc, pos desc) as rn from b)
+      where rn = 1),
+c as (select coin, timeframe, case when count(*) > 65 then max(timestamp) else 1735689600 - 8640000 end as cursor
+      from ohlcv group by 1, 2)
+select k.coin, k.timeframe, k.ts, k.open, k.high, k.low, k.close, k.page_id
+from k left join c on k.coin = c.coin and k.timeframe = c.timeframe
+where k.ts > coalesce(c.cursor, 1735689600 - 8640000)
+"""
+
+BACKFILL_HISTORY_SQL = f"""
+with b as (select upper(split_part(instrument, '-', 1)) as coin, timeframe, ts, coalesce(type, '267') as type,
+                  coalesce(market, 'cadli') as market, open, high, low, close, volume, fetched_at, page_id, pos
+           from ({_page_bars_sql()}) where ts is not null),
+k as (select * from (select *, row_number() over (partition by coin, timeframe, ts
+                                                   order by fetched_at, page_id, pos) as rn from b) where rn = 1)
+select coin, timeframe, ts, type, market, open, high, low, close, volume from k
+where open is not null and high is not null and low is not null and close is not null and close >= 1
+"""

@@ -43,4 +43,7 @@ QUERIES = {
     "check_expectations": quality.CHECK_EXPECTATIONS_SQL,
     "archive_merge": cleaning.ARCHIVE_MERGE_SQL,
     "sort_panel": cleaning.SORT_PANEL_SQL,
+    "parse_bar_pages": sync.PARSE_BAR_PAGES_SQL,
+    "new_bars": sync.NEW_BARS_SQL,
+    "backfill_history": sync.BACKFILL_HISTORY_SQL,
 }
