@@ -279,3 +279,15 @@ def test_read_bar_csv_skips_merged(spark, tmp_path):
     (d / "merged_hourly_000.csv").write_text(header + "HOUR,100,1,m,AAA-USD,1,2,0.5,1.5,,,,,Aaa\n")
     rows = read_bar_csv(spark, str(tmp_path / "data")).collect()
     assert len(rows) == 1 and rows[0].CLOSE == "x" and rows[0].path.endswith("aaa_hourly.csv")
+
+
+def test_snapshots_switch_and_skip_applied_batches(spark, tmp_path):
+    from tickloom.operators.sync import current_snapshot, write_snapshot
+    root = str(tmp_path / "serving")
+    assert current_snapshot(spark, root) is None
+    a = spark.createDataFrame([(1,)], "x long")
+    p0 = write_snapshot(a, root, "b0")
+    p1 = write_snapshot(a.union(a), root, "b1")
+    assert write_snapshot(a, root, "b0") == p0 and p0 != p1
+    assert current_snapshot(spark, root) == p1
+    assert spark.read.parquet(p1).count() == 2

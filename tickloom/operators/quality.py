@@ -33,6 +33,7 @@ def _rule_stats(bar_files: DataFrame) -> DataFrame:
     for c in PRICES:
         bad = F.col(c).isNotNull() & ~F.coalesce(to_number(c) >= MIN_PRICE, F.lit(False))
         aggs.append(F.count_if(bad).alias(f"bad_{c}"))
+    aggs.append(F.count(to_number("close")).alias("n_close_num"))
     return bar_files.groupBy("path").agg(*aggs)
 
 
@@ -62,8 +63,7 @@ def quality_report(bar_files: DataFrame) -> DataFrame:
     stats = _rule_stats(bar_files)
     dup = (bar_files.where(F.col("timestamp").isNotNull()).groupBy("path", "timestamp").count()
            .groupBy("path").agg((F.max("count") > 1).alias("has_dup")))
-    usable = bar_files.groupBy("path").agg((F.count(to_number("close")) > 0).alias("close_has_values"))
-    j = stats.join(dup, "path", "left").join(usable, "path")
+    j = stats.join(dup, "path", "left").withColumn("close_has_values", F.col("n_close_num") > 0)
     rules = _rules(stats)
     exp_ok = F.lit(True)
     for _, s, _ in rules:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import utc_naive_text
 from tickloom.operators.cleaning import keep_one
+from tickloom.sources.storage import list_names, read_text, write_text
 from tickloom.sources.pages import DEFAULT_MARKET, DEFAULT_TYPE, coin_of_instrument, parse_bar_pages
 
 # Sync defaults: now = 2025-01-01T00:00:00Z; short series restart 100 days back.
@@ -115,21 +115,13 @@ def backfill_history(pages: DataFrame, rate: float = 1.0, floor: float = 1.0):
 
 # -- snapshots ---------------------------------------------------------------
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def current_snapshot(spark: SparkSession, table_root: str):
     """Path of the newest committed snapshot of a table, or None."""
-    root = _local(table_root)
-    log = os.path.join(root, "_log")
-    if not os.path.isdir(log):
-        return None
-    versions = sorted(int(f.split(".")[0]) for f in os.listdir(log) if f.endswith(".json"))
+    log = f"{table_root.rstrip('/')}/_log"
+    versions = sorted(n for n in list_names(spark, log) if n.endswith(".json") and not n.startswith("."))
     if not versions:
         return None
-    with open(os.path.join(log, f"{versions[-1]:08d}.json")) as fh:
-        return json.load(fh)["path"]
+    return json.loads(read_text(spark, f"{log}/{versions[-1]}"))["path"]
 
 
 def write_snapshot(df: DataFrame, table_root: str, batch: str) -> str:
@@ -137,35 +129,23 @@ def write_snapshot(df: DataFrame, table_root: str, batch: str) -> str:
 
     A snapshot is never overwritten and never the folder being read, so a
     reader of the previous snapshot is unaffected; the log records which batch
-    produced each version.
+    produced each version, and a batch already applied is not applied again.
     """
-    root = _local(table_root)
-    log = os.path.join(root, "_log")
-    os.makedirs(log, exist_ok=True)
-    done = sorted(int(f.split(".")[0]) for f in os.listdir(log) if f.endswith(".json"))
-    for v in done:
-        with open(os.path.join(log, f"{v:08d}.json")) as fh:
-            entry = json.load(fh)
+    spark = df.sparkSession
+    root = table_root.rstrip("/")
+    log = f"{root}/_log"
+    done = sorted(n for n in list_names(spark, log) if n.endswith(".json") and not n.startswith("."))
+    for name in done:
+        entry = json.loads(read_text(spark, f"{log}/{name}"))
         if entry.get("batch") == batch:
             return entry["path"]
-    version = (done[-1] + 1) if done else 0
-    path = os.path.join(root, f"v{version:08d}")
-    df.write.mode("errorifexists").parquet(path)
-    tmp = os.path.join(log, f".{version:08d}.json.tmp")
-    with open(tmp, "w") as fh:
-        json.dump({"version": version, "batch": batch, "path": path}, fh)
-    os.replace(tmp, os.path.join(log, f"{version:08d}.json"))
+    version = int(done[-1].split(".")[0]) + 1 if done else 0
+    path = f"{root}/v{version:08d}"
+    df.write.mode("overwrite").parquet(path)
+    write_text(spark, f"{log}/{version:08d}.json", json.dumps({"version": version, "batch": batch, "path": path}))
     return path
 
 
-# DuckDB reference SQL over the serving table `ohlcv`.
-SYNC_CURSOR_SQL = """
-select coin, timeframe, count(*) as rows, max(timestamp) as last_ts,
-       case when count(*) > 65 then max(timestamp) else 1735689600 - 8640000 end as cursor
-from ohlcv group by coin, timeframe
-"""
-
-
 def _page_bars_sql() -> str:
     from tickloom.operators.cleaning import _sql_number, _sql_seconds
 
@@ -216,3 +196,9 @@ k as (select * from (select *, row_number() over (partition by coin, timeframe,
 select coin, timeframe, ts, type, market, open, high, low, close, volume from k
 where open is not null and high is not null and low is not null and close is not null and close >= 1
 """
+
+SYNC_CURSOR_SQL = """
+select coin, timeframe, count(*) as rows, max(timestamp) as last_ts,
+       case when count(*) > 65 then max(timestamp) else 1735689600 - 8640000 end as cursor
+from ohlcv group by coin, timeframe
+"""
