@@ -335,3 +335,52 @@ select path, line_no, sort_ts, cryptocurrency,
        row_number() over (order by sort_ts asc nulls last, cryptocurrency asc nulls first, path, line_no) as rank
 from m
 """
+
+SERIES_NAME_SQL = """
+with p as (select distinct path, regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\\.csv$', '') as base
+           from bar_files)
+select path, upper(regexp_replace(base, '_(daily|hourly)$', '')) as name,
+       nullif(regexp_extract(base, '_(daily|hourly)$', 1), '') as timeframe
+from p
+"""
+
+RESOLVE_INSTRUMENTS_SQL = """
+with s as (select distinct regexp_replace(regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\\.csv$', ''),
+                                          '_(daily|hourly)$', '') as stem from bar_files),
+a as (select lower(trim(alias)) as k, arg_min(symbol, alias) as symbol from instrument_aliases group by 1)
+select s.stem, coalesce(a.symbol, upper(s.stem)) as symbol, a.k is not null as known
+from s left join a on lower(trim(s.stem)) = a.k
+"""
+
+PRICE_FLOOR_SQL = f"""
+select path, line_no, open, high, low, close from (
+  select path, line_no, {_sql_number('open')} as open, {_sql_number('high')} as high, {_sql_number('low')} as low,
+         {_sql_number('close')} as close
+  from bar_files where regexp_extract(path, '(^|/)data/([^/]+)/', 2) = 'raw')
+where open >= 1 and high >= 1 and low >= 1 and close >= 1
+"""
+
+PARSE_DATES_SQL = """
+select * from (
+  select path, line_no,
+         coalesce(try_strptime(trim(date), '%Y-%m-%d %H:%M:%S'), try_strptime(trim(date), '%Y-%m-%d'),
+                  try_strptime(trim(date), '%d-%m-%Y %H:%M'), try_strptime(trim(date), '%d-%m-%Y')) as parsed
+  from bar_files where date is not null)
+where parsed is not null
+"""
+
+CONFORM_BARS_SQL = f"""
+with c as (select * from (select *, row_number() over (partition by coin, timeframe, ts
+                                                        order by line_no desc, path desc) as rn
+                          from ({RAW_LINES_SQL})
+                          where ts is not null and open >= 1 and high >= 1 and low >= 1 and close >= 1) where rn = 1),
+v as (select path, line_no, {_sql_number('volume')} as volume from bar_files)
+select c.ts, c.coin || '-USD' as instrument, c.timeframe,
+       case c.timeframe when 'hourly' then 'HOUR' when 'daily' then 'DAY' end as unit,
+       c.open, c.high, c.low, c.close, v.volume,
+       strftime(to_timestamp(c.ts), '%Y-%m-%d') as date,
+       strftime(to_timestamp(c.ts), '%Y-%m-%d %H:%M:%S') || '+00:00' as date_utc,
+       strftime(to_timestamp(c.ts) at time zone 'Asia/Kolkata', '%Y-%m-%d %H:%M:%S') || '+05:30' as date_ist,
+       coalesce(c.display_name, c.coin) as cryptocurrency
+from c join v on v.path = c.path and v.line_no = c.line_no
+"""

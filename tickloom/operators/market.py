@@ -276,3 +276,23 @@ r as (select *, case
         when mode_norm not in ('live', 'testnet') then 'bad_mode' end as reason from o)
 select request_id, reason is null as valid, reason, symbol_norm, side_norm, mode_norm, qty from r
 """
+
+FILL_PRICE_SQL = """
+with f as (select request_id, quantity, fill from order_requests
+           where starts_with(ltrim(fill), '{') and json_valid(fill) and json_type(fill) = 'OBJECT'),
+n as (select request_id,
+             case when regexp_full_match(trim(quantity), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  then try_cast(trim(quantity) as double) end as req_qty,
+             coalesce(case when regexp_full_match(trim(json_extract_string(fill, '$.executedQty')),
+                                                  '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                           then try_cast(trim(json_extract_string(fill, '$.executedQty')) as double) end, 0) as ex,
+             coalesce(case when regexp_full_match(trim(json_extract_string(fill, '$.cummulativeQuoteQty')),
+                                                  '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                           then try_cast(trim(json_extract_string(fill, '$.cummulativeQuoteQty')) as double) end, 0)
+               as quote,
+             coalesce(lower(json_extract_string(fill, '$.status')), 'filled') as status
+      from f)
+select request_id, case when ex > 0 then quote / ex else 0.0 end as executed_price,
+       case when ex > 0 then ex else req_qty end as quantity, quote as notional, status
+from n
+"""

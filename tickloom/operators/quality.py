@@ -260,3 +260,20 @@ def _with_numbers(sql: str) -> str:
 
 PROFILE_DATASETS_SQL = _with_numbers(PROFILE_DATASETS_SQL)
 CHECK_EXPECTATIONS_SQL = _with_numbers(CHECK_EXPECTATIONS_SQL)
+
+RETENTION_CHECK_SQL = """
+with f as (select path, count(*) as rows,
+                  regexp_replace(regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\\.csv$', ''),
+                                 '_(daily|hourly)$', '') as stem,
+                  regexp_extract(path, '(^|/)data/([^/]+)/', 2) || '_' || regexp_extract(path, '(^|/)data/[^/]+/([^/]+)/', 2)
+                    as label
+           from bar_files group by path),
+a as (select lower(trim(alias)) as k, arg_min(symbol, alias) as symbol from instrument_aliases group by 1),
+h as (select coalesce(a.symbol, upper(f.stem)) as symbol, f.label, sum(f.rows) as rows
+      from f left join a on lower(trim(f.stem)) = a.k group by 1, 2),
+e as (select s.symbol, l.label from (select distinct symbol from instrument_aliases) s,
+        (select unnest(['raw_hourly', 'raw_daily', 'live_hourly', 'live_daily', 'archive_hourly', 'archive_daily'])
+           as label) l)
+select e.symbol, e.label, h.rows is not null as exists, coalesce(h.rows, 0)::bigint as rows
+from e left join h on h.symbol = e.symbol and h.label = e.label
+"""

@@ -372,3 +372,16 @@ select coin as instrument, to_timestamp(timestamp) as event_time, open::float as
        low::float as low, close::float as close, null::float as volume
 from h where rn <= 500
 """
+
+WITH_TIMES_SQL = """
+select id, cast(to_timestamp(timestamp) as date) as utc_date,
+       strftime(to_timestamp(timestamp), '%Y-%m-%d %H:%M:%S') || '+00:00' as utc_text,
+       strftime(to_timestamp(timestamp) at time zone 'Asia/Kolkata', '%Y-%m-%d %H:%M:%S') || '+05:30' as local_text
+from ohlcv
+"""
+
+MATERIALIZE_FEATURES_SQL = f"""
+select instrument, event_time, open, high, low, close from (
+  select *, row_number() over (partition by instrument order by event_time desc) as rn from ({FEATURE_SOURCE_SQL}))
+where rn = 1
+"""

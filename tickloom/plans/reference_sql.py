@@ -46,4 +46,13 @@ QUERIES = {
     "parse_bar_pages": sync.PARSE_BAR_PAGES_SQL,
     "new_bars": sync.NEW_BARS_SQL,
     "backfill_history": sync.BACKFILL_HISTORY_SQL,
+    "series_name": cleaning.SERIES_NAME_SQL,
+    "resolve_instruments": cleaning.RESOLVE_INSTRUMENTS_SQL,
+    "price_floor": cleaning.PRICE_FLOOR_SQL,
+    "parse_dates": cleaning.PARSE_DATES_SQL,
+    "conform_bars": cleaning.CONFORM_BARS_SQL,
+    "with_times": series.WITH_TIMES_SQL,
+    "materialize_features": series.MATERIALIZE_FEATURES_SQL,
+    "retention_check": quality.RETENTION_CHECK_SQL,
+    "fill_price": market.FILL_PRICE_SQL,
 }
