@@ -291,3 +291,104 @@ def test_snapshots_switch_and_skip_applied_batches(spark, tmp_path):
     assert write_snapshot(a, root, "b0") == p0 and p0 != p1
     assert current_snapshot(spark, root) == p1
     assert spark.read.parquet(p1).count() == 2
+
+
+def test_latency_quantile_matches_brute_force(spark):
+    import datetime as dt
+    from tickloom.operators.metrics import latency_quantile
+    base = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    les = ["0.1", "0.5", "1.0", "+Inf"]
+    per_step = {"0.1": 3.0, "0.5": 8.0, "1.0": 9.0, "+Inf": 10.0}
+    rows, lid = [], 0
+    for step in range(6):
+        for inst, scale in (("a", 1.0), ("b", 2.0)):
+            for le in les:
+                rows.append((lid, inst, {"handler": "/p", "le": le}, base + dt.timedelta(seconds=15 * step),
+                             "http_request_duration_seconds_bucket", per_step[le] * scale * step))
+                lid += 1
+    df = spark.createDataFrame(rows, "line_id long, instance string, labels map<string,string>, scraped_at timestamp, "
+                                     "name string, value double")
+    got = {r.scraped_at.replace(tzinfo=dt.timezone.utc): r.p95_seconds for r in latency_quantile(df).collect()}
+    # Every rate is proportional to the per-step increase, so the quantile is the same at each time after the first:
+    # total 30/step, rank 28.5 falls in the +Inf bucket? cumulative 27 at le=1.0 < 28.5 -> greatest finite le.
+    assert set(got) == {base + dt.timedelta(seconds=15 * s) for s in range(1, 6)}
+    assert all(v == 1.0 for v in got.values())
+    q50 = {r.p95_seconds for r in latency_quantile(df, q=0.5).collect()}
+    # rank 15: cumulative 9 at 0.1, 24 at 0.5 -> 0.1 + (0.5 - 0.1) * (15 - 9) / 15
+    assert all(math.isclose(v, 0.1 + 0.4 * 6 / 15) for v in q50)
+
+
+def test_forecaster_learns_linear_series_and_warm_starts(spark):
+    import numpy as np
+    from tickloom.operators import models
+    rng = np.random.default_rng(1)
+    n = 400
+    t = np.arange(n)
+    closes = 100 + 10 * np.sin(t / 9.0) + 0.05 * rng.standard_normal(n)
+    df = ohlcv(spark, [float(c) for c in closes])
+    elig = series.eligible_series(df)
+    m = models.train_forecasters(df, elig).checkpoint()
+    assert m.count() == 1
+    scores = models.score_windows(df, m).toPandas()
+    err = (scores["y_pred"] - scores["y_true"]).abs().mean()
+    base = series.momentum_backtest(df).first().mae
+    assert err < base / 3
+    warm = models.train_forecasters(df, elig, prior=m).first()
+    assert warm.warm is True
+
+
+def test_upsert_profiles_rules(spark):
+    import datetime as dt
+    def t(d):
+        return dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+
+    # Made-up people and e-mail addresses for the test.
+    users = spark.createDataFrame([
+        ("u1", " Ann@X.org ", "Ann", None, t(1), t(2), "email"),
+        ("u2", "ann@x.org", "Ann B", None, t(3), None, "email"),
+        ("u3", "bob@y.org", "", "a.png", t(1), None, "google")],
+        "id string, email string, name string, avatar string, created_at timestamp, last_login timestamp, provider string")
+    logins = spark.createDataFrame([
+        (1, "ANN@x.org", "Annie", "", "google", t(5)), (2, "ann@x.org", "", "p.png", "email", t(6)),
+        (2, "ann@x.org", "", "p.png", "email", t(6)), (3, "new@z.org", "Zed", None, "google", t(4)),
+        (4, None, "Nobody", None, "email", t(7))],
+        "login_id long, email string, name string, avatar string, provider string, logged_in_at timestamp")
+    got = {r.id: r for r in ledgers.upsert_profiles(users, logins).collect()}
+    assert got["u1"].name == "Annie" and got["u1"].avatar == "p.png" and got["u1"].provider == "email"
+    assert got["u1"].last_login.day == 6 and got["u2"].name == "Ann B" and got["u2"].last_login is None
+    assert got["u3"].name == "" and len(got) == 4
+    fresh = [r for r in got.values() if r.email_key == "new@z.org"][0]
+    assert fresh.created_at.day == 4 and fresh.name == "Zed"
+
+
+def test_inject_live_price(spark):
+    df = ohlcv(spark, [1.0, 2.0, 3.0], coin="AAA").unionByName(ohlcv(spark, [5.0], coin="BBB"))
+    pages = spark.createDataFrame([
+        (1, "ticker_b", dt_utc(1), '[{"symbol": "AAAUSDT", "price": "9"}]'),
+        (2, "ticker_a", dt_utc(2), '{"data": {"ticker": [{"symbol": "AAA-USDT", "last": "0"}]}}')],
+        "page_id long, provider string, fetched_at timestamp, body string")
+    got = {r.coin: (r.closes, r.injected) for r in market.inject_live_price(df, pages, rate=2.0).collect()}
+    assert got == {"AAA": ([1.0, 2.0, 18.0], True), "BBB": ([5.0], False)}
+
+
+def dt_utc(day):
+    import datetime as dt
+    return dt.datetime(2024, 12, day, tzinfo=dt.timezone.utc)
+
+
+def test_drift_report_picks_test_by_reference_size(spark):
+    import numpy as np
+    rng = np.random.default_rng(0)
+    rows, i = [], 0
+    for coin, shift in (("A", 0.0), ("B", 5.0)):
+        for k in range(300):
+            v = float(rng.normal(100, 1))
+            rows.append((i, coin, "hourly", 1_000 + k, v, v, v, v))
+            i += 1
+        for k in range(300):
+            v = float(rng.normal(100 + shift, 1))
+            rows.append((i, coin, "hourly", 5_000 + k, v, v, v, v))
+            i += 1
+    got = {r.coin: r for r in drift.drift_report(spark.createDataFrame(rows, OHLCV), split=2_000).collect()}
+    assert got["A"].ks_columns == 4 and got["A"].dataset_drift is False
+    assert got["B"].drifted_columns == 4 and got["B"].dataset_drift is True
