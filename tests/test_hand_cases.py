@@ -392,3 +392,38 @@ def test_drift_report_picks_test_by_reference_size(spark):
     got = {r.coin: r for r in drift.drift_report(spark.createDataFrame(rows, OHLCV), split=2_000).collect()}
     assert got["A"].ks_columns == 4 and got["A"].dataset_drift is False
     assert got["B"].drifted_columns == 4 and got["B"].dataset_drift is True
+
+
+def _brute_asof(events, steps, max_age=None):
+    out = {}
+    for eid, key, t in events:
+        best = None
+        for skey, st, order, v in steps:
+            if skey == key and st <= t and (best is None or (st, order) > (best[0], best[1])):
+                best = (st, order, v)
+        if best is not None and max_age is not None and t - best[0] > max_age:
+            best = None
+        out[eid] = None if best is None else best[2]
+    return out
+
+
+def test_asof_joins_match_brute_force(spark):
+    import random
+    from tickloom.operators.asof import asof_join, asof_small
+    rng = random.Random(11)
+    day = 86_400_000_000
+    steps = [(rng.choice(["HOT", "HOT", "HOT", "b", "c"]), rng.randrange(0, 20 * day), rng.randrange(5), float(i))
+             for i in range(300)]
+    steps += [("HOT", steps[0][1], 9, -1.0)]  # a tie at the same time: the greater order wins
+    events = [(i, rng.choice(["HOT", "b", "c", "zz"]), rng.randrange(-day, 25 * day)) for i in range(400)]
+    ev = spark.createDataFrame(events, "eid long, k string, t long")
+    st = spark.createDataFrame(steps, "k string, st long, o long, v double")
+    got = {r.eid: r.v for r in asof_join(ev, st, ["k"], F.col("t"), F.col("st"), ["o"], ["v"], bucket=day).collect()}
+    assert got == _brute_asof(events, steps)
+    got = {r.eid: r.v for r in asof_join(ev, st, ["k"], F.col("t"), F.col("st"), ["o"], ["v"], bucket=day,
+                                         max_age=2 * day).collect()}
+    assert got == _brute_asof(events, steps, max_age=2 * day)
+    one = [(s[1], s[2], s[3]) for s in steps if s[0] == "b"]
+    glob = spark.createDataFrame(one, "st long, o long, v double")
+    got = {r.eid: r.v for r in asof_small(ev, glob, F.col("t"), F.col("st"), ["o"], ["v"], bucket=day).collect()}
+    assert got == _brute_asof([(e, "b", t) for e, _, t in events], [("b",) + s for s in one])

@@ -67,30 +67,31 @@ def asof_join(left: DataFrame, right: DataFrame, by, left_t: Column, right_t: Co
 
 
 def asof_small(left: DataFrame, steps: DataFrame, left_t: Column, step_t: Column, step_order, values,
-               max_rows: int = 100_000, matched: str = "_matched_t") -> DataFrame:
-    """Global (unkeyed) as-of lookup against a small step table, as validity ranges joined per day."""
+               bucket: int = DAY_SECONDS, max_rows: int = 100_000, matched: str = "_matched_t") -> DataFrame:
+    """Global (unkeyed) as-of lookup against a small step table, as validity ranges joined per bucket.
+
+    Times are numbers in one unit; `bucket` is a day in that unit.
+    """
     n = steps.limit(max_rows + 1).count()
     if n > max_rows:
-        return asof_join(left, steps, [], left_t, step_t, step_order, values, DAY_SECONDS, None, matched)
+        return asof_join(left, steps, [], left_t, step_t, step_order, values, bucket, None, matched)
     s = steps.select(step_t.alias("_from"), *[F.col(c) for c in step_order], *[F.col(v) for v in values])
-    w = Window.orderBy("_from", *step_order)  # bounded: at most max_rows steps
-    r = s.withColumn("_to", F.lead("_from").over(w))
-    last_day = F.max(F.floor(F.col("_from") / DAY_SECONDS)).over(Window.partitionBy(F.lit(1)))
-    r = r.withColumn("_last_day", last_day.cast("bigint"))
-    end_day = F.coalesce(F.floor((F.col("_to") - 1) / DAY_SECONDS), F.col("_last_day")).cast("bigint")
-    r = r.withColumn("_day", F.explode(F.sequence(F.floor(F.col("_from") / DAY_SECONDS).cast("bigint"),
-                                                  F.greatest(end_day, F.floor(F.col("_from") / DAY_SECONDS).cast("bigint")))))
-    r = r.where((F.col("_to").isNull()) | (F.col("_to") > F.col("_from")))
+    # A single ordered pass is fine here: the step table holds at most `max_rows` rows.
+    w = Window.orderBy("_from", *step_order)
+    r = s.withColumn("_to", F.lead("_from").over(w)).where(F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
+    ld = r.agg(F.max(F.floor(F.col("_from") / bucket))).first()[0]
+    if ld is None:
+        return left.select("*", F.lit(None).cast("bigint").alias(matched),
+                           *[F.lit(None).cast(steps.schema[v].dataType).alias(v) for v in values])
+    start_day = F.floor(F.col("_from") / bucket).cast("bigint")
+    end_day = F.coalesce(F.floor((F.col("_to") - 1) / bucket).cast("bigint"), F.lit(int(ld)).cast("bigint"))
+    r = r.withColumn("_day", F.explode(F.sequence(start_day, F.greatest(end_day, start_day))))
     # At most `max_rows` steps (checked above), each exploded over the days it
     # is valid: the range table is bounded by steps plus days spanned.
     ranges = F.broadcast(r.select("_day", "_from", "_to", *values))
     lcols = left.columns
     lt = left.select("*", left_t.alias("_lt"))
-    ld = r.agg(F.max("_last_day")).first()[0]
-    if ld is None:
-        return left.select("*", F.lit(None).cast("bigint").alias(matched),
-                           *[F.lit(None).cast(steps.schema[v].dataType).alias(v) for v in values])
-    lt = lt.withColumn("_day", F.least(F.floor(F.col("_lt") / DAY_SECONDS).cast("bigint"), F.lit(int(ld))))
+    lt = lt.withColumn("_day", F.least(F.floor(F.col("_lt") / bucket).cast("bigint"), F.lit(int(ld))))
     cond = ((lt["_day"] == ranges["_day"]) & (lt["_lt"] >= ranges["_from"])
             & (ranges["_to"].isNull() | (lt["_lt"] < ranges["_to"])))
     j = lt.join(ranges, cond, "left")

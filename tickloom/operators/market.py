@@ -17,6 +17,7 @@ PER_ORDER_LIMIT = 250.0
 DAILY_LIMIT = 1000.0
 IST = "Asia/Kolkata"
 SYMBOL_PATTERN = r"^[A-Z0-9]{6,15}$"
+DAY_US = 86_400_000_000
 
 
 def micros(c):
@@ -27,7 +28,8 @@ def convert_currency(ohlcv: DataFrame, quote_pages: DataFrame) -> DataFrame:
     """Serving bars restated in rupees with the newest FX rate at or before each bar."""
     rates = fx_rates(quote_pages)
     bars = ohlcv.select("id", "coin", "timeframe", "timestamp", "open", "high", "low", "close")
-    j = asof_small(bars, rates, F.col("timestamp") * 1_000_000, micros(F.col("fetched_at")), ["page_id"], ["rate"])
+    j = asof_small(bars, rates, F.col("timestamp") * 1_000_000, micros(F.col("fetched_at")), ["page_id"], ["rate"],
+                   bucket=DAY_US)
     rate = F.coalesce(F.col("rate"), F.lit(FALLBACK_INR))
     return j.select("id", F.concat("coin", F.lit("-INR")).alias("coin"), "timeframe", "timestamp",
                     rate.alias("rate"), *[(F.col(c) * rate).alias(c) for c in ("open", "high", "low", "close")])
@@ -36,7 +38,8 @@ def convert_currency(ohlcv: DataFrame, quote_pages: DataFrame) -> DataFrame:
 def attach_fx(trades: DataFrame, quote_pages: DataFrame) -> DataFrame:
     """Each trade's rupee rate at its local-time creation, else the fallback, and rupee notional."""
     t = trades.select("id", "notional_value", instant_from_local_text("created_at", IST).alias("at"))
-    j = asof_small(t, fx_rates(quote_pages), micros(F.col("at")), micros(F.col("fetched_at")), ["page_id"], ["rate"])
+    j = asof_small(t, fx_rates(quote_pages), micros(F.col("at")), micros(F.col("fetched_at")), ["page_id"], ["rate"],
+                   bucket=DAY_US)
     rate = F.coalesce(F.col("rate"), F.lit(FALLBACK_INR))
     return j.select("id", rate.alias("rate"), F.col("rate").isNull().alias("fallback"),
                     (F.col("notional_value") * rate).alias("inr_notional"))
@@ -104,7 +107,7 @@ def price_orders(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
         "symbol", "price", "quoted_at", "page_id", (F.col("provider") == "ticker_b").alias("is_b"))
     o = o.withColumnRenamed("symbol_norm", "symbol")
     j = asof_join(o, q, ["symbol"], micros(F.col("requested_at")), micros(F.col("quoted_at")),
-                  ["page_id", "is_b"], ["price"], bucket=86_400_000_000)
+                  ["page_id", "is_b"], ["price"], bucket=DAY_US)
     return j.select("request_id", "user_id", "mode_norm", "symbol", "requested_at", F.col("price").isNotNull().alias("priced"),
                     "price", (F.col("price") * F.col("qty")).alias("notional"))
 
