@@ -78,3 +78,21 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataF
     """
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
+def read_sql_table(spark: SparkSession, url: str, table: str, columns, partition_column: str | None = None,
+                   lower: int | None = None, upper: int | None = None, partitions: int = 1,
+                   properties: dict | None = None) -> DataFrame:
+    """Column-selected scan of a serving-database table over JDBC.
+
+    With `partition_column` and bounds, the scan is split into `partitions`
+    range queries read in parallel; only `columns` are requested.
+    """
+    query = f"(select {', '.join(columns)} from {table}) as t"
+    r = spark.read.format("jdbc").option("url", url).option("dbtable", query)
+    for k, v in (properties or {}).items():
+        r = r.option(k, v)
+    if partition_column is not None:
+        r = (r.option("partitionColumn", partition_column).option("lowerBound", lower)
+              .option("upperBound", upper).option("numPartitions", partitions))
+    return r.load()
