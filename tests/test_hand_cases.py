@@ -3,7 +3,6 @@
 import math
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tickloom.functions.formatting import amount_text, quantity_text

@@ -51,9 +51,6 @@ def ntz_from_epoch(seconds) -> Column:
     return F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
 
 
-def instant_from_epoch(seconds) -> Column:
-    return F.timestamp_seconds(_col(seconds))
-
 
 def utc_text(seconds) -> Column:
     """'yyyy-MM-dd HH:mm:ss+00:00' for epoch seconds."""
@@ -103,13 +100,6 @@ def instant_from_utc_text(c, formats=DATE_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt + "XXX")) for fmt in formats])
 
 
-def epoch_from_instant(c) -> Column:
-    return F.unix_seconds(_col(c))
-
-
-def floor_epoch(seconds, unit_seconds: int) -> Column:
-    s = _col(seconds)
-    return s - F.pmod(s, F.lit(unit_seconds))
 
 
 def bucket_start(ts, unit: str) -> Column:

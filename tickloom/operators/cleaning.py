@@ -244,9 +244,6 @@ def promote_live(bar_files: DataFrame, aliases: DataFrame, series=None) -> DataF
     return promoted.unionByName(untouched)
 
 
-def inventory_paths(bar_files: DataFrame) -> DataFrame:
-    return bar_files.select("path", layer().alias("dataset"), file_name().alias("file"))
-
 
 # DuckDB reference SQL (session time zone UTC) over `bar_files` and `instrument_aliases`.
 def _sql_number(x: str) -> str:

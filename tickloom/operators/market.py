@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import instant_from_local_text, to_number
 from tickloom.operators.asof import asof_join, asof_small
-from tickloom.operators.series import SERIES, latest_context
+from tickloom.operators.series import latest_context
 from tickloom.sources.pages import account_balances, fx_rates, parse_tickers, positive_quotes, ticker_entries
 
 # Rupees per dollar used when no FX page is known yet.

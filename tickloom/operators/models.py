@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import finite
-from tickloom.operators.series import (CONTEXT, MOMENTUM_LAG, SERIES, WINDOW, confidence, momentum,
-                                       samples, volatility)
+from tickloom.operators.series import (CONTEXT, MOMENTUM_LAG, SERIES, WINDOW, confidence, inverse_scale,
+                                       momentum, samples, volatility)
 
 # Ridge strengths tried, weakest first; the one with the best validation RMSE wins.
 RIDGE_GRID = (1e-4, 1e-3, 1e-2, 1e-1, 1.0)
@@ -104,11 +104,6 @@ def _scale(x: Column, lo: Column, hi: Column) -> Column:
     return F.transform(x, lambda v: (v - lo) / rng)
 
 
-def _unscale(z: Column, lo: Column, hi: Column) -> Column:
-    rng = F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
-    return lo + z * rng
-
-
 def score_windows(ohlcv: DataFrame, models: DataFrame, window: int = WINDOW) -> DataFrame:
     """Validation and test predictions of each series' model, in price units."""
     from tickloom.operators.series import closes as ordered
@@ -123,7 +118,7 @@ def score_windows(ohlcv: DataFrame, models: DataFrame, window: int = WINDOW) ->
     j = s.join(models, list(SERIES))
     z = predict_scaled(_scale(F.col("x"), F.col("lo"), F.col("hi")), F.col("weights"), F.col("bias"))
     return j.select(*SERIES, "target_ts", "set", F.col("close").alias("y_true"),
-                    _unscale(z, F.col("lo"), F.col("hi")).alias("y_pred"))
+                    inverse_scale(z, F.col("lo"), F.col("hi")).alias("y_pred"))
 
 
 def run_metrics(scores: DataFrame, models: DataFrame, run_id: str, previous: DataFrame | None = None) -> DataFrame:
@@ -179,7 +174,7 @@ def forecast_all(ohlcv: DataFrame, models: DataFrame, quotes: DataFrame, rate: f
     j = g.join(models, list(SERIES), "left")
     x = F.transform("last", lambda p: p["close"])
     z = predict_scaled(_scale(x, F.col("lo"), F.col("hi")), F.col("weights"), F.col("bias"))
-    model_price = F.when(F.col("weights").isNotNull() & (F.size("last") == window), _unscale(z, F.col("lo"), F.col("hi")))
+    model_price = F.when(F.col("weights").isNotNull() & (F.size("last") == window), inverse_scale(z, F.col("lo"), F.col("hi")))
     model_price = finite(model_price)
     fallback = momentum(F.col("current_price"), F.col("lagged"))
     return j.select(

@@ -2,7 +2,7 @@
 
 Paths look like `data/<layer>/<timeframe>/<stem>_<timeframe>.csv`. Every cell
 is kept as text (an explicit all-text schema), so nothing is guessed on read;
-typing happens in `typed_bars` with null-on-failure parsing.
+operators type cells with null-on-failure parsing.
 """
 
 from __future__ import annotations
@@ -78,14 +78,6 @@ def raw_unmerged(bar_files: DataFrame) -> DataFrame:
     return bar_files.where((layer() == "raw") & ~is_merged())
 
 
-def typed_bars(df: DataFrame) -> DataFrame:
-    """Add numeric ts (whole seconds) and prices; unparseable text becomes null."""
-    return df.select(
-        "*",
-        to_epoch_seconds("timestamp").alias("ts"),
-        *[to_number(c).alias(f"{c}_num") for c in ("open", "high", "low", "close", "volume")],
-    )
-
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
     """Alias dimension keyed on the trimmed lower-case alias, one row per key."""
