@@ -106,11 +106,12 @@ def _scale(x: Column, lo: Column, hi: Column) -> Column:
 
 def score_windows(ohlcv: DataFrame, models: DataFrame, window: int = WINDOW) -> DataFrame:
     """Validation and test predictions of each series' model, in price units."""
+    from tickloom.operators.blocks import with_context
     from tickloom.operators.series import closes as ordered
-    c = ordered(ohlcv)
-    w = Window.partitionBy(*SERIES).orderBy("pos")
-    with_x = c.select(*SERIES, "timestamp", "pos", "close",
-                      F.collect_list("close").over(w.rowsBetween(-window, -1)).alias("x"))
+    c = with_context(ordered(ohlcv), before=window)
+    w = Window.partitionBy(*SERIES, "_blk").orderBy("pos")
+    with_x = c.select(*SERIES, "timestamp", "pos", "close", "_own",
+                      F.collect_list("close").over(w.rowsBetween(-window, -1)).alias("x")).where("_own")
     split = samples(ohlcv, window).select(*SERIES, "target_ts", "set").where(F.col("set") != "train")
     s = with_x.join(split, [with_x["coin"] == split["coin"], with_x["timeframe"] == split["timeframe"],
                             with_x["timestamp"] == split["target_ts"]]).select(

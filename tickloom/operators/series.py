@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import finite
+from tickloom.operators.blocks import BLOCK_ROWS, series_positions, with_context
 from tickloom.operators.ranking import top_k
 
 SERIES = ("coin", "timeframe")
@@ -25,10 +26,14 @@ CONF_BASE, CONF_SLOPE, CONF_MIN, CONF_MAX, CONF_DEFAULT_VOL = 95.0, 3.0, 50, 95,
 
 
 def closes(ohlcv: DataFrame, extra=()) -> DataFrame:
-    """Rows with a usable close and their 0-based position in time order per series."""
-    w = Window.partitionBy(*SERIES).orderBy("timestamp")
+    """Rows with a usable close, their 0-based position in time order and the series' row count."""
     c = ohlcv.select(*SERIES, "timestamp", finite("close").alias("close"), *extra).where(F.col("close").isNotNull())
-    return c.withColumn("pos", F.row_number().over(w) - 1)
+    return series_positions(c, SERIES, "timestamp")
+
+
+def _block_window(frame_rows=None):
+    w = Window.partitionBy(*SERIES, "_blk").orderBy("pos")
+    return w if frame_rows is None else w.rowsBetween(*frame_rows)
 
 
 def volatility(std: Column, mean: Column) -> Column:
@@ -83,16 +88,15 @@ def momentum_forecast(ohlcv: DataFrame) -> DataFrame:
         *SERIES, "last_ts", "last_close", momentum(F.col("last_close"), F.col("lagged")).alias("forecast"))
 
 
-def rolling_confidence(ohlcv: DataFrame, n: int = WINDOW) -> DataFrame:
+def rolling_confidence(ohlcv: DataFrame, n: int = WINDOW, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Confidence at every bar with n - 1 earlier bars, over the n bars ending there."""
-    c = closes(ohlcv, extra=("id",))
-    w = Window.partitionBy(*SERIES).orderBy("pos").rowsBetween(-(n - 1), 0)
-    r = c.where(F.lit(True)).select(
-        "id", *SERIES, "pos",
-        F.stddev_pop("close").over(w).alias("sd"), F.avg("close").over(w).alias("mean"))
+    c = with_context(closes(ohlcv, extra=("id",)), block_rows=block_rows, before=n - 1)
+    w = _block_window((-(n - 1), 0))
+    r = c.select("id", *SERIES, "pos", "_own",
+                 F.stddev_pop("close").over(w).alias("sd"), F.avg("close").over(w).alias("mean"))
     v = volatility(F.col("sd"), F.col("mean"))
-    return r.where(F.col("pos") >= n - 1).select("id", *SERIES, v.alias("volatility"),
-                                                 confidence(v).alias("confidence"))
+    return r.where(F.col("_own") & (F.col("pos") >= n - 1)).select("id", *SERIES, v.alias("volatility"),
+                                                                   confidence(v).alias("confidence"))
 
 
 def minmax_scale(ohlcv: DataFrame) -> DataFrame:
@@ -110,14 +114,14 @@ def inverse_scale(scaled: Column, lo: Column, hi: Column) -> Column:
     return lo + scaled * F.when(rng == 0, F.lit(1.0)).otherwise(rng)
 
 
-def make_windows(ohlcv: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
+def make_windows(ohlcv: DataFrame, window: int = WINDOW, horizon: int = HORIZON,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Supervised samples by row position: `window` past closes -> next `horizon` closes."""
-    c = closes(ohlcv)
-    w = Window.partitionBy(*SERIES).orderBy("pos")
-    past = F.collect_list("close").over(w.rowsBetween(-window, -1))
-    ahead = F.collect_list("close").over(w.rowsBetween(0, horizon - 1))
-    s = c.select(*SERIES, F.col("timestamp").alias("target_ts"), "pos", past.alias("x"), ahead.alias("y"))
-    return s.where((F.col("pos") >= window) & (F.size("y") == horizon)).drop("pos")
+    c = with_context(closes(ohlcv), block_rows=block_rows, before=window, after=horizon - 1)
+    past = F.collect_list("close").over(_block_window((-window, -1)))
+    ahead = F.collect_list("close").over(_block_window((0, horizon - 1)))
+    s = c.select(*SERIES, F.col("timestamp").alias("target_ts"), "pos", "_own", past.alias("x"), ahead.alias("y"))
+    return s.where(F.col("_own") & (F.col("pos") >= window) & (F.size("y") == horizon)).drop("pos", "_own")
 
 
 def _split(i: Column, n: Column, val: float = 0.15, test: float = 0.15) -> Column:
@@ -126,16 +130,15 @@ def _split(i: Column, n: Column, val: float = 0.15, test: float = 0.15) -> Colum
     return (F.when(i < n - n_val - n_test, "train").when(i < n - n_test, "val").otherwise("test"))
 
 
-def samples(ohlcv: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
+def samples(ohlcv: DataFrame, window: int = WINDOW, horizon: int = HORIZON, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Sample index, count and split per target bar, with momentum inputs (no arrays built)."""
-    c = closes(ohlcv)
-    w = Window.partitionBy(*SERIES).orderBy("pos")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*SERIES))
-    s = c.select(*SERIES, "timestamp", "pos", "close", n.alias("rows"),
+    c = with_context(closes(ohlcv), block_rows=block_rows, before=MOMENTUM_LAG + 1, after=horizon - 1)
+    w = _block_window()
+    s = c.select(*SERIES, "timestamp", "pos", "close", "rows", "_own",
                  F.lag("close", 1).over(w).alias("c_last"),
                  F.lag("close", MOMENTUM_LAG + 1).over(w).alias("c_lag"),
                  F.lead("pos", horizon - 1).over(w).alias("end_pos"))
-    s = s.where((F.col("pos") >= window) & F.col("end_pos").isNotNull())
+    s = s.where(F.col("_own") & (F.col("pos") >= window) & F.col("end_pos").isNotNull())
     n_samples = F.col("rows") - window - horizon + 1
     i = F.col("pos") - window
     return s.select(*SERIES, F.col("timestamp").alias("target_ts"), "close", "c_last", "c_lag",
@@ -169,13 +172,13 @@ def score_errors(df: DataFrame, by, pred: str = "y_pred", y: str = "y_true") ->
                                mape.alias("mape"))
 
 
-def momentum_backtest(ohlcv: DataFrame) -> DataFrame:
+def momentum_backtest(ohlcv: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One-step-ahead momentum errors over each series' whole history (positions >= 10)."""
-    c = closes(ohlcv)
-    w = Window.partitionBy(*SERIES).orderBy("pos")
-    p = c.select(*SERIES, "pos", F.col("close").alias("y"),
+    c = with_context(closes(ohlcv), block_rows=block_rows, before=MOMENTUM_LAG + 1)
+    w = _block_window()
+    p = c.select(*SERIES, "pos", "_own", F.col("close").alias("y"),
                  momentum(F.lag("close", 1).over(w), F.lag("close", MOMENTUM_LAG + 1).over(w)).alias("pred"))
-    p = p.where(F.col("pos") >= MOMENTUM_LAG + 1)
+    p = p.where(F.col("_own") & (F.col("pos") >= MOMENTUM_LAG + 1))
     rmse, mae, mape = _errors(F.col("pred"), F.col("y"))
     return p.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"), rmse.alias("rmse"), mae.alias("mae"),
                                   mape.alias("mape"))
