@@ -426,3 +426,18 @@ def test_asof_joins_match_brute_force(spark):
     glob = spark.createDataFrame(one, "st long, o long, v double")
     got = {r.eid: r.v for r in asof_small(ev, glob, F.col("t"), F.col("st"), ["o"], ["v"], bucket=day).collect()}
     assert got == _brute_asof([(e, "b", t) for e, _, t in events], [("b",) + s for s in one])
+
+
+def test_ecdf_buckets_match_brute_force(spark):
+    import random
+    rng = random.Random(4)
+    vals = [(rng.choice(["A", "B"]), "close", rng.random() < 0.4, float(rng.randint(0, 300)) / 7) for _ in range(800)]
+    df = spark.createDataFrame([(k, "hourly", c, r, v) for k, c, r, v in vals],
+                               "coin string, timeframe string, column string, is_ref boolean, value double")
+    got = {(r.coin, r.value): (r.cum_ref, r.cum_cur, r.next_value) for r in drift.ecdf_table(df, buckets=5).collect()}
+    for coin in ("A", "B"):
+        xs = sorted({v for k, _, _, v in vals if k == coin})
+        for i, x in enumerate(xs):
+            cr = sum(1 for k, _, r, v in vals if k == coin and r and v <= x)
+            cc = sum(1 for k, _, r, v in vals if k == coin and not r and v <= x)
+            assert got[(coin, x)] == (cr, cc, xs[i + 1] if i + 1 < len(xs) else None)
