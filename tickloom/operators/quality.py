@@ -158,10 +158,14 @@ def gap_report(ohlcv: DataFrame) -> DataFrame:
     the full calendar, from the distance between consecutive stored bars.
     """
     from pyspark.sql import Window
+
+    from tickloom.operators.blocks import series_positions, with_context
     width = F.when(F.col("timeframe") == "hourly", F.lit(3600)).when(F.col("timeframe") == "daily", F.lit(86400))
     b = ohlcv.select("coin", "timeframe", "timestamp", width.alias("width")).where(F.col("width").isNotNull())
-    w = Window.partitionBy("coin", "timeframe").orderBy("timestamp")
-    b = b.withColumn("_skip", F.floor((F.col("timestamp") - F.lag("timestamp").over(w)) / F.col("width")) - 1)
+    b = with_context(series_positions(b, ["coin", "timeframe"], "timestamp"), before=1)
+    w = Window.partitionBy("coin", "timeframe", "_blk").orderBy("pos")
+    b = b.withColumn("_skip", F.floor((F.col("timestamp") - F.lag("timestamp").over(w)) / F.col("width")) - 1) \
+        .where("_own")
     g = b.groupBy("coin", "timeframe").agg(
         F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
         F.first("width").alias("width"), F.count_if(F.col("_skip") > 0).alias("gaps"),
