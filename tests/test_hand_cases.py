@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -441,3 +442,56 @@ def test_ecdf_buckets_match_brute_force(spark):
             cr = sum(1 for k, _, r, v in vals if k == coin and r and v <= x)
             cc = sum(1 for k, _, r, v in vals if k == coin and not r and v <= x)
             assert got[(coin, x)] == (cr, cc, xs[i + 1] if i + 1 < len(xs) else None)
+
+
+# Single-machine fit of one series, the brute-force version of the distributed training.
+RIDGE_GRID = (1e-4, 1e-3, 1e-2, 1e-1, 1.0)
+
+
+def _split_counts(n: int, val: float = 0.15, test: float = 0.15):
+    n_test = max(1, int(np.floor(n * test)))
+    n_val = max(1, int(np.floor((n - n_test) * val)))
+    return n - n_val - n_test, n_val, n_test
+
+
+def fit_series(closes: np.ndarray, window: int, prior: np.ndarray | None):
+    """Fit one series; returns (weights, bias, lo, hi, ridge, train_rows, val_rmse) or None if too short."""
+    lo, hi = float(closes.min()), float(closes.max())
+    rng = (hi - lo) or 1.0
+    z = (closes - lo) / rng
+    n = len(z) - window
+    if n < 3:
+        return None
+    x = np.lib.stride_tricks.sliding_window_view(z, window)[:n]
+    y = z[window:window + n]
+    n_train, n_val, _ = _split_counts(n)
+    if n_train < 1:
+        return None
+    xa = np.hstack([x, np.ones((n, 1))])
+    xt, yt = xa[:n_train], y[:n_train]
+    xv, yv = xa[n_train:n_train + n_val], y[n_train:n_train + n_val]
+    p = np.zeros(window + 1) if prior is None else np.asarray(prior, dtype=float)
+    gram, rhs = xt.T @ xt, xt.T @ yt
+    best = None
+    for lam in RIDGE_GRID:
+        a = gram + lam * n_train * np.eye(window + 1)
+        w = np.linalg.solve(a, rhs + lam * n_train * p)
+        err = float(np.sqrt(np.mean((xv @ w - yv) ** 2)))
+        if best is None or err < best[1]:
+            best = (w, err, lam)
+    w, err, lam = best
+    return w[:-1], float(w[-1]), lo, hi, lam, n_train, err
+
+
+
+def test_distributed_training_equals_single_series_fit(spark):
+    import numpy as np
+    from tickloom.operators import models
+    rng = np.random.default_rng(5)
+    closes = 50 + np.cumsum(rng.standard_normal(300))
+    df = ohlcv(spark, [float(c) for c in closes])
+    m = models.train_forecasters(df, series.eligible_series(df), block_rows=70).first()
+    w, b, lo, hi, lam, n_train, err = fit_series(closes, 60, None)
+    assert m.ridge == lam and m.train_rows == n_train
+    assert np.allclose(m.weights, w, rtol=1e-6, atol=1e-9) and math.isclose(m.bias, b, rel_tol=1e-6, abs_tol=1e-9)
+    assert math.isclose(m.val_rmse_scaled, err, rel_tol=1e-6)

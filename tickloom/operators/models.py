@@ -29,69 +29,101 @@ MODEL_SCHEMA = ("coin string, timeframe string, weights array<double>, bias doub
                 "ridge double, window int, horizon int, train_rows long, val_rmse_scaled double, warm boolean")
 
 
-def _split_counts(n: int, val: float = 0.15, test: float = 0.15):
-    n_test = max(1, int(np.floor(n * test)))
-    n_val = max(1, int(np.floor((n - n_test) * val)))
-    return n - n_val - n_test, n_val, n_test
-
-
-def fit_series(closes: np.ndarray, window: int, prior: np.ndarray | None):
-    """Fit one series; returns (weights, bias, lo, hi, ridge, train_rows, val_rmse) or None if too short."""
-    lo, hi = float(closes.min()), float(closes.max())
-    rng = (hi - lo) or 1.0
-    z = (closes - lo) / rng
-    n = len(z) - window
-    if n < 3:
-        return None
-    x = np.lib.stride_tricks.sliding_window_view(z, window)[:n]
-    y = z[window:window + n]
-    n_train, n_val, _ = _split_counts(n)
-    if n_train < 1:
-        return None
-    xa = np.hstack([x, np.ones((n, 1))])
-    xt, yt = xa[:n_train], y[:n_train]
-    xv, yv = xa[n_train:n_train + n_val], y[n_train:n_train + n_val]
-    p = np.zeros(window + 1) if prior is None else np.asarray(prior, dtype=float)
-    gram, rhs = xt.T @ xt, xt.T @ yt
+GRAM_SCHEMA = ("coin string, timeframe string, set string, n long, gram array<double>, rhs array<double>, "
+               "yy double")
+
+
+def _block_gram(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Partial normal equations (X'X, X'y, y'y, n) of one block's samples of one split."""
+    x = np.vstack(pdf["x"].to_numpy())
+    xa = np.hstack([x, np.ones((len(x), 1))])
+    y = pdf["y"].to_numpy(dtype=float)
+    return pd.DataFrame([{"coin": pdf["coin"].iloc[0], "timeframe": pdf["timeframe"].iloc[0],
+                          "set": pdf["set"].iloc[0], "n": len(y), "gram": (xa.T @ xa).ravel().tolist(),
+                          "rhs": (xa.T @ y).tolist(), "yy": float(y @ y)}])
+
+
+def solve_ridge(train, val, prior, grid=RIDGE_GRID):
+    """Ridge fits toward `prior` over `grid`; returns (weights with bias last, ridge, validation RMSE).
+
+    `train` and `val` are (gram, rhs, yy, n) sums; the validation error is
+    evaluated from its normal equations, without the samples.
+    """
+    g, r, _, n = train
+    k = len(r)
+    p = np.zeros(k) if prior is None else prior
     best = None
-    for lam in RIDGE_GRID:
-        a = gram + lam * n_train * np.eye(window + 1)
-        w = np.linalg.solve(a, rhs + lam * n_train * p)
-        err = float(np.sqrt(np.mean((xv @ w - yv) ** 2)))
-        if best is None or err < best[1]:
-            best = (w, err, lam)
-    w, err, lam = best
-    return w[:-1], float(w[-1]), lo, hi, lam, n_train, err
-
-
-def _train_group(key, models: pd.DataFrame, bars: pd.DataFrame, window: int) -> pd.DataFrame:
-    if bars.empty:
-        return pd.DataFrame(columns=[c.split()[0] for c in MODEL_SCHEMA.split(", ")])
-    bars = bars.sort_values("timestamp")
+    for lam in grid:
+        w = np.linalg.solve(g + lam * n * np.eye(k), r + lam * n * p)
+        if val is not None and val[3] > 0:
+            gv, rv, yyv, nv = val
+            err = float(np.sqrt(max(w @ gv @ w - 2 * w @ rv + yyv, 0.0) / nv))
+        else:
+            err = float("nan")
+        if best is None or (err < best[2]) or (np.isnan(best[2]) and not np.isnan(err)):
+            best = (w, lam, err)
+    return best
+
+
+def _solve_group(key, models: pd.DataFrame, grams: pd.DataFrame, window: int) -> pd.DataFrame:
+    cols = [c.split()[0] for c in MODEL_SCHEMA.split(", ")]
+    if grams.empty:
+        return pd.DataFrame(columns=cols)
+    k = window + 1
+
+    def total(part):
+        if part.empty:
+            return None
+        g = sum(np.asarray(v, dtype=float).reshape(k, k) for v in part["gram"])
+        r = sum(np.asarray(v, dtype=float) for v in part["rhs"])
+        return g, r, float(part["yy"].sum()), int(part["n"].sum())
+
+    train = total(grams[grams["set"] == "train"])
+    if train is None:
+        return pd.DataFrame(columns=cols)
+    val = total(grams[grams["set"] == "val"])
     prior = None
     if not models.empty:
         m = models.iloc[0]
         prior = np.append(np.asarray(m["weights"], dtype=float), m["bias"])
-        if len(prior) != window + 1:
+        if len(prior) != k:
             prior = None
-    fit = fit_series(bars["close"].to_numpy(dtype=float), window, prior)
-    if fit is None:
-        return pd.DataFrame(columns=[c.split()[0] for c in MODEL_SCHEMA.split(", ")])
-    w, b, lo, hi, lam, n_train, err = fit
-    return pd.DataFrame([{"coin": key[0], "timeframe": key[1], "weights": w.tolist(), "bias": b, "lo": lo,
-                          "hi": hi, "ridge": lam, "window": window, "horizon": 1, "train_rows": n_train,
-                          "val_rmse_scaled": err, "warm": prior is not None}])
+    w, lam, err = solve_ridge(train, val, prior)
+    lo, hi = grams["lo"].iloc[0], grams["hi"].iloc[0]
+    return pd.DataFrame([{"coin": key[0], "timeframe": key[1], "weights": w[:-1].tolist(), "bias": float(w[-1]),
+                          "lo": float(lo), "hi": float(hi), "ridge": lam, "window": window, "horizon": 1,
+                          "train_rows": train[3], "val_rmse_scaled": err, "warm": prior is not None}])
 
 
 def train_forecasters(ohlcv: DataFrame, eligible: DataFrame, prior: DataFrame | None = None,
-                      window: int = WINDOW) -> DataFrame:
-    """One model per trainable series, warm-started from `prior` models when given."""
-    bars = ohlcv.select(*SERIES, "timestamp", finite("close").alias("close")).where(F.col("close").isNotNull())
-    bars = bars.join(eligible.where("trainable").select(*SERIES), list(SERIES), "left_semi")
+                      window: int = WINDOW, block_rows: int | None = None) -> DataFrame:
+    """One model per trainable series, warm-started from `prior` models when given.
+
+    Samples are cut in overlapping row blocks; each (series, block, split)
+    reduces its samples to normal equations in parallel, and one small group
+    per series adds them up and solves. No task holds a whole series.
+    """
+    from tickloom.operators.blocks import BLOCK_ROWS, with_context
+    from tickloom.operators.series import _split, closes
+
+    bars = ohlcv.join(eligible.where("trainable").select(*SERIES), list(SERIES), "left_semi")
+    c = closes(bars)
+    params = c.groupBy(*SERIES).agg(F.min("close").alias("lo"), F.max("close").alias("hi"))
+    c = c.join(params, list(SERIES))
+    rng = F.when(F.col("hi") - F.col("lo") == 0, F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
+    c = c.withColumn("z", (F.col("close") - F.col("lo")) / rng)
+    c = with_context(c, block_rows=block_rows or BLOCK_ROWS, before=window)
+    w = Window.partitionBy(*SERIES, "_blk").orderBy("pos").rowsBetween(-window, -1)
+    smp = c.select(*SERIES, "_blk", "_own", "pos", "rows", F.col("z").alias("y"),
+                   F.collect_list("z").over(w).alias("x"))
+    smp = smp.where(F.col("_own") & (F.col("pos") >= window) & (F.size("x") == window))
+    smp = smp.withColumn("set", _split(F.col("pos") - window, F.col("rows") - window)).where(F.col("set") != "test")
+    grams = smp.groupBy(*SERIES, "_blk", "set").applyInPandas(_block_gram, GRAM_SCHEMA)
+    grams = grams.join(params, list(SERIES))
     if prior is None:
         prior = bars.sparkSession.createDataFrame([], MODEL_SCHEMA)
-    return prior.groupBy(*SERIES).cogroup(bars.groupBy(*SERIES)).applyInPandas(
-        lambda k, m, b: _train_group(k, m, b, window), MODEL_SCHEMA)
+    return prior.groupBy(*SERIES).cogroup(grams.groupBy(*SERIES)).applyInPandas(
+        lambda key, m, g: _solve_group(key, m, g, window), MODEL_SCHEMA)
 
 
 def predict_scaled(x_scaled: Column, weights: Column, bias: Column) -> Column:
