@@ -14,13 +14,12 @@ def global_rank(df: DataFrame, order, name: str = "rank", partitions: int | None
     row counts (one small row per partition) give each partition's start.
     The sorted data is checkpointed so both passes see the same partitions.
     """
-    spark = df.sparkSession
-    from tickloom.sources.tables import work_dir
+    from tickloom.sources.tables import cut
 
-    work_dir(spark)
+    spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = cut(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)) \
                    .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

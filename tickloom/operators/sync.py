@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.parsing import utc_naive_text
 from tickloom.operators.cleaning import keep_one
 from tickloom.sources.storage import list_names, read_text, write_text
+from tickloom.sources.tables import cut
 from tickloom.sources.pages import DEFAULT_MARKET, DEFAULT_TYPE, coin_of_instrument, parse_bar_pages
 
 # Sync defaults: now = 2025-01-01T00:00:00Z; short series restart 100 days back.
@@ -48,34 +49,46 @@ def new_bars(pages: DataFrame, ohlcv: DataFrame, now: int = DEFAULT_NOW) -> Data
     return j.where(F.col("ts") > cursor).select("coin", "timeframe", "ts", *PRICES, "page_id")
 
 
-def new_ids(rows: DataFrame, target: DataFrame, key) -> DataFrame:
-    """Give rows fresh ids above the target's greatest id, in `key` order.
+def new_ids(rows: DataFrame, target: DataFrame, group, order: str) -> DataFrame:
+    """Give rows fresh ids above the target's greatest id, numbered by (`group`, `order`).
 
-    Ids are ranks over the key (a checkpointed global rank), so recomputing a
-    lost partition yields the same ids.
+    Ids are positions in a total order, computed in two levels (positions
+    inside each group, plus offsets carried over one row per group), so they
+    are dense, unique and the same when a lost partition is recomputed.
+    `order` is numeric and unique within a group.
     """
-    from tickloom.operators.ranking import global_rank
+    from pyspark.sql import Window
+
+    from tickloom.operators.blocks import series_positions
+    group = list(group)
     top = target.agg(F.max("id")).first()[0] or 0
-    ranked = global_rank(rows, [F.col(k) for k in key], "_rank")
-    return ranked.withColumn("id", F.lit(int(top)) + F.col("_rank")).drop("_rank")
+    pos = series_positions(rows, group, order)
+    sizes = pos.select(*group, "rows").distinct()
+    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_goff"))
+    out = pos.join(offsets, group)
+    return out.withColumn("id", F.lit(int(top)) + 1 + F.col("_goff") + F.col("pos")).drop("_goff", "pos", "rows")
 
 
 def upsert_bars(ohlcv: DataFrame, updates: DataFrame) -> DataFrame:
     """Insert or replace bars on (coin, timeframe, timestamp); ids of existing keys are kept.
 
-    `updates` has coin, timeframe, ts and prices, one row per key.
+    `updates` has coin, timeframe, ts and prices, one row per key. Existing
+    rows take the update's prices (left join); keys the table lacks are found
+    with an anti join and only those get new ids.
     """
     u = updates.select("coin", "timeframe", F.col("ts").alias("timestamp"), *PRICES)
     t = ohlcv.select("id", *KEY, *PRICES, "date")
-    j = t.alias("t").join(u.alias("u"), list(KEY), "full")
-    in_u = F.col("u.open").isNotNull() | F.col("u.close").isNotNull() | F.col("u.high").isNotNull() \
+    j = t.alias("t").join(u.alias("u"), list(KEY), "left")
+    hit = F.col("u.open").isNotNull() | F.col("u.close").isNotNull() | F.col("u.high").isNotNull() \
         | F.col("u.low").isNotNull()
-    merged = j.select(
+    old = j.select(
         F.col("t.id").alias("id"), *KEY,
-        *[F.when(in_u, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in PRICES],
-        F.when(in_u, utc_naive_text(F.col("timestamp"))).otherwise(F.col("t.date")).alias("date"))
-    old = merged.where(F.col("id").isNotNull())
-    fresh = new_ids(merged.where(F.col("id").isNull()).drop("id"), ohlcv, KEY)
+        *[F.when(hit, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in PRICES],
+        F.when(hit, utc_naive_text(F.col("timestamp"))).otherwise(F.col("t.date")).alias("date"))
+    added = u.join(t.select(*KEY), list(KEY), "left_anti").withColumn("date", utc_naive_text(F.col("timestamp")))
+    # Numbering reads the new keys twice; cut the lineage once so pages are not re-parsed.
+    fresh = new_ids(cut(added), ohlcv, ["coin", "timeframe"], "timestamp")
     return old.unionByName(fresh.select(*old.columns))
 
 
@@ -85,7 +98,7 @@ def sync_serving_bars(pages: DataFrame, ohlcv: DataFrame, now: int = DEFAULT_NOW
     t = ohlcv.select("id", *KEY, *PRICES)
     ins = nb.select("coin", "timeframe", F.col("ts").alias("timestamp"), *PRICES) \
         .join(t.select(*KEY), list(KEY), "left_anti")
-    ins = new_ids(ins, ohlcv, KEY)
+    ins = new_ids(cut(ins), ohlcv, ["coin", "timeframe"], "timestamp")
     table = t.unionByName(ins.select(*t.columns))
     counts = ins.groupBy("coin", "timeframe").agg(F.count(F.lit(1)).alias("inserted"))
     return table.join(counts, ["coin", "timeframe"], "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import cleaning, market, series, ticks
 from tickloom.sources.bar_files import read_aliases, read_bar_files
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import cut, read_table
 
 OHLCV = ["id", "coin", "timeframe", "timestamp", "open", "high", "low", "close"]
 
@@ -284,7 +284,8 @@ def new_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_bars(spark: SparkSession, root: str) -> DataFrame:
     from tickloom.operators import sync
-    updates = sync.latest_page_bars(_pages(spark, root))
+    # The parsed updates feed both the replace and the insert side: parse the pages once.
+    updates = cut(sync.latest_page_bars(_pages(spark, root)))
     return sync.upsert_bars(read_table(spark, root, "ohlcv"), updates)
 
 

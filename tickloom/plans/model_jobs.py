@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import models, series
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import cut, read_table
 
 OHLCV = ["id", "coin", "timeframe", "timestamp", "open", "high", "low", "close"]
 # The earlier training run that warm-starts the current one uses bars before this time (2024-12-01).
@@ -30,7 +30,7 @@ def train_forecasters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_windows(spark: SparkSession, root: str) -> DataFrame:
-    m = trained_models(spark, root).checkpoint(eager=True)
+    m = cut(trained_models(spark, root))
     return models.score_windows(_ohlcv(spark, root), m)
 
 
@@ -38,9 +38,9 @@ def run_metrics(spark: SparkSession, root: str, run_id: str = "current") -> Data
     """Run rows of the current training run, versioned after the earlier (warm-start) run."""
     bars = _ohlcv(spark, root)
     earlier = bars.where(F.col("timestamp") < PRIOR_CUTOFF)
-    prior = models.train_forecasters(earlier, series.eligible_series(earlier)).checkpoint(eager=True)
+    prior = cut(models.train_forecasters(earlier, series.eligible_series(earlier)))
     prior_runs = models.run_metrics(models.score_windows(earlier, prior), prior, "earlier")
-    current = models.train_forecasters(bars, series.eligible_series(bars), prior).checkpoint(eager=True)
+    current = cut(models.train_forecasters(bars, series.eligible_series(bars), prior))
     runs = models.run_metrics(models.score_windows(bars, current), current, run_id, previous=prior_runs)
     return prior_runs.unionByName(runs)
 
@@ -48,20 +48,20 @@ def run_metrics(spark: SparkSession, root: str, run_id: str = "current") -> Data
 def forecast_all(spark: SparkSession, root: str, logged_at: int | None = None) -> DataFrame:
     """Forecast every servable series and return the rows appended to the prediction ledger."""
     bars = _ohlcv(spark, root)
-    m = trained_models(spark, root).checkpoint(eager=True)
+    m = cut(trained_models(spark, root))
     quotes = read_table(spark, root, "quote_pages", ["page_id", "provider", "fetched_at", "body"])
     fc = models.forecast_all(bars, m, quotes)
     when = logged_at if logged_at is not None else int(bars.agg(F.max("timestamp")).first()[0] or 0)
     rows = models.as_prediction_rows(fc, when)
     from tickloom.operators.sync import new_ids
     ledger = read_table(spark, root, "predictions", ["id"])
-    return new_ids(rows, ledger, ["coin", "timeframe"]).select("id", *rows.columns)
+    return new_ids(rows.withColumn("_one", F.lit(0)), ledger, ["coin", "timeframe"], "_one").select("id", *rows.columns)
 
 
 def stream_forecasts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     from tickloom.sources.tables import new_output_dir
     from tickloom.streaming import jobs as streams
-    m = trained_models(spark, root).checkpoint(eager=True)
+    m = cut(trained_models(spark, root))
     quotes = read_table(spark, root, "quote_pages", ["page_id", "provider", "fetched_at", "body"])
     return streams.stream_forecasts(spark, root, state_dir or new_output_dir(spark, "stream_forecasts"),
                                     _ohlcv(spark, root), m, quotes, read_table(spark, root, "predictions", ["id"]))

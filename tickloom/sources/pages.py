@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import to_epoch_seconds, to_number
+from tickloom.sources.tables import spread
 
 # Fields of one index-provider bar.
 BAR_FIELDS = ("UNIT", "TIMESTAMP", "INSTRUMENT", "TYPE", "MARKET", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME")
@@ -28,19 +29,24 @@ DEFAULT_MARKET = "cadli"
 
 
 def bar_list(body: Column) -> Column:
-    """The bar array of an index page: Data when it is an array, else Data.Data, else data."""
-    # Two single-field schemas: field lookup is exact per schema, while
-    # resolving `Data` vs `data` inside one struct would be case-insensitive.
-    data = F.ltrim(F.from_json(body, "struct<Data:string>").getField("Data"))
+    """The bar array of an index page: Data when it is an array, else Data.Data, else data.
+
+    One parse reads both spellings (the JSON reader matches field names
+    exactly); a cast renames them positionally so that resolving `Data` and
+    `data` never meets Spark's case-insensitive column lookup. Only the Data
+    text is parsed a second time.
+    """
+    env = F.from_json(body, f"struct<Data:string,data:{BAR_ARRAY}>") \
+        .cast(f"struct<upper:string,lower:{BAR_ARRAY}>")
+    data = F.ltrim(env.getField("upper"))
     top = F.when(data.startswith("["), F.from_json(data, BAR_ARRAY))
     nested = F.when(data.startswith("{"), F.from_json(data, f"struct<Data:{BAR_ARRAY}>")["Data"])
-    lower = F.from_json(F.from_json(body, "struct<data:string>").getField("data"), BAR_ARRAY)
-    return F.coalesce(top, nested, lower)
+    return F.coalesce(top, nested, env.getField("lower"))
 
 
 def parse_bar_pages(pages: DataFrame) -> DataFrame:
     """One row per bar element of successful index pages, with its 0-based position."""
-    ok = pages.where((F.col("provider") == "index") & (F.col("http_status") == 200))
+    ok = spread(pages.where((F.col("provider") == "index") & (F.col("http_status") == 200)))
     exploded = ok.select("page_id", "timeframe", "fetched_at",
                          F.posexplode(bar_list(F.col("body"))).alias("pos", "bar"))
     b = F.col("bar")
@@ -68,7 +74,7 @@ def coin_of_instrument(c: Column) -> Column:
 
 def parse_klines(pages: DataFrame) -> DataFrame:
     """Exchange candle pages: 12-element arrays with millisecond open times."""
-    ok = pages.where((F.col("provider") == "exchange") & (F.col("http_status") == 200))
+    ok = spread(pages.where((F.col("provider") == "exchange") & (F.col("http_status") == 200)))
     ex = ok.select("page_id", F.col("instrument").alias("symbol"), "timeframe",
                    F.posexplode(F.from_json("body", KLINES)).alias("pos", "k"))
     k = F.col("k")
@@ -87,6 +93,7 @@ def parse_klines(pages: DataFrame) -> DataFrame:
 
 def ticker_entries(pages: DataFrame) -> DataFrame:
     """(page_id, provider, pos, symbol, price, fetched_at) for both ticker layouts, unfiltered."""
+    pages = spread(pages)
     a = pages.where(F.col("provider") == "ticker_a").select(
         "page_id", "provider", "fetched_at",
         F.posexplode(F.from_json("body", TICKER_A)["data"]["ticker"]).alias("pos", "e"))

@@ -96,3 +96,28 @@ def read_sql_table(spark: SparkSession, url: str, table: str, columns, partition
         r = (r.option("partitionColumn", partition_column).option("lowerBound", lower)
               .option("upperBound", upper).option("numPartitions", partitions))
     return r.load()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread few heavy rows (whole JSON pages) over the cluster before parsing them.
+
+    Only when the input arrives in fewer partitions than the default
+    parallelism; large inputs already come in many file splits and are left
+    as they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing `df` as a Parquet table in the shared checkpoint folder and reading it back.
+
+    One computation and a columnar write (an eager RDD checkpoint would compute
+    the plan twice); the result survives lost executors like any table.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, "cut")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
