@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.parsing import to_epoch_seconds, to_number
-from tickloom.sources.tables import bounded_broadcast, read_table
+from tickloom.sources.tables import bounded_broadcast, read_table, spread
 
 # Cells of a landed bar file, in file order.
 BAR_CELLS = ("unit", "timestamp", "type", "market", "instrument", "open", "high", "low", "close",
@@ -25,9 +25,13 @@ BAR_FILE_SCHEMA = T.StructType(
 
 
 def read_bar_files(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """The landed lines with the explicit all-text schema."""
+    """The landed lines with the explicit all-text schema.
+
+    Every job runs several regular expressions per line, so a table that
+    arrives in fewer splits than cores is spread first.
+    """
     df = spark.read.schema(BAR_FILE_SCHEMA).parquet(f"{root.rstrip('/')}/bar_files.parquet")
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def read_bar_csv(spark: SparkSession, paths, header: bool = True, glob: str = "*.csv") -> DataFrame:
