@@ -185,11 +185,16 @@ from u left join c using (email_norm)
 """
 
 
-def append_ledger(rows: DataFrame, path: str, batch: str) -> None:
+def append_ledger(rows: DataFrame, path: str, batch: str) -> bool:
     """Append prediction or trade rows to a ledger folder, once per batch.
 
-    Rows land in their own `batch=<name>` partition written with dynamic
-    overwrite, so re-running the same batch replaces rather than duplicates it.
+    Rows land in their own `batch=<name>` folder; a batch already written is
+    left as it is (returns False), so re-running it never duplicates rows and
+    never rewrites what is there.
     """
-    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    from tickloom.sources.storage import exists
+    target = f"{path.rstrip('/')}/batch={batch}"
+    if exists(rows.sparkSession, target):
+        return False
+    rows.write.mode("errorifexists").parquet(target)
+    return True

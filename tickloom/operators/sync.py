@@ -152,10 +152,13 @@ def write_snapshot(df: DataFrame, table_root: str, batch: str) -> str:
         entry = json.loads(read_text(spark, f"{log}/{name}"))
         if entry.get("batch") == batch:
             return entry["path"]
+    import uuid
+
     version = int(done[-1].split(".")[0]) + 1 if done else 0
-    path = f"{root}/v{version:08d}"
-    df.write.mode("overwrite").parquet(path)
-    write_text(spark, f"{log}/{version:08d}.json", json.dumps({"version": version, "batch": batch, "path": path}))
+    path = f"{root}/v{version:08d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    if not write_text(spark, f"{log}/{version:08d}.json", json.dumps({"version": version, "batch": batch, "path": path})):
+        raise RuntimeError(f"another writer committed version {version} of {root} first")
     return path
 
 
