@@ -105,6 +105,8 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism; large inputs already come in many file splits and are left
     as they are, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
