@@ -495,3 +495,14 @@ def test_distributed_training_equals_single_series_fit(spark):
     assert m.ridge == lam and m.train_rows == n_train
     assert np.allclose(m.weights, w, rtol=1e-6, atol=1e-9) and math.isclose(m.bias, b, rel_tol=1e-6, abs_tol=1e-9)
     assert math.isclose(m.val_rmse_scaled, err, rel_tol=1e-6)
+
+
+def test_latency_quantile_without_inf_bucket_is_null(spark):
+    import datetime as dt
+    from tickloom.operators.metrics import latency_quantile
+    base = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "a", {"le": "0.5"}, base + dt.timedelta(seconds=15 * i), "http_request_duration_seconds_bucket",
+             float(i)) for i in range(4)]
+    df = spark.createDataFrame(rows, "line_id long, instance string, labels map<string,string>, scraped_at timestamp, "
+                                     "name string, value double")
+    assert {r.p95_seconds for r in latency_quantile(df).collect()} == {None}
