@@ -80,13 +80,13 @@ def parse_klines(pages: DataFrame) -> DataFrame:
     k = F.col("k")
     rows = ex.where(F.size(k) >= 6).select(
         "page_id", "symbol", "timeframe", F.col("pos").cast("int").alias("pos"),
-        F.timestamp_millis(to_number(k[0]).cast("bigint")).alias("ts"),
+        F.timestamp_millis(to_number(k[0]).try_cast("bigint")).alias("ts"),
         to_number(k[1]).alias("open"),
         to_number(k[2]).alias("high"),
         to_number(k[3]).alias("low"),
         to_number(k[4]).alias("close"),
         to_number(k[5]).alias("volume"),
-        to_number(F.get(k, 8)).cast("bigint").alias("trades"),
+        to_number(F.get(k, 8)).try_cast("bigint").alias("trades"),
     )
     return rows.where(F.col("close").isNotNull() & (F.col("close") != 0))
 

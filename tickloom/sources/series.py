@@ -36,6 +36,6 @@ def read_series(df: DataFrame, ts: str | None = None, target: str | None = None)
     tcol = _pick(df.columns, TIME_NAMES, ts)
     vcol = _pick(df.columns, VALUE_NAMES, target)
     t = F.col(tcol).cast("string")
-    seconds = F.coalesce(to_number(t).cast("bigint"), F.unix_seconds(instant_from_utc_text(t)))
+    seconds = F.coalesce(to_number(t).try_cast("bigint"), F.unix_seconds(instant_from_utc_text(t)))
     out = df.select(seconds.alias("ts"), to_number(F.col(vcol).cast("string")).alias("value"))
     return out.where(F.col("ts").isNotNull())
