@@ -299,3 +299,21 @@ select request_id, case when ex > 0 then quote / ex else 0.0 end as executed_pri
        case when ex > 0 then ex else req_qty end as quantity, quote as notional, status
 from n
 """
+
+NONZERO_BALANCES_SQL = """
+with p as (select page_id, fetched_at, json_extract(body, '$.balances') as arr from quote_pages
+           where provider = 'account' and json_valid(body) and json_type(body, '$.balances') = 'ARRAY'),
+u as (select page_id, fetched_at, arr, unnest(range(json_array_length(arr)::bigint)) as pos from p),
+e as (select page_id, fetched_at, pos, json_extract(arr, '$[' || pos || ']') as el from u),
+v as (select page_id, fetched_at, pos, json_extract_string(el, '$.asset') as asset,
+             coalesce(case when regexp_full_match(trim(json_extract_string(el, '$.free')),
+                                                  '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                           then try_cast(trim(json_extract_string(el, '$.free')) as double) end, 0) as free,
+             coalesce(case when regexp_full_match(trim(json_extract_string(el, '$.locked')),
+                                                  '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                           then try_cast(trim(json_extract_string(el, '$.locked')) as double) end, 0) as locked
+      from e),
+l as (select * from (select *, row_number() over (partition by page_id, asset order by pos desc) as rn
+                     from v where asset is not null) where rn = 1)
+select page_id, asset, free, locked, fetched_at from l where free > 0 or locked > 0
+"""

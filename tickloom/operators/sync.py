@@ -218,3 +218,21 @@ select coin, timeframe, count(*) as rows, max(timestamp) as last_ts,
        case when count(*) > 65 then max(timestamp) else 1735689600 - 8640000 end as cursor
 from ohlcv group by coin, timeframe
 """
+
+PARSE_KLINES_SQL = """
+with p as (select page_id, instrument as symbol, timeframe, body from bar_pages
+           where provider = 'exchange' and http_status = 200 and json_valid(body) and json_type(body) = 'ARRAY'),
+u as (select page_id, symbol, timeframe, body, unnest(range(json_array_length(body)::bigint)) as pos from p),
+k as (select page_id, symbol, timeframe, pos, json_extract(body, '$[' || pos || ']') as c from u),
+n as (select page_id, symbol, timeframe, pos, c, json_array_length(c) as len from k where json_type(c) = 'ARRAY'),
+f as (select page_id, symbol, timeframe, pos::int as pos, len,
+             [json_extract_string(c, '$[' || i || ']') for i in range(least(len, 9)::bigint)] as v from n)
+select page_id, symbol, timeframe, pos,
+       make_timestamp(try_cast(trunc(try_cast(v[1] as double)) as bigint) * 1000) as ts,
+       try_cast(v[2] as double) as open, try_cast(v[3] as double) as high, try_cast(v[4] as double) as low,
+       try_cast(v[5] as double) as close, try_cast(v[6] as double) as volume,
+       case when len >= 9 then try_cast(trunc(try_cast(v[9] as double)) as bigint) end as trades
+from f
+where len >= 6 and try_cast(v[5] as double) is not null and isfinite(try_cast(v[5] as double))
+  and try_cast(v[5] as double) <> 0
+"""

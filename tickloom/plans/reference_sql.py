@@ -55,4 +55,6 @@ QUERIES = {
     "materialize_features": series.MATERIALIZE_FEATURES_SQL,
     "retention_check": quality.RETENTION_CHECK_SQL,
     "fill_price": market.FILL_PRICE_SQL,
+    "nonzero_balances": market.NONZERO_BALANCES_SQL,
+    "parse_klines": sync.PARSE_KLINES_SQL,
 }
