@@ -506,3 +506,39 @@ def test_latency_quantile_without_inf_bucket_is_null(spark):
     df = spark.createDataFrame(rows, "line_id long, instance string, labels map<string,string>, scraped_at timestamp, "
                                      "name string, value double")
     assert {r.p95_seconds for r in latency_quantile(df).collect()} == {None}
+
+
+def test_discrete_drift_paths(spark):
+    rows, i = [], 0
+    # Small reference, two categories (up/down): z-test. Shifted shares drift.
+    for k in range(200):
+        up = k % 2 == 0
+        rows.append((i, "A", "hourly", 1_000 + k, 1.0, 1.0, 1.0, 2.0 if up else 0.5))
+        i += 1
+    for k in range(200):
+        up = k % 10 != 0
+        rows.append((i, "A", "hourly", 5_000 + k, 1.0, 1.0, 1.0, 2.0 if up else 0.5))
+        i += 1
+    # Large reference with three categories: Jensen-Shannon; same shares, no drift.
+    for k in range(1500):
+        c = (2.0, 0.5, 1.0)[k % 3]
+        rows.append((i, "B", "hourly", 1_000 + k, 1.0, 1.0, 1.0, c))
+        i += 1
+    for k in range(300):
+        c = (2.0, 0.5, 1.0)[k % 3]
+        rows.append((i, "B", "hourly", 5_000 + k, 1.0, 1.0, 1.0, c))
+        i += 1
+    got = {r.coin: r for r in drift.discrete_drift(spark.createDataFrame(rows, OHLCV), split=4_000).collect()}
+    assert got["A"].test == "z" and got["A"].drift is True and got["A"].p_value < 1e-6
+    assert got["B"].test == "jensenshannon" and got["B"].drift is False and got["B"].categories == 3
+
+
+def test_validation_run_summarises_every_table(spark, data_dir, tmp_path):
+    from tickloom.plans import composite
+    root = f"{data_dir}/sf0.01"
+    out = composite.validate_and_publish(spark, root, out=str(tmp_path / "v"))
+    rows = {r.step: r for r in out.collect()}
+    files = spark.read.parquet(f"{root}/bar_files.parquet").select("path").distinct().count()
+    assert rows["quality_report"].rows == files and rows["profile_datasets"].rows == files
+    assert set(rows) == {"profile_datasets", "inventory_summary", "quality_report", "retention_check", "drift_report",
+                         "feature_source"}
