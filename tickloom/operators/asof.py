@@ -51,7 +51,7 @@ def asof_join(left: DataFrame, right: DataFrame, by, left_t: Column, right_t: Co
     same = U.withColumn("_same", F.last("_val", ignorenulls=True).over(w)).where(F.col("_side") == 0)
 
     S = R.withColumn("_day", day).groupBy(*by, "_day").agg(F.max_by("_val", "_ord").alias("_val"))
-    D = same.select(*by, "_day").distinct()
+    D = L.withColumn("_day", day).select(*by, "_day").distinct()
     C = S.select(*by, "_day", F.lit(1).alias("_is_s"), "_val").unionByName(
         D.select(*by, "_day", F.lit(0).alias("_is_s"), F.lit(None).cast(val_type).alias("_val")))
     cw = (Window.partitionBy(*by).orderBy("_day", "_is_s")
