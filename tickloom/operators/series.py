@@ -388,3 +388,7 @@ select instrument, event_time, open, high, low, close from (
   select *, row_number() over (partition by instrument order by event_time desc) as rn from ({FEATURE_SOURCE_SQL}))
 where rn = 1
 """
+
+SELECT_SERIES_SQL = """
+select id, coin, timeframe, timestamp, close from ohlcv where timeframe in ('hourly', 'daily')
+"""

@@ -236,3 +236,13 @@ from f
 where len >= 6 and try_cast(v[5] as double) is not null and isfinite(try_cast(v[5] as double))
   and try_cast(v[5] as double) <> 0
 """
+
+SYNC_SERVING_BARS_SQL = f"""
+with nb as ({NEW_BARS_SQL}),
+ins as (select nb.coin, nb.timeframe, nb.ts as timestamp, nb.open, nb.high, nb.low, nb.close
+        from nb anti join ohlcv o on o.coin = nb.coin and o.timeframe = nb.timeframe and o.timestamp = nb.ts),
+t as (select coin, timeframe, timestamp, open, high, low, close from ohlcv union all select * from ins),
+c as (select coin, timeframe, count(*) as inserted from ins group by 1, 2)
+select t.coin, t.timeframe, t.timestamp, t.open, t.high, t.low, t.close, coalesce(c.inserted, 0)::bigint as inserted
+from t left join c on c.coin = t.coin and c.timeframe = t.timeframe
+"""

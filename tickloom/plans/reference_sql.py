@@ -57,4 +57,6 @@ QUERIES = {
     "fill_price": market.FILL_PRICE_SQL,
     "nonzero_balances": market.NONZERO_BALANCES_SQL,
     "parse_klines": sync.PARSE_KLINES_SQL,
+    "sync_serving_bars": sync.SYNC_SERVING_BARS_SQL,
+    "select_series": series.SELECT_SERIES_SQL,
 }
