@@ -381,3 +381,26 @@ select c.ts, c.coin || '-USD' as instrument, c.timeframe,
        coalesce(c.display_name, c.coin) as cryptocurrency
 from c join v on v.path = c.path and v.line_no = c.line_no
 """
+
+PROMOTE_LIVE_SQL = f"""
+with c as (select coin, timeframe, ts, close from (
+             select *, row_number() over (partition by coin, timeframe, ts order by line_no desc, path desc) as rn
+             from ({RAW_LINES_SQL})
+             where ts is not null and open >= 1 and high >= 1 and low >= 1 and close >= 1) where rn = 1),
+f as (select *, regexp_extract(path, '(^|/)data/([^/]+)/', 2) as layer,
+             regexp_replace(regexp_extract(path, '([^/]*)$', 1), '(?i)\\.csv$', '') as base from bar_files),
+a as (select lower(trim(alias)) as k, arg_min(symbol, alias) as symbol from instrument_aliases group by 1),
+l0 as (select coalesce(a.symbol, upper(regexp_replace(f.base, '_(daily|hourly)$', ''))) as coin,
+              nullif(regexp_extract(f.base, '_(daily|hourly)$', 1), '') as timeframe,
+              {_sql_seconds('f.timestamp')} as ts, {_sql_number('f.close')} as close, f.line_no, f.path
+       from f left join a on lower(trim(regexp_replace(f.base, '_(daily|hourly)$', ''))) = a.k
+       where f.layer = 'live'),
+l as (select coin, timeframe, ts, close from (
+        select *, row_number() over (partition by coin, timeframe, ts order by line_no desc, path desc) as rn
+        from l0 where ts is not null) where rn = 1),
+s as (select distinct coin, timeframe from c)
+select coin, timeframe, ts, close, true as promoted from c
+union all
+select l.coin, l.timeframe, l.ts, l.close, false from l
+where not exists (select 1 from s where s.coin = l.coin and s.timeframe is not distinct from l.timeframe)
+"""

@@ -59,4 +59,5 @@ QUERIES = {
     "parse_klines": sync.PARSE_KLINES_SQL,
     "sync_serving_bars": sync.SYNC_SERVING_BARS_SQL,
     "select_series": series.SELECT_SERIES_SQL,
+    "promote_live": cleaning.PROMOTE_LIVE_SQL,
 }
