@@ -198,3 +198,16 @@ def append_ledger(rows: DataFrame, path: str, batch: str) -> bool:
         return False
     rows.write.mode("errorifexists").parquet(target)
     return True
+
+FORECAST_SUMMARY_SQL = """
+with n as (select symbol, min(display_name) as display_name from instrument_aliases group by symbol),
+p as (select id, upper(trim(coin)) as symbol, current_price, predicted_price from predictions
+      where current_price is not null and predicted_price is not null),
+s as (select p.id, 'The price of ' || coalesce(n.display_name, p.symbol) || ' is predicted to move from '
+             || format('{:,.2f}', p.current_price) || ' to ' || format('{:,.2f}', p.predicted_price)
+             || '. WARNING: Crypto trading involves high risk. This is not financial advice.' as summary
+      from p left join n on n.symbol = p.symbol)
+select id, summary, contains(lower(summary), 'risk') and contains(lower(summary), 'warning')
+                    and contains(lower(summary), 'not financial advice') as passes
+from s
+"""

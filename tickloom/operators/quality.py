@@ -281,3 +281,38 @@ e as (select s.symbol, l.label from (select distinct symbol from instrument_alia
 select e.symbol, e.label, h.rows is not null as exists, coalesce(h.rows, 0)::bigint as rows
 from e left join h on h.symbol = e.symbol and h.label = e.label
 """
+
+QUALITY_REPORT_SQL = _with_numbers("""
+with s as (select path, count(*) as rows,
+                  count(timestamp) as nt, count(instrument) as ni, count(open) as no, count(high) as nh,
+                  count(low) as nl, count(close) as nc,
+                  count(*) filter (where open is not null and coalesce({open} >= 0.01, false) = false) as bo,
+                  count(*) filter (where high is not null and coalesce({high} >= 0.01, false) = false) as bh,
+                  count(*) filter (where low is not null and coalesce({low} >= 0.01, false) = false) as bl,
+                  count(*) filter (where close is not null and coalesce({close} >= 0.01, false) = false) as bc,
+                  count({close}) as usable
+           from bar_files group by path),
+d as (select path, max(n) > 1 as has_dup from (select path, timestamp, count(*) as n from bar_files
+                                                where timestamp is not null group by 1, 2) group by path),
+r as (select s.*, coalesce(d.has_dup, false) as has_dup,
+             contains(lower(regexp_extract(s.path, '([^/]*)$', 1)), 'merged') as merged from s left join d using (path)),
+f as (select *, list_filter([
+        case when nt = 0 then 'exists:timestamp' end, case when ni = 0 then 'exists:instrument' end,
+        case when no = 0 then 'exists:open' end, case when nh = 0 then 'exists:high' end,
+        case when nl = 0 then 'exists:low' end, case when nc = 0 then 'exists:close' end,
+        case when nt = 0 or rows > nt then 'not_null:timestamp' end,
+        case when ni = 0 or rows > ni then 'not_null:instrument' end,
+        case when no = 0 or rows > no then 'not_null:open' end, case when nh = 0 or rows > nh then 'not_null:high' end,
+        case when nl = 0 or rows > nl then 'not_null:low' end, case when nc = 0 or rows > nc then 'not_null:close' end,
+        case when no = 0 or bo > 0 then 'min:open' end, case when nh = 0 or bh > 0 then 'min:high' end,
+        case when nl = 0 or bl > 0 then 'min:low' end, case when nc = 0 or bc > 0 then 'min:close' end],
+        lambda x: x is not null) as failed_rules from r)
+select path, rows, len(failed_rules) = 0 as expectations_success, merged or not has_dup as timestamp_unique,
+       usable > 0 as close_has_values,
+       len(failed_rules) = 0 and (merged or not has_dup) and usable > 0 as success,
+       array_to_string(list_concat(failed_rules,
+                                   list_filter([case when not (merged or not has_dup) then 'timestamp_unique' end,
+                                                case when usable = 0 then 'close_has_values' end],
+                                               lambda x: x is not null)), ';') as failed_expectations
+from f
+""")

@@ -60,4 +60,6 @@ QUERIES = {
     "sync_serving_bars": sync.SYNC_SERVING_BARS_SQL,
     "select_series": series.SELECT_SERIES_SQL,
     "promote_live": cleaning.PROMOTE_LIVE_SQL,
+    "quality_report": quality.QUALITY_REPORT_SQL,
+    "forecast_summary": ledgers.FORECAST_SUMMARY_SQL,
 }
