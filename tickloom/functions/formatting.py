@@ -49,3 +49,17 @@ def parse_horizon(labels: DataFrame, col: str = "label") -> DataFrame:
         "*", F.when(valid, unit).alias("unit"), F.when(valid, steps).alias("steps"),
         F.when(valid, F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))).alias("interval"),
         valid.alias("valid"))
+
+
+# DuckDB reference SQL over `predictions` (labels built the same way as the job builds them).
+PARSE_HORIZON_SQL = """
+with p as (select id, timeframe, ((confidence % 31 + 31) % 31 + 1) as n from predictions),
+l as (select id, case when timeframe = 'daily' then 'Next ' || n || ' Days' else 'Next ' || n || ' Hours' end as label,
+             n from p),
+v as (select id, label, case when label ilike '%hour%' then 'hours' else 'days' end as unit, n,
+             n between 1 and 30 as valid from l)
+select id, label, case when valid then unit end as unit, case when valid then n::int end as steps,
+       case when valid then to_seconds(case when unit = 'hours' then n * 3600 else n * 86400 end) end as interval,
+       valid
+from v
+"""

@@ -1,5 +1,6 @@
 """DuckDB SQL stating what some queries return, over views named after the tables."""
 
+from tickloom.functions import formatting
 from tickloom.operators import cleaning, features, ledgers, market, metrics, quality, series, sync, ticks
 
 QUERIES = {
@@ -62,4 +63,5 @@ QUERIES = {
     "promote_live": cleaning.PROMOTE_LIVE_SQL,
     "quality_report": quality.QUALITY_REPORT_SQL,
     "forecast_summary": ledgers.FORECAST_SUMMARY_SQL,
+    "parse_horizon": formatting.PARSE_HORIZON_SQL,
 }
