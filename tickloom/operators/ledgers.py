@@ -211,3 +211,29 @@ select id, summary, contains(lower(summary), 'risk') and contains(lower(summary)
                     and contains(lower(summary), 'not financial advice') as passes
 from s
 """
+
+UPSERT_PROFILES_SQL = """
+with l as (select lower(trim(email)) as k, login_id, name, avatar, provider, logged_in_at
+           from (select distinct * from logins) where email is not null),
+ev as (select k,
+              arg_max(name, (logged_in_at, login_id)) filter (where name is not null and name <> '') as l_name,
+              arg_max(avatar, (logged_in_at, login_id)) filter (where avatar is not null and avatar <> '') as l_avatar,
+              max(logged_in_at) as l_last, min(logged_in_at) as l_first,
+              arg_max(provider, (logged_in_at, login_id)) as l_provider
+       from l group by k),
+u as (select lower(trim(email)) as k, id, name, avatar, created_at, last_login, provider from users),
+t as (select k, arg_min(id, (created_at, id)) as target from u group by k),
+j as (select u.*, (u.id = t.target and ev.l_last is not null) as hit, ev.*
+      from u join t on t.k = u.k left join ev on ev.k = u.k)
+select j.k as email_key, j.id,
+       case when hit then coalesce(l_name, name) else name end as name,
+       case when hit then coalesce(l_avatar, avatar) else avatar end as avatar,
+       created_at,
+       case when hit then (case when last_login is null or l_last > last_login then l_last else last_login end)
+            else last_login end as last_login,
+       case when hit then l_provider else provider end as provider
+from j
+union all
+select ev.k, 'u-' || substr(sha256(ev.k), 1, 32), l_name, l_avatar, l_first, l_last, l_provider
+from ev where not exists (select 1 from t where t.k = ev.k)
+"""

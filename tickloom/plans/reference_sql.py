@@ -64,4 +64,5 @@ QUERIES = {
     "quality_report": quality.QUALITY_REPORT_SQL,
     "forecast_summary": ledgers.FORECAST_SUMMARY_SQL,
     "parse_horizon": formatting.PARSE_HORIZON_SQL,
+    "upsert_profiles": ledgers.UPSERT_PROFILES_SQL,
 }
