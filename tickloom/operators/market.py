@@ -317,3 +317,19 @@ l as (select * from (select *, row_number() over (partition by page_id, asset or
                      from v where asset is not null) where rn = 1)
 select page_id, asset, free, locked, fetched_at from l where free > 0 or locked > 0
 """
+
+
+def _inject_sql() -> str:
+    from tickloom.operators.series import LATEST_CONTEXT_SQL
+    return f"""
+with ctx as ({LATEST_CONTEXT_SQL}),
+q as (select symbol, arg_max(price, (quoted_at, page_id)) as quote from ({TICKER_QUOTES_SQL}) group by symbol)
+select ctx.coin, ctx.timeframe,
+       case when q.quote is not null then list_concat(ctx.closes[1:len(ctx.closes) - 1], [q.quote])
+            else ctx.closes end as closes,
+       q.quote is not null as injected
+from ctx left join q on q.symbol = ctx.coin || 'USDT'
+"""
+
+
+INJECT_LIVE_PRICE_SQL = _inject_sql()

@@ -65,4 +65,5 @@ QUERIES = {
     "forecast_summary": ledgers.FORECAST_SUMMARY_SQL,
     "parse_horizon": formatting.PARSE_HORIZON_SQL,
     "upsert_profiles": ledgers.UPSERT_PROFILES_SQL,
+    "inject_live_price": market.INJECT_LIVE_PRICE_SQL,
 }
