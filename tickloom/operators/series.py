@@ -392,3 +392,13 @@ where rn = 1
 SELECT_SERIES_SQL = """
 select id, coin, timeframe, timestamp, close from ohlcv where timeframe in ('hourly', 'daily')
 """
+
+MAKE_WINDOWS_SQL = """
+with c as (select coin, timeframe, timestamp, close, row_number() over w - 1 as pos,
+                  list(close) over (w rows between 60 preceding and 1 preceding) as x,
+                  list(close) over (w rows between current row and current row) as y
+           from ohlcv where close is not null and not isnan(close)
+           window w as (partition by coin, timeframe order by timestamp))
+select coin, timeframe, timestamp as target_ts, x, y from c where pos >= 60
+"""
+

@@ -66,4 +66,5 @@ QUERIES = {
     "parse_horizon": formatting.PARSE_HORIZON_SQL,
     "upsert_profiles": ledgers.UPSERT_PROFILES_SQL,
     "inject_live_price": market.INJECT_LIVE_PRICE_SQL,
+    "make_windows": series.MAKE_WINDOWS_SQL,
 }
