@@ -246,3 +246,8 @@ c as (select coin, timeframe, count(*) as inserted from ins group by 1, 2)
 select t.coin, t.timeframe, t.timestamp, t.open, t.high, t.low, t.close, coalesce(c.inserted, 0)::bigint as inserted
 from t left join c on c.coin = t.coin and c.timeframe = t.timeframe
 """
+
+# A single batch of pages synced into the serving table (the stream's result when all pages arrive at once).
+STREAM_SYNC_SQL = f"""
+select coin, timeframe, timestamp, open, high, low, close from ({SYNC_SERVING_BARS_SQL})
+"""

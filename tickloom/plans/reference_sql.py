@@ -67,4 +67,5 @@ QUERIES = {
     "upsert_profiles": ledgers.UPSERT_PROFILES_SQL,
     "inject_live_price": market.INJECT_LIVE_PRICE_SQL,
     "make_windows": series.MAKE_WINDOWS_SQL,
+    "stream_sync": sync.STREAM_SYNC_SQL,
 }
