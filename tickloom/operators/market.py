@@ -333,3 +333,25 @@ from ctx left join q on q.symbol = ctx.coin || 'USDT'
 
 
 INJECT_LIVE_PRICE_SQL = _inject_sql()
+
+ENFORCE_LIMITS_SQL = f"""
+with recursive p as (
+  select o.request_id, o.user_id, coalesce(lower(o.mode), 'live') as mode_norm,
+         cast(o.requested_at at time zone 'UTC' as date) as day, o.requested_at, x.notional
+  from ({PRICE_ORDERS_SQL}) x join order_requests o using (request_id) where x.priced),
+r as (select *, row_number() over (partition by user_id, mode_norm, day order by requested_at, request_id) as rn
+      from p),
+f as (
+  select user_id, mode_norm, day, rn, request_id,
+         case when notional > 250 then 0.0 when notional > 1000 then 0.0 else notional end as total,
+         notional <= 250 and notional <= 1000 as accepted,
+         case when notional > 250 then 'per_order' when notional > 1000 then 'daily' end as reason
+  from r where rn = 1
+  union all
+  select r.user_id, r.mode_norm, r.day, r.rn, r.request_id,
+         case when r.notional > 250 or f.total + r.notional > 1000 then f.total else f.total + r.notional end,
+         r.notional <= 250 and f.total + r.notional <= 1000,
+         case when r.notional > 250 then 'per_order' when f.total + r.notional > 1000 then 'daily' end
+  from f join r on r.user_id = f.user_id and r.mode_norm = f.mode_norm and r.day = f.day and r.rn = f.rn + 1)
+select request_id, accepted, reason, total as day_total from f
+"""

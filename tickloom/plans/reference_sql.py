@@ -68,4 +68,5 @@ QUERIES = {
     "inject_live_price": market.INJECT_LIVE_PRICE_SQL,
     "make_windows": series.MAKE_WINDOWS_SQL,
     "stream_sync": sync.STREAM_SYNC_SQL,
+    "enforce_limits": market.ENFORCE_LIMITS_SQL,
 }
