@@ -355,3 +355,8 @@ f as (
   from f join r on r.user_id = f.user_id and r.mode_norm = f.mode_norm and r.day = f.day and r.rn = f.rn + 1)
 select request_id, accepted, reason, total as day_total from f
 """
+
+# The stream applies the same rule in arrival order.
+STREAM_ENFORCE_LIMITS_SQL = ENFORCE_LIMITS_SQL.replace(
+    "o.requested_at, x.notional", "o.requested_at, o.received_at, x.notional").replace(
+    "order by requested_at, request_id", "order by received_at, request_id")

@@ -69,4 +69,5 @@ QUERIES = {
     "make_windows": series.MAKE_WINDOWS_SQL,
     "stream_sync": sync.STREAM_SYNC_SQL,
     "enforce_limits": market.ENFORCE_LIMITS_SQL,
+    "stream_enforce_limits": market.STREAM_ENFORCE_LIMITS_SQL,
 }
