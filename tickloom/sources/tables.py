@@ -6,8 +6,8 @@ only the columns a job needs so Catalyst prunes the scan (`ReadSchema`).
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +46,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the work folder for one run's output."""
-    base = work_dir(spark).rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A path below the work folder that no run has used. Spark makes the folder on the file system the path names."""
+    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def estimated_bytes(df: DataFrame):
