@@ -3,17 +3,23 @@
 An exact join. Each set is ordered by how rare its n-grams are in the whole corpus, and only a prefix is
 indexed: one so long that two similar sets must share what it yields. Rare n-grams are indexed alone.
 N-grams of many sets, such as those of a common passage, are indexed in pairs, for which the prefix reaches further.
-Sets that meet in the index are verified in full. Equal sets are joined first, and sets already
-in one group aren't compared again, so a large group of copies costs no pairs of all its members.
+Equal sets are joined first.
+
+Sets that meet under a key aren't all compared with each other, or a large group of edited copies would cost the square
+of its size. Each is compared with the key's hub, the set with the fewest n-grams of its own. Two similar sets that
+aren't both similar to the hub must differ from it in the same way, so their differences from it are indexed
+by prefixes too, and only sets that meet there are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +27,8 @@ from tickloom.llm.components import connected_components
 from tickloom.llm.words import LOWER, MIX, ODD, Words, blocks, mixed
 from tickloom.sources.tables import cut, read_table
 
-MAP_BITS = 26
+MOST_MAP_BITS = 30  # 128 MB
+COUNTED_BITS = 34
 RARE = 16  # an n-gram of more sets counts as frequent
 
 
@@ -54,12 +61,22 @@ def digest(grams: np.ndarray) -> bytes:
     return hashlib.md5(grams.tobytes()).digest()
 
 
+def in_planes(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as their steps, all lowest bytes first: a form that shuffles compress well."""
+    return np.diff(numbers, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Bit maps of the n-grams that two sets or more hold, and of those that more than RARE sets hold.
 
-    All n-grams are counted, by ranges of their hash whose number follows `total`. The maps have a fixed
-    size (8 MB each); n-grams that share a bit are taken for the more frequent, which costs time but no link.
+    All n-grams are counted, by ranges of their hash whose number follows `total`. A map has about a bit per n-gram, from 8 to
+    128 MB; n-grams that share a bit are taken for the more frequent, which costs time but no link.
     """
+    map_bits = int(np.clip(np.ceil(np.log2(max(1, total))), 26, MOST_MAP_BITS))
     bits = int(np.clip(np.ceil(np.log2(max(1, total) / 1e6)), 3, 20))
 
     def by_range(batches):
@@ -69,9 +86,9 @@ def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.nda
             grams, counts = np.unique(np.concatenate(held), return_counts=True)
             grams = np.repeat(grams, np.minimum(counts, RARE + 1))
             edges = np.searchsorted(grams >> np.uint64(64 - bits), np.arange(2**bits + 1))
-            low = (grams >> np.uint64(32 - bits)).astype(np.uint32)
+            low = (grams >> np.uint64(64 - COUNTED_BITS)).astype(np.uint32) & np.uint32(2 ** (COUNTED_BITS - bits) - 1)
             return pa.RecordBatch.from_pydict({"range": pa.array(range(2**bits), pa.int32()),
-                                               "grams": pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
+                                               "grams": pa.array([in_planes(low[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
 
         for batch in batches:
             for _, sets in gram_sets(batch.column(0), k):
@@ -87,24 +104,24 @@ def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.nda
             yield flush()
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        grams, counts = np.unique(np.concatenate([np.frombuffer(b, np.uint32) for b in rows["grams"]]), return_counts=True)
+        grams, counts = np.unique(np.concatenate([from_planes(b) for b in rows["grams"]]), return_counts=True)
         maps = []
         for least in (2, RARE + 1):
-            bit = np.zeros(2 ** (MAP_BITS - bits), bool)
-            bit[grams[counts >= least] >> np.uint32(32 + bits - MAP_BITS)] = True
+            bit = np.zeros(2 ** (map_bits - bits), bool)
+            bit[grams[counts >= least] >> np.uint32(COUNTED_BITS - map_bits)] = True
             maps.append(np.packbits(bit).tobytes())
         return pd.DataFrame({"range": rows["range"].iloc[:1], "repeated": maps[0], "frequent": maps[1]})
 
     counted = (docs.select("text").mapInArrow(by_range, "range int, grams binary").groupBy("range")
                .applyInPandas(count, "range int, repeated binary, frequent binary").collect())
-    empty = bytes(2 ** (MAP_BITS - bits) // 8)
+    empty = bytes(2 ** (map_bits - bits) // 8)
     found = {r["range"]: r for r in counted}
     return tuple(np.frombuffer(b"".join(bytes(found[i][name]) if i in found else empty for i in range(2**bits)), np.uint8)
                  for name in ("repeated", "frequent"))
 
 
 def in_map(bit_map: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    at = (grams >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    at = (grams >> np.uint64(61 - int(np.log2(len(bit_map))))).astype(np.int64)
     return (bit_map[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -139,7 +156,7 @@ def index_keys(grams: np.ndarray, repeated: np.ndarray, frequent: np.ndarray, nu
 
 
 def indexed_sets(docs: DataFrame, k: int, maps, num: int, den: int) -> DataFrame:
-    """Sets that may have a similar one: `id`, `n`, the n-grams and the index keys. A set may repeat."""
+    """Sets that may have a similar one: `id`, `n`, `own` (n-grams no other set has), the n-grams and the index keys. A set may repeat."""
     repeated, frequent = (docs.sparkSession.sparkContext.broadcast(m) for m in maps)  # of fixed size
 
     def index(batches):
@@ -155,29 +172,81 @@ def indexed_sets(docs: DataFrame, k: int, maps, num: int, den: int) -> DataFrame
                     keys = index_keys(s, rep[here], freq[here], num, den) if len(s) else s
                     if len(keys) and (d := digest(s)) not in seen:
                         seen.add(d)
-                        rows.append((d, len(s), s.tobytes(), keys.view(np.int64)))
+                        rows.append((d, len(s), len(s) - int(rep[here].sum()), s.tobytes(), keys.view(np.int64)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                        pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], names=["id", "n", "grams", "keys"])
+                        pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], names=["id", "n", "own", "grams", "keys"])
+
+    return docs.select("text").mapInArrow(index, "id binary, n long, own long, grams binary, keys array<long>")
+
+
+def difference_prefixes(hub: np.ndarray, grams: np.ndarray, maps, num: int, den: int) -> tuple[bool, np.ndarray, np.ndarray]:
+    """Whether a set is similar to its hub, and two prefixes of the n-grams that only one of the two has.
+
+    Let D(x) be the difference of x from the hub h. Similar sets a and b differ in c * (|a| + |b|) n-grams at most, where
+    c = (den - num) / (den + num). If a isn't similar to h, D(a) and D(b) share over (|D(b)| - c * (|b| - |h|)) / 2 n-grams,
+    and in any case |D(x)| - c * |x| * (1 + den / num) for either. The first prefix of a, ordered by rarity, then meets the second
+    of b. N-grams of one set are left out of both.
+    """
+    d = np.setxor1d(hub, grams, assume_unique=True)
+    c, n = (den - num) / (den + num), len(grams)
+    similar = len(d) * (den + num) <= (den - num) * (n + len(hub))
+    repeated, frequent = (in_map(m, d) for m in maps)
+    order = np.argsort(repeated.astype(np.int8) + frequent, kind="stable")
+    alone, shared = int((~repeated).sum()), max(1, math.ceil(len(d) - c * n * (1 + den / num) - 1e-9))
+    half = max(shared, math.ceil((len(d) - c * (n - len(hub))) / 2 - 1e-9))
+    return similar, d[order[alone : max(alone, len(d) - shared + 1)]], d[order[alone : max(alone, len(d) - half + 1)]]
+
+
+def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The n-grams of both sets of distinct pairs `a`, `b` of ids.
+
+    A bit map of the ids in pairs (8 MB at most) keeps other sets out of the shuffle.
+    """
+    bit = F.shiftright(F.conv(F.hex(F.substring("id", 1, 4)), 16, 10).cast("long"), 6)
+    words = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bit.alias("at"))
+             .groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toPandas())
+    asked = np.zeros(1 << 20, np.int64)
+    asked[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    asked = pairs.sparkSession.sparkContext.broadcast(asked)
+
+    @F.pandas_udf("boolean")
+    def in_pairs(at: pd.Series) -> pd.Series:
+        return pd.Series((asked.value[at.to_numpy() >> 6] >> (at.to_numpy() & 63) & 1).astype(bool))
+
+    one = sets.where(in_pairs(bit)).groupBy("id").agg(F.first("grams").alias("grams"))
+    return pairs.join(one.toDF("a", "grams_a"), "a").join(one.toDF("b", "grams_b"), "b").select("a", "b", "grams_a", "grams_b")
+
+
+def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: int) -> DataFrame:
+    """For pairs of a hub `a` and a set `b`: the set's size, whether they are similar, and what `difference_prefixes` gives as `seeks` and `offers`."""
+    maps = [pairs.sparkSession.sparkContext.broadcast(m) for m in maps]  # of fixed size
+
+    def compare(batches):
+        for batch in batches:
+            both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            found = [difference_prefixes(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), [m.value for m in maps], num, den) for a, b in both]
+            similar, seeks, offers = zip(*found) if found else ((), (), ())
+            size = pa.compute.divide(pa.compute.binary_length(batch.column(3)).cast(pa.int64()), 8)
+            signed = lambda x: pa.array([y.view(np.int64) for y in x], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], size, pa.array(similar, pa.bool_()), signed(seeks), signed(offers)],
+                                             names=["a", "b", "n", "similar", "seeks", "offers"])
 
-    return docs.select("text").mapInArrow(index, "id binary, n long, grams binary, keys array<long>")
+    return with_grams(pairs, sets).mapInArrow(compare, "a binary, b binary, n long, similar boolean, seeks array<long>, offers array<long>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     """Of distinct pairs `a`, `b` of set ids, those whose sets reach the similarity."""
     def similar(batches):
         for batch in batches:
-            a, b = (batch.column(i).to_pylist() for i in (2, 3))
             keep = []
-            for x, y in zip(a, b):
+            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(shared * den >= num * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = sets.groupBy("id").agg(F.first("grams").alias("grams"))
-    return (pairs.join(one.toDF("a", "grams_a"), "a").join(one.toDF("b", "grams_b"), "b")
-            .select("a", "b", "grams_a", "grams_b").mapInArrow(similar, "a binary, b binary"))
+    return with_grams(pairs, sets).mapInArrow(similar, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k: int = 5, num: int = 8, den: int = 10) -> DataFrame:
@@ -198,26 +267,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     schema = docs.select("key", F.lit(0).cast("long").alias("n"), F.lit(b"").alias("id")).schema
     documents = cut(docs.mapInArrow(describe, schema))
     total = documents.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    sets = cut(indexed_sets(docs, k, count_grams(docs, k, total), num, den))
-
-    entries = sets.select("id", "n", F.explode("keys").alias("k")).distinct()
-    shared = entries.groupBy("k").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    entries = cut(entries.join(shared.select("k", "hub"), "k"))
-    close = lambda a, b: (F.col(a) * den >= F.col(b) * num) & (F.col(b) * den >= F.col(a) * num)
-
-    # First every set with the first of each key, then those that still lie in different groups.
-    hubs = entries.where("id = hub").select("k", F.col("n").alias("hub_n"))
-    pairs = entries.join(hubs, "k").where((F.col("id") != F.col("hub")) & close("n", "hub_n"))
-    links = cut(verify(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), sets, num, den))
-    groups = connected_components(links)
-    grouped = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed_keys = grouped.groupBy("k").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("k")
-    grouped = cut(grouped.join(mixed_keys, "k"))
-    left, right = grouped.select("k", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "root", "hub"))), grouped.select("k", "id", "n", "root")
-    pairs = left.join(right, "k").where((F.col("id_a") < F.col("id")) & (F.col("root_a") != F.col("root"))
-                                        & (F.col("id_a") != F.col("hub_a")) & close("n", "n_a"))
-    more = verify(pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct(), sets, num, den)
-    groups = connected_components(links.union(more))
+    maps = count_grams(docs, k, total)
+    sets = cut(indexed_sets(docs, k, maps, num, den))
+
+    entries = sets.select("id", "own", F.explode("keys").alias("k")).distinct()
+    hubs = entries.groupBy("k").agg(F.min(F.struct("own", "id"))["id"].alias("a"), F.min("id").alias("x"), F.max("id").alias("y"))
+    pairs = cut(entries.join(hubs.where("x < y").select("k", "a"), "k").where("id != a").select("a", F.col("id").alias("b")).distinct())
+    compared = cut(compare_with_hubs(pairs, sets, maps, num, den))
+    seeking = compared.where("not similar").select("a", F.col("b").alias("x"), F.col("n").alias("n_x"), F.explode("seeks").alias("gram"))
+    offering = compared.select("a", F.col("b").alias("y"), F.col("n").alias("n_y"), F.explode("offers").alias("gram"))
+    met = seeking.join(offering, ["a", "gram"]).where((F.col("x") != F.col("y")) & (F.col("n_x") * den >= F.col("n_y") * num)
+                                                      & (F.col("n_y") * den >= F.col("n_x") * num))
+    pairs = cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    groups = connected_components(compared.where("similar").select("a", "b").union(verify(pairs, sets, num, den)))
 
     # A document without words is alone: its key stands for its set.
     own = F.when(F.col("n") == 0, F.concat(F.lit("alone "), F.coalesce(F.col("key").cast("string"), F.lit(""))).cast("binary")).otherwise(F.col("id"))

@@ -8,8 +8,8 @@ is left goes best fit. Spark then deals the numbered pieces of each length out t
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 
 import numpy as np
@@ -23,41 +23,36 @@ from tickloom.llm.words import blocks
 from tickloom.sources.tables import cut, read_table
 
 CHUNK_ROWS = 20_000
-#: Blanks beside other white space, or at an end. Without them a token never reaches over a blank after a word.
-LOOSE = re.compile(r"\s | \s|\A | \Z")
+#: How byte-level tokenizers split a text into words.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit bytes. Words are encoded once while the cache has room."""
+def byte_tokenizer(definition: str):
+    """A `tiktoken` encoding with the ids of a byte-level BPE from a `tokenizers` file, which it is much faster than.
 
-    def __init__(self, tokenizer_json: str, room: int = 300_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-        self.tokenizer, self.room, self.words = Tokenizer.from_str(tokenizer_json), room, {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    Text that spells a special token becomes that token, as there. Other kinds of tokenizers raise ValueError.
+    """
+    import tiktoken
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        loose = [i for i, t in enumerate(texts) if LOOSE.search(t)]
-        out = dict(zip(loose, self.ids([texts[i] for i in loose])))
-        rest = [i for i in range(len(texts)) if i not in out]
-        split = [texts[i].split(" ") for i in rest]
-        if len(self.words) > self.room:
-            self.words.clear()
-        new = list({w for words in split for w in words[1:]} - self.words.keys())
-        self.words.update(zip(new, self.ids([" " + w for w in new])))
-        for i, first, words in zip(rest, self.ids([words[0] for words in split]), split):
-            out[i] = first + b"".join(map(self.words.__getitem__, words[1:]))
-        return [out[i] for i in range(len(texts))]
+    parts = json.loads(definition)
+    vocabulary, merges = parts["model"]["vocab"], [m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"]]
+    made = [vocabulary[a + b] for a, b in merges]
+    if (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel" or parts["pre_tokenizer"]["add_prefix_space"] or made != sorted(made):
+        raise ValueError("not a byte-level BPE whose ids follow its merges")
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    # The file writes bytes as characters: printable ones as themselves, the others from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    ranks = {bytes(byte[c] for c in word): i for word, i in vocabulary.items() if word not in special}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, capacity: int = 1024, end_id: int = 2,
-                 with_ids: bool = True, text: str = "text") -> DataFrame:
+                 with_ids: bool = True, column: str = "text") -> DataFrame:
     """Tokenize each text (null: empty), add `end_id`, and cut what exceeds `capacity` into pieces, a shorter one first.
 
     Returns the columns `keep` with piece, start, length, ids_crc32 and, with `with_ids`, ids (little-endian unsigned
-    32-bit). `tokenizer` is the path of a `tokenizers` file on the driver; its content goes to the tasks.
+    32-bit). `tokenizer` is the path of a byte-level BPE's `tokenizers` file on the driver; its content goes to the tasks.
     """
     with open(tokenizer, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -65,13 +60,13 @@ def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, capacity: int
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def pieces(batches):
-        encoder = Encoder(model.value)
+        encoding = byte_tokenizer(model.value)
         for batch in batches:
             texts = batch.column(len(keep))
             for low, high, _, _ in blocks(texts):
                 rows = []
-                for i, ids in enumerate(encoder.encode(texts.slice(low, high - low).fill_null("").to_pylist()), low):
-                    ids += end_id.to_bytes(4, "little")
+                for i, text in enumerate(texts.slice(low, high - low).fill_null("").to_pylist(), low):
+                    ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end_id.to_bytes(4, "little")
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -81,7 +76,7 @@ def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, capacity: int
                 yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in batch.columns[: len(keep)]),
                                                   *map(pa.array, columns, types)], names=[*keep, *names])
 
-    kept = docs.select(*keep, F.col(text).alias("_text"))
+    kept = docs.select(*keep, F.col(column).alias("_text"))
     extra = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long", "ids": "binary"}
     return kept.mapInArrow(pieces, kept.select(*keep, *(F.lit(None).cast(extra[n]).alias(n) for n in names)).schema)
 

@@ -20,7 +20,7 @@ def shard_by_range(rows: DataFrame, key: str, size: str, shards: int, range_byte
     """Add `shard` (0 to shards - 1, in order of `key`) and `slot` (from 0, gapless in each shard).
 
     `key` is a long or string column; null keys come first. A null or negative size counts as 0. Rows of one
-    key may fall into neighbouring shards. Repeated rows each get a slot; an empty table stays
+    key may fall into neighbouring shards. Only inside an overfull range without a hot key can the order be broken. Repeated rows each get a slot; an empty table stays
     empty. Columns already named shard or slot are replaced. The rows are read several times: pass a stored table.
     """
     kind = rows.schema[key].dataType.simpleString()
@@ -31,12 +31,14 @@ def shard_by_range(rows: DataFrame, key: str, size: str, shards: int, range_byte
     splitters = sampled_splitters(rows, F.col(key), F.col("_size"), ranges, total)
     ranged = rows.withColumn("_range", F.when(F.col(key).isNull(), 0).otherwise(range_number(F.col(key), kind, splitters)))
 
-    # A range may hold four times its share of the size or the rows; beyond that it is subdivided.
+    # A range may hold four times its share of the size or the rows; beyond that it is subdivided,
+    # its least key apart from the others: a hot key always begins a range.
     fair_size, fair_rows = max(1.0, 4 * total / ranges), max(1000.0, 4 * n / ranges)
-    held = ranged.groupBy("_range").agg(F.sum("_size").alias("b"), F.count("*").alias("c"))
-    overfull = held.select("_range", F.ceil(F.greatest(F.col("b") / fair_size, F.col("c") / fair_rows)).alias("_parts"))
+    held = ranged.groupBy("_range").agg(F.sum("_size").alias("b"), F.count("*").alias("c"), F.min(key).alias("_least"))
+    overfull = held.select("_range", "_least", F.ceil(F.greatest(F.col("b") / fair_size, F.col("c") / fair_rows)).alias("_parts"))
     part = F.pmod(F.xxhash64(*given), F.greatest(F.col("_parts"), F.lit(1)))
-    chunked = ranged.join(overfull, "_range").withColumn("_chunk", F.struct("_range", part.alias("part"))).drop("_range", "_parts")
+    chunked = ranged.join(overfull, "_range").withColumn("_chunk", F.struct(
+        "_range", (F.col(key) > F.col("_least")).alias("after"), part.alias("part"))).drop("_range", "_least", "_parts")
 
     placed = running_totals(chunked, [], "_chunk", [F.col(key), *given], {"_before": F.col("_size"), "_row": F.lit(1)})
     shard = F.least(F.floor((F.col("_before") + F.col("_size") / 2) * shards / max(1, total)), F.lit(shards - 1)).cast("int")
