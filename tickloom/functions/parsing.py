@@ -23,13 +23,16 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def to_number(c) -> Column:
     """Finite double from decimal text; anything else (empty, 'x', 'NaN', inf) is null."""
-    t = F.trim(_col(c))
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
     v = t.try_cast("double")
     return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(v) < F.lit(float("inf"))), v)
 
@@ -96,7 +99,7 @@ def instant_from_utc_text(c, formats=DATE_FORMATS) -> Column:
     The text gets an explicit '+00:00' suffix so parsing never consults the
     session time zone.
     """
-    t = F.concat(F.trim(_col(c)), F.lit("+00:00"))
+    t = F.concat(F.trim(_col(c), F.lit(WHITE_SPACE)), F.lit("+00:00"))
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt + "XXX")) for fmt in formats])
 
 

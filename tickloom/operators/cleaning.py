@@ -205,12 +205,14 @@ def archive_merge(bar_files: DataFrame) -> DataFrame:
     """
     hist = keep_one(_series_layer(bar_files, "archive"), ["coin", "timeframe", "ts"], ["line_no", "path"])
     live = keep_one(_series_layer(bar_files, "live"), ["coin", "timeframe", "ts"], ["line_no", "path"])
-    both = hist.select("coin", "timeframe", "ts", F.col("close").alias("h_close"), F.lit(True).alias("in_h")) \
-        .join(live.select("coin", "timeframe", "ts", F.col("close").alias("l_close"), F.lit(True).alias("in_l")),
-              ["coin", "timeframe", "ts"], "full")
-    added = both.groupBy("coin", "timeframe").agg(
+    # Grouping keeps series whose timeframe is unknown (null), which an equi-join would drop.
+    rows = hist.withColumn("in_h", F.lit(True)).unionByName(live.withColumn("in_l", F.lit(True)), allowMissingColumns=True)
+    both = rows.groupBy("coin", "timeframe", "ts").agg(
+        F.max(F.when(F.col("in_h"), F.col("close"))).alias("h_close"), F.max("in_h").alias("in_h"),
+        F.max(F.when(F.col("in_l"), F.col("close"))).alias("l_close"), F.max("in_l").alias("in_l"))
+    added = both.groupBy(F.col("coin").alias("c"), F.col("timeframe").alias("t")).agg(
         F.count_if(F.col("in_l") & F.col("in_h").isNull()).alias("added"))
-    j = both.join(added, ["coin", "timeframe"])
+    j = both.join(added, F.col("coin").eqNullSafe(F.col("c")) & F.col("timeframe").eqNullSafe(F.col("t")))
     rewrite = F.col("added") > 0
     kept = j.where(F.when(rewrite, F.lit(True)).otherwise(F.col("in_h").isNotNull()))
     from_live = rewrite & F.col("in_l").isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,16 +190,18 @@ from u left join c using (email_norm)
 def append_ledger(rows: DataFrame, path: str, batch: str) -> bool:
     """Append prediction or trade rows to a ledger folder, once per batch.
 
-    Rows land in their own `batch=<name>` folder; a batch already written is
-    left as it is (returns False), so re-running it never duplicates rows and
-    never rewrites what is there.
+    Rows are written to a hidden folder, which becomes `batch=<name>` once it
+    is whole. A write that stops halfway leaves nothing that readers see, and
+    the batch can be tried again; a batch already there is left as it is
+    (returns False).
     """
-    from tickloom.sources.storage import exists
-    target = f"{path.rstrip('/')}/batch={batch}"
-    if exists(rows.sparkSession, target):
+    from tickloom.sources.storage import exists, move
+    root, spark = path.rstrip("/"), rows.sparkSession
+    target, staged = f"{root}/batch={batch}", f"{root}/_staged-{uuid.uuid4().hex}"
+    if exists(spark, target):
         return False
-    rows.write.mode("errorifexists").parquet(target)
-    return True
+    rows.write.parquet(staged)
+    return move(spark, staged, target)
 
 FORECAST_SUMMARY_SQL = """
 with n as (select symbol, min(display_name) as display_name from instrument_aliases group by symbol),

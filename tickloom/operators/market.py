@@ -89,7 +89,7 @@ def validate_orders(orders: DataFrame, keep=()) -> DataFrame:
     side = F.lower("side")
     mode = F.coalesce(F.lower("mode"), F.lit("live"))
     qty = to_number("quantity")
-    reason = (F.when(F.col("user_id").isNull() | (F.trim("user_id") == ""), "missing_user")
+    reason = (F.when(F.col("user_id").isNull() | (F.col("user_id") == ""), "missing_user")
               .when(~F.coalesce(sym.rlike(SYMBOL_PATTERN), F.lit(False)), "bad_symbol")
               .when(~F.coalesce(side.isin("buy", "sell"), F.lit(False)), "bad_side")
               .when(qty.isNull(), "quantity_not_numeric")
@@ -157,10 +157,10 @@ def utc_day(ts):
 
 def fill_price(orders: DataFrame) -> DataFrame:
     """Executed price, quantity, notional and status from each exchange fill reply."""
-    fill_schema = "struct<orderId:string,status:string,executedQty:string,cummulativeQuoteQty:string>"
+    fill_schema = "struct<orderId:string,status:string,executedQty:string,cummulativeQuoteQty:string,broken:string>"
     f = orders.where(F.ltrim("fill").startswith("{")).select(
-        "request_id", "quantity", F.from_json("fill", fill_schema).alias("f"))
-    f = f.where(F.col("f").isNotNull())
+        "request_id", "quantity", F.from_json("fill", fill_schema, {"columnNameOfCorruptRecord": "broken"}).alias("f"))
+    f = f.where(F.col("f").isNotNull() & F.col("f.broken").isNull())
     executed = F.coalesce(to_number("f.executedQty"), F.lit(0.0))
     quote = F.coalesce(to_number("f.cummulativeQuoteQty"), F.lit(0.0))
     return f.select(
@@ -254,7 +254,7 @@ o as (
               then try_cast(trim(quantity) as double) end as qty,
          user_id, lower(side) as side, coalesce(lower(mode), 'live') as mode
   from order_requests),
-v as (select * from o where user_id is not null and trim(user_id) <> ''
+v as (select * from o where user_id is not null and user_id <> ''
       and coalesce(regexp_full_match(sym, '[A-Z0-9]{{6,15}}'), false)
       and side in ('buy', 'sell') and qty is not null and qty > 0 and mode in ('live', 'testnet'))
 select v.request_id, x.price is not null as priced, x.price, x.price * v.qty as notional
@@ -271,7 +271,7 @@ with o as (
               and isfinite(try_cast(trim(quantity) as double)) then try_cast(trim(quantity) as double) end as qty
   from order_requests),
 r as (select *, case
-        when user_id is null or trim(user_id) = '' then 'missing_user'
+        when user_id is null or user_id = '' then 'missing_user'
         when not coalesce(regexp_full_match(symbol_norm, '[A-Z0-9]{6,15}'), false) then 'bad_symbol'
         when side_norm is null or side_norm not in ('buy', 'sell') then 'bad_side'
         when qty is null then 'quantity_not_numeric'

@@ -282,16 +282,28 @@ def new_bars(spark: SparkSession, root: str) -> DataFrame:
     return sync.new_bars(_pages(spark, root), _ohlcv(spark, root, ["coin", "timeframe", "timestamp"]))
 
 
-def upsert_bars(spark: SparkSession, root: str) -> DataFrame:
+def _published(df: DataFrame, out: str | None, batch: str | None) -> DataFrame:
+    """`df` itself or, with `out`, the new snapshot of the table there that `batch` made."""
+    from tickloom.operators.sync import write_snapshot
+    if out is None:
+        return df
+    if batch is None:
+        raise ValueError("name the batch, so that running it again changes nothing")
+    return df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, out, batch))
+
+
+def upsert_bars(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
+    """The serving table with all page bars; with `out`, written there as its next snapshot."""
     from tickloom.operators import sync
     # The parsed updates feed both the replace and the insert side: parse the pages once.
     updates = cut(sync.latest_page_bars(_pages(spark, root)))
-    return sync.upsert_bars(read_table(spark, root, "ohlcv"), updates)
+    return _published(sync.upsert_bars(read_table(spark, root, "ohlcv"), updates), out, batch)
 
 
-def sync_serving_bars(spark: SparkSession, root: str, now: int | None = None) -> DataFrame:
+def sync_serving_bars(spark: SparkSession, root: str, now: int | None = None, out: str | None = None, batch: str | None = None) -> DataFrame:
+    """The serving table after a sync; with `out`, written there as its next snapshot."""
     from tickloom.operators import sync
-    return sync.sync_serving_bars(_pages(spark, root), _ohlcv(spark, root), now or sync.DEFAULT_NOW).drop("id")
+    return _published(sync.sync_serving_bars(_pages(spark, root), _ohlcv(spark, root), now or sync.DEFAULT_NOW).drop("id"), out, batch)
 
 
 def backfill_history(spark: SparkSession, root: str, out: str | None = None, rate: float = 1.0) -> DataFrame:
@@ -368,9 +380,10 @@ def normalize_users(spark: SparkSession, root: str) -> DataFrame:
     return ledgers.normalize_users(read_table(spark, root, "users", ["id", "email", "name"]))
 
 
-def upsert_profiles(spark: SparkSession, root: str) -> DataFrame:
+def upsert_profiles(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
+    """User profiles with all sign-ins merged; with `out`, written there as the users' next snapshot."""
     from tickloom.operators import ledgers
-    return ledgers.upsert_profiles(read_table(spark, root, "users"), read_table(spark, root, "logins"))
+    return _published(ledgers.upsert_profiles(read_table(spark, root, "users"), read_table(spark, root, "logins")), out, batch)
 
 
 def parse_horizon(spark: SparkSession, root: str) -> DataFrame:
