@@ -186,14 +186,16 @@ def difference_prefixes(hub: np.ndarray, grams: np.ndarray, maps, num: int, den:
     Let D(x) be the difference of x from the hub h. Similar sets a and b differ in c * (|a| + |b|) n-grams at most, where
     c = (den - num) / (den + num). If a isn't similar to h, D(a) and D(b) share over (|D(b)| - c * (|b| - |h|)) / 2 n-grams,
     and in any case |D(x)| - c * |x| * (1 + den / num) for either. The first prefix of a, ordered by rarity, then meets the second
-    of b. N-grams of one set are left out of both.
+    of b. N-grams that no other set has are left out of both, but not the hub's, which all others lack.
     """
     d = np.setxor1d(hub, grams, assume_unique=True)
     c, n = (den - num) / (den + num), len(grams)
     similar = len(d) * (den + num) <= (den - num) * (n + len(hub))
     repeated, frequent = (in_map(m, d) for m in maps)
-    order = np.argsort(repeated.astype(np.int8) + frequent, kind="stable")
-    alone, shared = int((~repeated).sum()), max(1, math.ceil(len(d) - c * n * (1 + den / num) - 1e-9))
+    # Most sets lack the same n-grams of the hub, so those come last.
+    rank = np.where(hub[np.minimum(np.searchsorted(hub, d), len(hub) - 1)] == d, 3, repeated.astype(np.int8) + frequent)
+    order = np.argsort(rank, kind="stable")
+    alone, shared = int((rank == 0).sum()), max(1, math.ceil(len(d) - c * n * (1 + den / num) - 1e-9))
     half = max(shared, math.ceil((len(d) - c * (n - len(hub))) / 2 - 1e-9))
     return similar, d[order[alone : max(alone, len(d) - shared + 1)]], d[order[alone : max(alone, len(d) - half + 1)]]
 
