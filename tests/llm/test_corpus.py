@@ -92,6 +92,28 @@ def test_near_duplicates_of_a_large_edited_group(spark):
     assert [got[i].component_id for i in range(len(sets))] == [find(i) for i in range(len(sets))]
 
 
+def test_differences_of_similar_sets_meet():
+    """Whatever n-grams a hub has of its own, two similar sets meet by their differences from it, or one hub is near both."""
+    rng, met = np.random.default_rng(9), 0
+    for _ in range(20_000):
+        grams = np.sort(rng.choice(2**16, 60, replace=False).astype(np.uint64)) << np.uint64(48)
+        core, rest = np.split(rng.permutation(grams), [rng.integers(8, 40)])
+        hub, a, b = (np.sort(np.concatenate((core[rng.random(len(core)) > 0.08], rng.choice(rest, rng.integers(0, 5), replace=False)))) for _ in range(3))
+        both = len(np.intersect1d(a, b))
+        found, counts = np.unique(np.concatenate((hub, a, b, rng.choice(grams, 10))), return_counts=True)
+        own = [np.isin(s, found[counts == 1]).sum() for s in (hub, a, b)]
+        if own[0] > min(own) or 10 * both < 8 * (len(a) + len(b) - both):
+            continue
+        bits = np.zeros((2, 2**16), bool)
+        bits[0, (found[counts > 1] >> np.uint64(48)).astype(int)] = True
+        bits[1, (found[counts > 2] >> np.uint64(48)).astype(int)] = True
+        (near_a, seeks, _), (_, _, offers) = (ngram_join.difference_prefixes(hub, s, np.packbits(bits, axis=1), 8, 10) for s in (a, b))
+        if not near_a and len(np.setxor1d(a, b)):
+            met += 1
+            assert len(np.intersect1d(seeks, offers))
+    assert met > 100
+
+
 def test_rule_statistics(docs):
     got = by_id(quality.rule_statistics(docs, ["doc_id"]))
     for r in docs.collect():

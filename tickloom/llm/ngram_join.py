@@ -184,9 +184,13 @@ def difference_prefixes(hub: np.ndarray, grams: np.ndarray, maps, num: int, den:
     """Whether a set is similar to its hub, and two prefixes of the n-grams that only one of the two has.
 
     Let D(x) be the difference of x from the hub h. Similar sets a and b differ in c * (|a| + |b|) n-grams at most, where
-    c = (den - num) / (den + num). If a isn't similar to h, D(a) and D(b) share over (|D(b)| - c * (|b| - |h|)) / 2 n-grams,
-    and in any case |D(x)| - c * |x| * (1 + den / num) for either. The first prefix of a, ordered by rarity, then meets the second
-    of b. N-grams of one set are left out of both.
+    c = (den - num) / (den + num). So D(x) has |D(x)| - c * |x| * (1 + den / num) in common with the other's, and if a isn't
+    similar to h, D(a) and D(b) share over (|D(b)| - c * (|b| - |h|)) / 2. The first prefix of a, ordered by rarity, then meets the
+    second of b.
+
+    N-grams that one set alone has are left out of both. The hub has the fewest of its own, u. They are in every difference, so
+    the second bound falls by u. The first stays, for a and b also differ in u or more n-grams of the other's own. Over zero are
+    always shared: |D(b)| is at least 2 * u, and at least 2 * u + |b| - |h|.
     """
     d = np.setxor1d(hub, grams, assume_unique=True)
     c, n = (den - num) / (den + num), len(grams)
@@ -194,7 +198,8 @@ def difference_prefixes(hub: np.ndarray, grams: np.ndarray, maps, num: int, den:
     repeated, frequent = (in_map(m, d) for m in maps)
     order = np.argsort(repeated.astype(np.int8) + frequent, kind="stable")
     alone, shared = int((~repeated).sum()), max(1, math.ceil(len(d) - c * n * (1 + den / num) - 1e-9))
-    half = max(shared, math.ceil((len(d) - c * (n - len(hub))) / 2 - 1e-9))
+    hub_own = int((~in_map(maps[0], hub)).sum())
+    half = max(shared, math.ceil((len(d) - c * (n - len(hub))) / 2 - 1e-9) - hub_own)
     return similar, d[order[alone : max(alone, len(d) - shared + 1)]], d[order[alone : max(alone, len(d) - half + 1)]]
 
 
