@@ -275,12 +275,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     maps = count_grams(docs, k, total)
     sets = cut(indexed_sets(docs, k, maps, num, den))
 
-    entries = sets.select("id", "own", F.explode("keys").alias("k")).distinct()
-    hubs = entries.groupBy("k").agg(F.min(F.struct("own", "id"))["id"].alias("a"), F.min("id").alias("x"), F.max("id").alias("y"))
-    pairs = cut(entries.join(hubs.where("x < y").select("k", "a"), "k").where("id != a").select("a", F.col("id").alias("b")).distinct())
-    compared = cut(compare_with_hubs(pairs, sets, maps, num, den))
-    seeking = compared.where("not similar").select("a", F.col("b").alias("x"), F.col("n").alias("n_x"), F.explode("seeks").alias("gram"))
-    offering = compared.select("a", F.col("b").alias("y"), F.col("n").alias("n_y"), F.explode("offers").alias("gram"))
+    # Under a key of two sets, the comparison with the hub says all. Only where more meet do differences from it count.
+    entries = sets.select("id", "own", F.explode("keys").alias("k"))
+    hubs = entries.groupBy("k").agg(F.min(F.struct("own", "id"))["id"].alias("a"), F.count("*").alias("met")).where("met > 1")
+    pairs = cut(entries.join(hubs, "k").where("id != a").groupBy("a", F.col("id").alias("b")).agg((F.max("met") > 2).alias("crowded")))
+    compared = cut(compare_with_hubs(pairs.select("a", "b"), sets, maps, num, den))
+    crowded = compared.join(pairs.where("crowded"), ["a", "b"], "left_semi")
+    seeking = crowded.where("not similar").select("a", F.col("b").alias("x"), F.col("n").alias("n_x"), F.explode("seeks").alias("gram"))
+    offering = crowded.select("a", F.col("b").alias("y"), F.col("n").alias("n_y"), F.explode("offers").alias("gram"))
     met = seeking.join(offering, ["a", "gram"]).where((F.col("x") != F.col("y")) & (F.col("n_x") * den >= F.col("n_y") * num)
                                                       & (F.col("n_y") * den >= F.col("n_x") * num))
     pairs = cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
