@@ -29,6 +29,7 @@ from tickloom.sources.tables import cut, read_table
 
 MOST_MAP_BITS = 30  # 128 MB
 COUNTED_BITS = 34
+GRAM_BYTES = 6
 RARE = 16  # an n-gram of more sets counts as frequent
 
 
@@ -70,6 +71,21 @@ def from_planes(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
+def packed_grams(grams: np.ndarray) -> bytes:
+    """Sorted hashes for comparison: steps between their upper 48 bits, in byte planes. Shuffles carry about half as much.
+
+    Two different n-grams of a pair of thousand-word texts share these bits with a chance under one in 10**8.
+    """
+    steps = np.diff(grams >> np.uint64(16), prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].T.tobytes()
+
+
+def unpacked_grams(data: bytes) -> np.ndarray:
+    steps = np.zeros((len(data) // GRAM_BYTES, 8), np.uint8)
+    steps[:, :GRAM_BYTES] = np.frombuffer(data, np.uint8).reshape(GRAM_BYTES, -1).T
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64) << np.uint64(16)
+
+
 def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Bit maps of the n-grams that two sets or more hold, and of those that more than RARE sets hold.
 
@@ -172,7 +188,7 @@ def indexed_sets(docs: DataFrame, k: int, maps, num: int, den: int) -> DataFrame
                     keys = index_keys(s, rep[here], freq[here], num, den) if len(s) else s
                     if len(keys) and (d := digest(s)) not in seen:
                         seen.add(d)
-                        rows.append((d, len(s), len(s) - int(rep[here].sum()), s.tobytes(), keys.view(np.int64)))
+                        rows.append((d, len(s), len(s) - int(rep[here].sum()), packed_grams(s), keys.view(np.int64)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                         pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], names=["id", "n", "own", "grams", "keys"])
@@ -230,9 +246,9 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: in
     def compare(batches):
         for batch in batches:
             both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            found = [difference_prefixes(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), [m.value for m in maps], num, den) for a, b in both]
+            found = [difference_prefixes(unpacked_grams(a), unpacked_grams(b), [m.value for m in maps], num, den) for a, b in both]
             similar, seeks, offers = zip(*found) if found else ((), (), ())
-            size = pa.compute.divide(pa.compute.binary_length(batch.column(3)).cast(pa.int64()), 8)
+            size = pa.compute.divide(pa.compute.binary_length(batch.column(3)).cast(pa.int64()), GRAM_BYTES)
             signed = lambda x: pa.array([y.view(np.int64) for y in x], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], size, pa.array(similar, pa.bool_()), signed(seeks), signed(offers)],
                                              names=["a", "b", "n", "similar", "seeks", "offers"])
@@ -246,7 +262,7 @@ def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = unpacked_grams(x), unpacked_grams(y)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(shared * den >= num * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
