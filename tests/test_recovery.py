@@ -69,3 +69,15 @@ def test_upsert_writes_one_snapshot_per_batch(spark, sf01, tmp_path):
     first = market_jobs.upsert_bars(spark, sf01, out, "b1")
     again = market_jobs.upsert_bars(spark, sf01, out, "b1")
     assert first.inputFiles() == again.inputFiles() and first.count() == market_jobs.upsert_bars(spark, sf01).count()
+
+
+def test_limits_of_a_busy_day(spark):
+    """20,000 orders of one user in a day: totals run on over all chunks of the fold."""
+    rows = spark.range(20_000).selectExpr("id request_id", "'u' user_id", "cast(if(id % 7 = 0, 300, 0.03125 + id % 3 * 0.03125) as double) notional")
+    got = {r.request_id: r for r in market.limit_decisions(rows, ["user_id"], ["request_id"]).collect()}
+    total = 0.0
+    for i in range(20_000):
+        n = 300 if i % 7 == 0 else 0.03125 + i % 3 * 0.03125
+        reason = "per_order" if n > market.PER_ORDER_LIMIT else "daily" if total + n > market.DAILY_LIMIT else None
+        total += 0 if reason else n
+        assert (got[i].reason, got[i].accepted, got[i].day_total) == (reason, reason is None, total)

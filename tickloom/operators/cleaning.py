@@ -117,9 +117,10 @@ def write_layer(df: DataFrame, path: str, partition_cols=("timeframe", "coin"))
     """Write a bar layer, overwriting only the partitions present in `df`.
 
     Dynamic partition overwrite keeps every other coin and timeframe intact,
-    so re-running a job for some series never touches the rest.
+    so re-running a job for some series never touches the rest. Tasks take
+    ranges of series and time: a long series is written by several of them.
     """
-    (df.repartition(*partition_cols)
+    (df.repartitionByRange(*partition_cols, "ts")
        .sortWithinPartitions(*partition_cols, "ts")
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")

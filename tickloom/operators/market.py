@@ -112,6 +112,7 @@ def price_orders(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
                     "price", (F.col("price") * F.col("qty")).alias("notional"))
 
 
+FOLD_CHUNK = 128
 DECISION_TYPE = "array<struct<request_id:bigint,accepted:boolean,reason:string,day_total:double>>"
 
 
@@ -121,7 +122,9 @@ def limit_decisions(orders: DataFrame, keys, order, start_total=None) -> DataFra
     Each group's orders are sorted into one array and folded with `aggregate`,
     carrying the accepted total: reject 'per_order' above the per-order limit,
     else 'daily' when the total plus this order exceeds the daily limit, else
-    accept. A group is one user's orders in one mode and day. `start_total`
+    accept. A group is one user's orders in one mode and day. The fold takes
+    chunks of FOLD_CHUNK orders, as each step copies what its chunk has decided:
+    copying all earlier decisions would cost the square of a busy day. `start_total`
     (a column, per group) is what was already accepted, for incremental runs.
     """
     cols = [*order, "request_id", "notional"] if "request_id" not in order else [*order, "notional"]
@@ -138,9 +141,16 @@ def limit_decisions(orders: DataFrame, keys, order, start_total=None) -> DataFra
                        F.when(per, "per_order").when(daily, "daily").alias("reason"), total.alias("day_total"))
         return F.struct(total.alias("total"), F.concat(acc["out"], F.array(rec)).alias("out"))
 
+    def chunk_step(acc, chunk):
+        start = F.struct(acc["total"].alias("total"), F.array().cast(DECISION_TYPE).alias("out"))
+        return F.aggregate(chunk, start, step, lambda done: F.struct(
+            done["total"].alias("total"), F.concat(acc["outs"], F.array(done["out"])).alias("outs")))
+
+    starts = F.sequence(F.lit(1), F.size("_xs"), F.lit(FOLD_CHUNK))
+    chunks = F.transform(starts, lambda at: F.slice("_xs", at, F.lit(FOLD_CHUNK)))
     init = F.struct(F.coalesce(F.col("_start").cast("double"), F.lit(0.0)).alias("total"),
-                    F.array().cast(DECISION_TYPE).alias("out"))
-    folded = g.select(*keys, F.aggregate("_xs", init, step)["out"].alias("_out"))
+                    F.array().cast(f"array<{DECISION_TYPE}>").alias("outs"))
+    folded = g.select(*keys, F.flatten(F.aggregate(chunks, init, chunk_step)["outs"]).alias("_out"))
     return folded.select(*keys, F.explode("_out").alias("d")).select(*keys, "d.*")
 
 
