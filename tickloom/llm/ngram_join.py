@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
@@ -29,7 +29,7 @@ from tickloom.sources.tables import cut, read_table
 
 MOST_MAP_BITS = 30  # 128 MB
 COUNTED_BITS = 34
-GRAM_BYTES = 6
+GRAM_BYTES = 5
 RARE = 16  # an n-gram of more sets counts as frequent
 
 
@@ -58,32 +58,48 @@ def _sequence(hashes: np.ndarray) -> np.uint64:
     return h[0]
 
 
-def digest(grams: np.ndarray) -> bytes:
-    return hashlib.md5(grams.tobytes()).digest()
+def set_id(grams: np.ndarray) -> bytes:
+    """96 bits of a hash, then the size of the set in four bytes."""
+    return hashlib.md5(grams.tobytes()).digest()[:12] + len(grams).to_bytes(4, "big")
+
+
+def set_size(set_id: bytes) -> int:
+    return int.from_bytes(set_id[12:], "big")
+
+
+def sizes_fit(a: str, b: str, num: int, den: int) -> Column:
+    """Whether two sets, by the sizes in their ids, can have a similarity of num/den or more."""
+    x, y = (F.conv(F.hex(F.substring(c, 13, 4)), 16, 10).cast("long") for c in (a, b))
+    return (x * den >= y * num) & (y * den >= x * num)
 
 
 def in_planes(numbers: np.ndarray) -> bytes:
-    """Sorted numbers as their steps, all lowest bytes first: a form that shuffles compress well."""
-    return np.diff(numbers, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Sorted numbers as their count and, compressed, their steps with all lowest bytes first."""
+    steps = np.diff(numbers, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(4, "big") + pa.compress(steps, "zstd", asbytes=True)
 
 
 def from_planes(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
+    planes = pa.decompress(data[4:], 4 * int.from_bytes(data[:4], "big"), "zstd")
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
 def packed_grams(grams: np.ndarray) -> bytes:
-    """Sorted hashes for comparison: steps between their upper 48 bits, in byte planes. Shuffles carry about half as much.
+    """Sorted hashes for comparison: steps between their upper 40 bits, in byte planes, compressed. Shuffles carry about half as much.
 
-    Two different n-grams of a pair of thousand-word texts share these bits with a chance under one in 10**8.
+    Two different n-grams of a pair of thousand-word texts share these bits with a chance of one in a million. That counts
+    one shared n-gram too many, which matters only to a pair right below the threshold.
     """
-    steps = np.diff(grams >> np.uint64(16), prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].T.tobytes()
+    steps = np.diff(grams >> np.uint64(64 - 8 * GRAM_BYTES), prepend=np.uint64(0))
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].T.tobytes(), "zstd", asbytes=True)
 
 
-def unpacked_grams(data: bytes) -> np.ndarray:
-    steps = np.zeros((len(data) // GRAM_BYTES, 8), np.uint8)
-    steps[:, :GRAM_BYTES] = np.frombuffer(data, np.uint8).reshape(GRAM_BYTES, -1).T
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64) << np.uint64(16)
+def unpacked_grams(set_id: bytes, data: bytes) -> np.ndarray:
+    n = set_size(set_id)
+    steps = np.zeros((n, 8), np.uint8)
+    planes = pa.decompress(data, n * GRAM_BYTES, "zstd")
+    steps[:, :GRAM_BYTES] = np.frombuffer(planes, np.uint8).reshape(GRAM_BYTES, -1).T
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64) << np.uint64(64 - 8 * GRAM_BYTES)
 
 
 def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +125,7 @@ def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.nda
         for batch in batches:
             for _, sets in gram_sets(batch.column(0), k):
                 for s in sets:
-                    if len(s) and (d := digest(s)) not in seen:
+                    if len(s) and (d := set_id(s)) not in seen:
                         seen.add(d)
                         held.append(s)
                         size += len(s)
@@ -172,7 +188,7 @@ def index_keys(grams: np.ndarray, repeated: np.ndarray, frequent: np.ndarray, nu
 
 
 def indexed_sets(docs: DataFrame, k: int, maps, num: int, den: int) -> DataFrame:
-    """Sets that may have a similar one: `id`, `n`, `own` (n-grams no other set has), the n-grams and the index keys. A set may repeat."""
+    """Sets that may have a similar one: `id`, `own` (n-grams no other set has), the n-grams and the index keys. A set may repeat."""
     repeated, frequent = (docs.sparkSession.sparkContext.broadcast(m) for m in maps)  # of fixed size
 
     def index(batches):
@@ -186,14 +202,14 @@ def indexed_sets(docs: DataFrame, k: int, maps, num: int, den: int) -> DataFrame
                 for s in sets:
                     here, at = slice(at, at + len(s)), at + len(s)
                     keys = index_keys(s, rep[here], freq[here], num, den) if len(s) else s
-                    if len(keys) and (d := digest(s)) not in seen:
+                    if len(keys) and (d := set_id(s)) not in seen:
                         seen.add(d)
-                        rows.append((d, len(s), len(s) - int(rep[here].sum()), packed_grams(s), keys.view(np.int64)))
+                        rows.append((d, len(s) - int(rep[here].sum()), packed_grams(s), keys.view(np.int64)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                        pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], names=["id", "n", "own", "grams", "keys"])
+                        pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], names=["id", "own", "grams", "keys"])
 
-    return docs.select("text").mapInArrow(index, "id binary, n long, own long, grams binary, keys array<long>")
+    return docs.select("text").mapInArrow(index, "id binary, own long, grams binary, keys array<long>")
 
 
 def difference_prefixes(hub: np.ndarray, grams: np.ndarray, maps, num: int, den: int) -> tuple[bool, np.ndarray, np.ndarray]:
@@ -220,7 +236,7 @@ def difference_prefixes(hub: np.ndarray, grams: np.ndarray, maps, num: int, den:
 
 
 def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The n-grams of both sets of distinct pairs `a`, `b` of ids.
+    """Distinct pairs `a`, `b` of ids, followed by the n-grams of both sets.
 
     A bit map of the ids in pairs (8 MB at most) keeps other sets out of the shuffle.
     """
@@ -236,24 +252,30 @@ def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pd.Series((asked.value[at.to_numpy() >> 6] >> (at.to_numpy() & 63) & 1).astype(bool))
 
     one = sets.where(in_pairs(bit)).groupBy("id").agg(F.first("grams").alias("grams"))
-    return pairs.join(one.toDF("a", "grams_a"), "a").join(one.toDF("b", "grams_b"), "b").select("a", "b", "grams_a", "grams_b")
+    return pairs.join(one.toDF("a", "grams_a"), "a").join(one.toDF("b", "grams_b"), "b").select(*pairs.columns, "grams_a", "grams_b")
 
 
 def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: int) -> DataFrame:
-    """For pairs of a hub `a` and a set `b`: the set's size, whether they are similar, and what `difference_prefixes` gives as `seeks` and `offers`."""
+    """For pairs of a hub `a` and a set `b`: whether they are similar and, where they are `crowded`, what `difference_prefixes` gives.
+
+    `seeks` is left empty for similar pairs. Both prefixes hold the upper half of the hashes: a chance match under one hub costs a comparison.
+    """
     maps = [pairs.sparkSession.sparkContext.broadcast(m) for m in maps]  # of fixed size
+    none = np.zeros(0, np.uint64)
 
     def compare(batches):
         for batch in batches:
-            both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            found = [difference_prefixes(unpacked_grams(a), unpacked_grams(b), [m.value for m in maps], num, den) for a, b in both]
-            similar, seeks, offers = zip(*found) if found else ((), (), ())
-            size = pa.compute.divide(pa.compute.binary_length(batch.column(3)).cast(pa.int64()), GRAM_BYTES)
-            signed = lambda x: pa.array([y.view(np.int64) for y in x], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], size, pa.array(similar, pa.bool_()), signed(seeks), signed(offers)],
-                                             names=["a", "b", "n", "similar", "seeks", "offers"])
+            similar, seeks, offers = [], [], []
+            for a, b, crowded, x, y in zip(*(c.to_pylist() for c in batch.columns)):
+                near, seek, offer = difference_prefixes(unpacked_grams(a, x), unpacked_grams(b, y), [m.value for m in maps], num, den)
+                similar.append(near)
+                seeks.append(seek if crowded and not near else none)
+                offers.append(offer if crowded else none)
+            halves = lambda prefixes: pa.array([(p >> np.uint64(32)).astype(np.uint32).view(np.int32) for p in prefixes], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.bool_()), halves(seeks), halves(offers)],
+                                             names=["a", "b", "similar", "seeks", "offers"])
 
-    return with_grams(pairs, sets).mapInArrow(compare, "a binary, b binary, n long, similar boolean, seeks array<long>, offers array<long>")
+    return with_grams(pairs.select("a", "b", "crowded"), sets).mapInArrow(compare, "a binary, b binary, similar boolean, seeks array<int>, offers array<int>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
@@ -261,8 +283,8 @@ def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     def similar(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = unpacked_grams(x), unpacked_grams(y)
+            for a, b, x, y in zip(*(c.to_pylist() for c in batch.columns)):
+                x, y = unpacked_grams(a, x), unpacked_grams(b, y)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(shared * den >= num * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -283,7 +305,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
         for batch in batches:
             sets = [s for _, block in gram_sets(batch.column(1), k) for s in block]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([digest(s) for s in sets], pa.binary())], names=["key", "n", "id"])
+                                              pa.array([set_id(s) for s in sets], pa.binary())], names=["key", "n", "id"])
 
     schema = docs.select("key", F.lit(0).cast("long").alias("n"), F.lit(b"").alias("id")).schema
     documents = cut(docs.mapInArrow(describe, schema))
@@ -294,13 +316,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     # Under a key of two sets, the comparison with the hub says all. Only where more meet do differences from it count.
     entries = sets.select("id", "own", F.explode("keys").alias("k"))
     hubs = entries.groupBy("k").agg(F.min(F.struct("own", "id"))["id"].alias("a"), F.count("*").alias("met")).where("met > 1")
-    pairs = cut(entries.join(hubs, "k").where("id != a").groupBy("a", F.col("id").alias("b")).agg((F.max("met") > 2).alias("crowded")))
-    compared = cut(compare_with_hubs(pairs.select("a", "b"), sets, maps, num, den))
-    crowded = compared.join(pairs.where("crowded"), ["a", "b"], "left_semi")
-    seeking = crowded.where("not similar").select("a", F.col("b").alias("x"), F.col("n").alias("n_x"), F.explode("seeks").alias("gram"))
-    offering = crowded.select("a", F.col("b").alias("y"), F.col("n").alias("n_y"), F.explode("offers").alias("gram"))
-    met = seeking.join(offering, ["a", "gram"]).where((F.col("x") != F.col("y")) & (F.col("n_x") * den >= F.col("n_y") * num)
-                                                      & (F.col("n_y") * den >= F.col("n_x") * num))
+    pairs = entries.join(hubs, "k").where("id != a").groupBy("a", F.col("id").alias("b")).agg((F.max("met") > 2).alias("crowded"))
+    pairs = cut(pairs.where(F.col("crowded") | sizes_fit("a", "b", num, den)))
+    compared = cut(compare_with_hubs(pairs, sets, maps, num, den))
+    seeking = compared.select("a", F.col("b").alias("x"), F.explode("seeks").alias("gram"))
+    offering = compared.select("a", F.col("b").alias("y"), F.explode("offers").alias("gram"))
+    met = seeking.join(offering, ["a", "gram"]).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
     pairs = cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     groups = connected_components(compared.where("similar").select("a", "b").union(verify(pairs, sets, num, den)))
 
