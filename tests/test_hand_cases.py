@@ -444,57 +444,63 @@ def test_ecdf_buckets_match_brute_force(spark):
             assert got[(coin, x)] == (cr, cc, xs[i + 1] if i + 1 < len(xs) else None)
 
 
-# Single-machine fit of one series, the brute-force version of the distributed training.
-RIDGE_GRID = (1e-4, 1e-3, 1e-2, 1e-1, 1.0)
-
-
-def _split_counts(n: int, val: float = 0.15, test: float = 0.15):
-    n_test = max(1, int(np.floor(n * test)))
-    n_val = max(1, int(np.floor((n - n_test) * val)))
-    return n - n_val - n_test, n_val, n_test
-
-
-def fit_series(closes: np.ndarray, window: int, prior: np.ndarray | None):
-    """Fit one series; returns (weights, bias, lo, hi, ridge, train_rows, val_rmse) or None if too short."""
-    lo, hi = float(closes.min()), float(closes.max())
-    rng = (hi - lo) or 1.0
-    z = (closes - lo) / rng
-    n = len(z) - window
-    if n < 3:
-        return None
-    x = np.lib.stride_tricks.sliding_window_view(z, window)[:n]
-    y = z[window:window + n]
-    n_train, n_val, _ = _split_counts(n)
-    if n_train < 1:
-        return None
-    xa = np.hstack([x, np.ones((n, 1))])
-    xt, yt = xa[:n_train], y[:n_train]
-    xv, yv = xa[n_train:n_train + n_val], y[n_train:n_train + n_val]
-    p = np.zeros(window + 1) if prior is None else np.asarray(prior, dtype=float)
-    gram, rhs = xt.T @ xt, xt.T @ yt
-    best = None
-    for lam in RIDGE_GRID:
-        a = gram + lam * n_train * np.eye(window + 1)
-        w = np.linalg.solve(a, rhs + lam * n_train * p)
-        err = float(np.sqrt(np.mean((xv @ w - yv) ** 2)))
-        if best is None or err < best[1]:
-            best = (w, err, lam)
-    w, err, lam = best
-    return w[:-1], float(w[-1]), lo, hi, lam, n_train, err
-
-
-
 def test_distributed_training_equals_single_series_fit(spark):
-    import numpy as np
+    """Blocks add up to what a plain loop over one series' windows gives."""
     from tickloom.operators import models
-    rng = np.random.default_rng(5)
-    closes = 50 + np.cumsum(rng.standard_normal(300))
+    closes = 50 + np.cumsum(np.random.default_rng(5).standard_normal(300))
     df = ohlcv(spark, [float(c) for c in closes])
     m = models.train_forecasters(df, series.eligible_series(df), block_rows=70).first()
-    w, b, lo, hi, lam, n_train, err = fit_series(closes, 60, None)
-    assert m.ridge == lam and m.train_rows == n_train
-    assert np.allclose(m.weights, w, rtol=1e-6, atol=1e-9) and math.isclose(m.bias, b, rel_tol=1e-6, abs_tol=1e-9)
-    assert math.isclose(m.val_rmse_scaled, err, rel_tol=1e-6)
+
+    z = (closes - closes.min()) / (closes.max() - closes.min())
+    recurrent, inputs, bias = models.network()
+    seen = []
+    for i in range(60, 300):
+        h = np.zeros(models.UNITS)
+        for v in z[i - 60 : i]:
+            h = np.tanh(h @ recurrent + v * inputs + bias)
+        seen.append([*h, z[i - 1], 1.0])
+    seen, y = np.array(seen), z[60:]
+    train, val = slice(0, 174), slice(174, 204)  # 36 of 240 samples are for the test, 30 of the other 204 for validation
+    sums = [(seen[s].T @ seen[s], seen[s].T @ y[s], y[s] @ y[s], len(y[s])) for s in (train, val)]
+    w, steps, err = models.fit_readout(*sums)
+    assert m.train_rows == 174 and math.isclose(m.val_rmse_scaled, err, rel_tol=1e-3)
+    assert math.isclose(err, np.sqrt(np.mean((seen[val] @ w - y[val]) ** 2)), rel_tol=1e-6)
+    assert np.allclose(seen @ np.append(m.weights, m.bias), seen @ w, atol=1e-3)
+
+    scores = models.score_windows(df, spark.createDataFrame([m], models.MODEL_SCHEMA), block_rows=70).toPandas().sort_values("target_ts")
+    assert np.allclose(scores["y_true"], closes[234:]) and list(scores["set"]) == ["val"] * 30 + ["test"] * 36
+    want = seen[174:] @ np.append(m.weights, m.bias) * (closes.max() - closes.min()) + closes.min()
+    assert np.allclose(scores["y_pred"], want)
+
+
+def test_readout_training_nears_least_squares_and_stops_early():
+    from tickloom.operators.models import MOST_STEPS, fit_readout
+    rng = np.random.default_rng(3)
+    x, noise = rng.standard_normal((80, 12)), rng.standard_normal(80)
+    sums = lambda a, y: (a.T @ a, a.T @ y, y @ y, len(y))
+    y = x @ np.arange(12.0) + noise
+    w, _, _ = fit_readout(sums(x, y), None)
+    assert np.allclose(w, np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-5)
+    held = rng.standard_normal((80, 12))
+    w, steps, err = fit_readout(sums(x, noise), sums(held, np.zeros(80)), np.zeros(12))
+    assert steps == 0 and err == 0 and not w.any() and steps < MOST_STEPS
+
+
+def test_forecasts_are_logged_once_per_run(spark, tmp_path):
+    from tickloom.plans import model_jobs
+    root, ledger = str(tmp_path / "tables"), str(tmp_path / "ledger")
+    wave = [100 + 10 * math.sin(i / 9) for i in range(400)]
+    ramp = [10.0 + i for i in range(70)]  # too short to train
+    bars = ohlcv(spark, wave).union(ohlcv(spark, ramp, coin="BBB")).union(ohlcv(spark, ramp[:59], coin="CCC"))
+    bars.write.parquet(f"{root}/ohlcv.parquet")
+    spark.createDataFrame([], "page_id long, provider string, fetched_at timestamp, body string").write.parquet(f"{root}/quote_pages.parquet")
+    spark.createDataFrame([(41,)], "id long").write.parquet(f"{root}/predictions.parquet")
+    got = {r.coin: r for r in model_jobs.forecast_all(spark, root, ledger=ledger).collect()}
+    assert {c: (r.id, r.method) for c, r in got.items()} == {"AAA": (42, "model"), "BBB": (43, "momentum")}
+    assert math.isclose(got["BBB"].predicted_price, 80.0)
+    assert abs(got["AAA"].predicted_price - (100 + 10 * math.sin(400 / 9))) < abs(wave[-1] - (100 + 10 * math.sin(400 / 9))) / 2
+    again = {r.coin: r for r in model_jobs.forecast_all(spark, root, ledger=ledger).collect()}
+    assert again == got and spark.read.parquet(ledger).count() == 2
 
 
 def test_latency_quantile_without_inf_bucket_is_null(spark):

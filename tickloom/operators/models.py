@@ -1,157 +1,180 @@
 """Per-series forecasters: training, holdout scoring, run records and serving forecasts.
 
-The model is an autoregressive forecaster over the last `window` min-max
-scaled closes (a bias plus one weight per lag), fitted per series by ridge
-regression pulled toward the series' prior weights (warm start). The ridge
-strength is chosen on the validation split, which plays the part of early
-stopping: training stops at the setting that validates best.
-
-Training runs one grouped-map task per series with NumPy; a series is unique
-on its bar time, so a group holds at most (time span / bar width) closes.
-Scoring and serving are plain Spark expressions (a dot product over arrays),
-so applying models needs no Python workers.
+The model is a small recurrent network (an echo state network) that reads the
+last `window` min-max scaled closes step by step. Its recurrent weights are
+fixed by a seed and shared by all series; each series trains the readout, from
+its prior weights where it has some. Training takes conjugate gradient steps
+and stops early: it keeps the step with the least validation error.
+
+The loss of a readout depends on its samples only through sums of products.
+So row blocks of a series run through the network in parallel, and one small
+group per series adds their sums and trains. No task holds a whole series.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import finite
-from tickloom.operators.series import (CONTEXT, MOMENTUM_LAG, SERIES, WINDOW, confidence, inverse_scale,
-                                       momentum, samples, volatility)
-
-# Ridge strengths tried, weakest first; the one with the best validation RMSE wins.
-RIDGE_GRID = (1e-4, 1e-3, 1e-2, 1e-1, 1.0)
+from tickloom.operators.blocks import BLOCK_ROWS, with_context
+from tickloom.operators.series import (CONTEXT, MOMENTUM_LAG, SERIES, WINDOW, _split, closes, confidence, inverse_scale,
+                                       momentum, volatility)
+
+UNITS = 48
+SEED = 7
+MOST_STEPS = 400
+PATIENCE = 20  # steps without a better validation error before training stops
 MODEL_SCHEMA = ("coin string, timeframe string, weights array<double>, bias double, lo double, hi double, "
-                "ridge double, window int, horizon int, train_rows long, val_rmse_scaled double, warm boolean")
+                "steps int, window int, horizon int, train_rows long, val_rmse_scaled double, warm boolean")
+SUMS_SCHEMA = "coin string, timeframe string, set string, n long, gram array<double>, rhs array<double>, yy double"
+SCORE_SCHEMA = "coin string, timeframe string, target_ts long, set string, y_true double, y_pred double"
+
+
+def network(units: int = UNITS, seed: int = SEED):
+    """Recurrent, input and bias weights. Old inputs fade, as the spectral radius is under one."""
+    rng = np.random.default_rng(seed)
+    recurrent = rng.standard_normal((units, units))
+    return recurrent * (0.9 / np.abs(np.linalg.eigvals(recurrent)).max()), rng.uniform(-1, 1, units), rng.uniform(-0.5, 0.5, units)
+
 
+def run_network(x: np.ndarray) -> np.ndarray:
+    """What the readout sees of each window (a row of `x`): the final state, the last value and a one."""
+    recurrent, inputs, bias = network()
+    state = np.zeros((len(x), len(bias)))
+    for t in range(x.shape[1]):
+        state = np.tanh(state @ recurrent + x[:, t : t + 1] * inputs + bias)
+    return np.hstack([state, x[:, -1:], np.ones((len(x), 1))])
 
-GRAM_SCHEMA = ("coin string, timeframe string, set string, n long, gram array<double>, rhs array<double>, "
-               "yy double")
 
+def _windows(bars: pd.DataFrame, window: int):
+    """The rows of a block that have `window` rows before them, and their windows of scaled closes."""
+    bars = bars.sort_values("pos", ignore_index=True)
+    if len(bars) <= window:
+        return bars[:0], np.zeros((0, window))
+    return bars[window:], np.lib.stride_tricks.sliding_window_view(bars["z"].to_numpy(float), window)[:-1]
 
-def _block_gram(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Partial normal equations (X'X, X'y, y'y, n) of one block's samples of one split."""
-    x = np.vstack(pdf["x"].to_numpy())
-    xa = np.hstack([x, np.ones((len(x), 1))])
-    y = pdf["y"].to_numpy(dtype=float)
-    return pd.DataFrame([{"coin": pdf["coin"].iloc[0], "timeframe": pdf["timeframe"].iloc[0],
-                          "set": pdf["set"].iloc[0], "n": len(y), "gram": (xa.T @ xa).ravel().tolist(),
-                          "rhs": (xa.T @ y).tolist(), "yy": float(y @ y)}])
 
+def _block_sums(bars: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Sums of products (X'X, X'y, y'y, n) of one block's samples, for training and validation."""
+    targets, x = _windows(bars, window)
+    rows = []
+    for name in ("train", "val"):
+        chosen = (targets["set"] == name).to_numpy()
+        if chosen.any():
+            seen, y = run_network(x[chosen]), targets["z"].to_numpy(float)[chosen]
+            rows.append((bars["coin"].iloc[0], bars["timeframe"].iloc[0], name, len(y), (seen.T @ seen).ravel(), seen.T @ y, float(y @ y)))
+    return pd.DataFrame(rows, columns=["coin", "timeframe", "set", "n", "gram", "rhs", "yy"])
 
-def solve_ridge(train, val, prior, grid=RIDGE_GRID):
-    """Ridge fits toward `prior` over `grid`; returns (weights with bias last, ridge, validation RMSE).
 
-    `train` and `val` are (gram, rhs, yy, n) sums; the validation error is
-    evaluated from its normal equations, without the samples.
+def fit_readout(train, val, prior=None):
+    """Train a readout; returns (weights with the bias last, steps taken, validation RMSE).
+
+    `train` and `val` are (gram, rhs, yy, n) sums; without `val`, the training error decides. Without prior weights,
+    training starts from a readout that repeats the last value.
     """
-    g, r, _, n = train
-    k = len(r)
-    p = np.zeros(k) if prior is None else prior
-    best = None
-    for lam in grid:
-        w = np.linalg.solve(g + lam * n * np.eye(k), r + lam * n * p)
-        if val is not None and val[3] > 0:
-            gv, rv, yyv, nv = val
-            err = float(np.sqrt(max(w @ gv @ w - 2 * w @ rv + yyv, 0.0) / nv))
-        else:
-            err = float("nan")
-        if best is None or (err < best[2]) or (np.isnan(best[2]) and not np.isnan(err)):
-            best = (w, lam, err)
+    gram, rhs, _, n = train
+    g, r, yy, m = val or train
+
+    def error(w):
+        return float(np.sqrt(max(w @ g @ w - 2 * w @ r + yy, 0.0) / m))
+
+    w = np.eye(len(rhs))[-2] if prior is None else np.asarray(prior, float)
+    best = (w, 0, error(w))
+    residual = (rhs - gram @ w) / n
+    direction = residual
+    for step in range(1, MOST_STEPS + 1):
+        curve = direction @ gram @ direction / n
+        if not curve > 1e-18:
+            break
+        w = w + direction * (residual @ direction / curve)
+        after = (rhs - gram @ w) / n
+        direction = after + direction * (after @ after / (residual @ residual))
+        residual = after
+        if (err := error(w)) < best[2]:
+            best = (w, step, err)
+        elif step - best[1] >= PATIENCE:
+            break
     return best
 
 
-def _solve_group(key, models: pd.DataFrame, grams: pd.DataFrame, window: int) -> pd.DataFrame:
+def _train_series(key, models: pd.DataFrame, sums: pd.DataFrame, window: int) -> pd.DataFrame:
     cols = [c.split()[0] for c in MODEL_SCHEMA.split(", ")]
-    if grams.empty:
-        return pd.DataFrame(columns=cols)
-    k = window + 1
 
     def total(part):
         if part.empty:
             return None
-        g = sum(np.asarray(v, dtype=float).reshape(k, k) for v in part["gram"])
-        r = sum(np.asarray(v, dtype=float) for v in part["rhs"])
-        return g, r, float(part["yy"].sum()), int(part["n"].sum())
+        rhs = np.sum(np.stack(part["rhs"]), axis=0)
+        return np.sum(np.stack(part["gram"]), axis=0).reshape(len(rhs), -1), rhs, float(part["yy"].sum()), int(part["n"].sum())
 
-    train = total(grams[grams["set"] == "train"])
+    train, val = (total(sums[sums["set"] == name]) for name in ("train", "val"))
     if train is None:
         return pd.DataFrame(columns=cols)
-    val = total(grams[grams["set"] == "val"])
     prior = None
-    if not models.empty:
-        m = models.iloc[0]
-        prior = np.append(np.asarray(m["weights"], dtype=float), m["bias"])
-        if len(prior) != k:
-            prior = None
-    w, lam, err = solve_ridge(train, val, prior)
-    lo, hi = grams["lo"].iloc[0], grams["hi"].iloc[0]
-    return pd.DataFrame([{"coin": key[0], "timeframe": key[1], "weights": w[:-1].tolist(), "bias": float(w[-1]),
-                          "lo": float(lo), "hi": float(hi), "ridge": lam, "window": window, "horizon": 1,
-                          "train_rows": train[3], "val_rmse_scaled": err, "warm": prior is not None}])
+    if not models.empty and len(models["weights"].iloc[0]) == UNITS + 1:
+        prior = np.append(models["weights"].iloc[0], models["bias"].iloc[0])
+    w, steps, err = fit_readout(train, val, prior)
+    return pd.DataFrame([(*key, w[:-1], w[-1], sums["lo"].iloc[0], sums["hi"].iloc[0], steps, window, 1, train[3], err, prior is not None)], columns=cols)
 
 
-def train_forecasters(ohlcv: DataFrame, eligible: DataFrame, prior: DataFrame | None = None,
-                      window: int = WINDOW, block_rows: int | None = None) -> DataFrame:
-    """One model per trainable series, warm-started from `prior` models when given.
+def _range(lo: Column, hi: Column) -> Column:
+    return F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
+
+
+def _scaled_blocks(bars: DataFrame, params: DataFrame, window: int, block_rows: int) -> DataFrame:
+    """Closes scaled by their series' `lo` and `hi`, in blocks that overlap by `window` rows, with the set of each target."""
+    c = closes(bars).join(params.select(*SERIES, "lo", "hi"), list(SERIES))
+    c = c.withColumn("z", (F.col("close") - F.col("lo")) / _range(F.col("lo"), F.col("hi")))
+    c = c.withColumn("set", _split(F.col("pos") - window, F.col("rows") - window))
+    return with_context(c.select(*SERIES, "timestamp", "close", "pos", "z", "set"), block_rows=block_rows, before=window)
 
-    Samples are cut in overlapping row blocks; each (series, block, split)
-    reduces its samples to normal equations in parallel, and one small group
-    per series adds them up and solves. No task holds a whole series.
-    """
-    from tickloom.operators.blocks import BLOCK_ROWS, with_context
-    from tickloom.operators.series import _split, closes
 
+def train_forecasters(ohlcv: DataFrame, eligible: DataFrame, prior: DataFrame | None = None,
+                      window: int = WINDOW, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """One model per trainable series, warm-started from `prior` models when given."""
     bars = ohlcv.join(eligible.where("trainable").select(*SERIES), list(SERIES), "left_semi")
-    c = closes(bars)
-    params = c.groupBy(*SERIES).agg(F.min("close").alias("lo"), F.max("close").alias("hi"))
-    c = c.join(params, list(SERIES))
-    rng = F.when(F.col("hi") - F.col("lo") == 0, F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
-    c = c.withColumn("z", (F.col("close") - F.col("lo")) / rng)
-    c = with_context(c, block_rows=block_rows or BLOCK_ROWS, before=window)
-    w = Window.partitionBy(*SERIES, "_blk").orderBy("pos").rowsBetween(-window, -1)
-    smp = c.select(*SERIES, "_blk", "_own", "pos", "rows", F.col("z").alias("y"),
-                   F.collect_list("z").over(w).alias("x"))
-    smp = smp.where(F.col("_own") & (F.col("pos") >= window) & (F.size("x") == window))
-    smp = smp.withColumn("set", _split(F.col("pos") - window, F.col("rows") - window)).where(F.col("set") != "test")
-    grams = smp.groupBy(*SERIES, "_blk", "set").applyInPandas(_block_gram, GRAM_SCHEMA)
-    grams = grams.join(params, list(SERIES))
+    params = closes(bars).groupBy(*SERIES).agg(F.min("close").alias("lo"), F.max("close").alias("hi"))
+    blocks = _scaled_blocks(bars, params, window, block_rows)
+    sums = blocks.groupBy(*SERIES, "_blk").applyInPandas(lambda b: _block_sums(b, window), SUMS_SCHEMA).join(params, list(SERIES))
     if prior is None:
         prior = bars.sparkSession.createDataFrame([], MODEL_SCHEMA)
-    return prior.groupBy(*SERIES).cogroup(grams.groupBy(*SERIES)).applyInPandas(
-        lambda key, m, g: _solve_group(key, m, g, window), MODEL_SCHEMA)
+    return prior.groupBy(*SERIES).cogroup(sums.groupBy(*SERIES)).applyInPandas(
+        lambda key, m, s: _train_series(key, m, s, window), MODEL_SCHEMA)
 
 
-def predict_scaled(x_scaled: Column, weights: Column, bias: Column) -> Column:
-    """bias + Σ w·x over two arrays, as a Spark expression."""
-    return bias + F.aggregate(F.zip_with(x_scaled, weights, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+@F.pandas_udf("double")
+def predict_scaled(x: pd.Series, weights: pd.Series, bias: pd.Series) -> pd.Series:
+    """The network's next value after each window of scaled closes; null without a model. Windows have equal lengths."""
+    out = np.full(len(x), np.nan)
+    known = np.flatnonzero(x.notna() & weights.notna())
+    if len(known):
+        readout = np.column_stack([np.stack(weights.iloc[known]), bias.iloc[known]])
+        out[known] = (run_network(np.stack(x.iloc[known]).astype(float)) * readout).sum(axis=1)
+    return pd.Series(out)
 
 
 def _scale(x: Column, lo: Column, hi: Column) -> Column:
-    rng = F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
-    return F.transform(x, lambda v: (v - lo) / rng)
+    return F.transform(x, lambda v: (v - lo) / _range(lo, hi))
 
 
-def score_windows(ohlcv: DataFrame, models: DataFrame, window: int = WINDOW) -> DataFrame:
+def score_windows(ohlcv: DataFrame, models: DataFrame, window: int = WINDOW, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Validation and test predictions of each series' model, in price units."""
-    from tickloom.operators.blocks import with_context
-    from tickloom.operators.series import closes as ordered
-    c = with_context(ordered(ohlcv), before=window)
-    w = Window.partitionBy(*SERIES, "_blk").orderBy("pos")
-    with_x = c.select(*SERIES, "timestamp", "pos", "close", "_own",
-                      F.collect_list("close").over(w.rowsBetween(-window, -1)).alias("x")).where("_own")
-    split = samples(ohlcv, window).select(*SERIES, "target_ts", "set").where(F.col("set") != "train")
-    s = with_x.join(split, [with_x["coin"] == split["coin"], with_x["timeframe"] == split["timeframe"],
-                            with_x["timestamp"] == split["target_ts"]]).select(
-        with_x["coin"], with_x["timeframe"], "target_ts", "set", "close", "x")
-    j = s.join(models, list(SERIES))
-    z = predict_scaled(_scale(F.col("x"), F.col("lo"), F.col("hi")), F.col("weights"), F.col("bias"))
-    return j.select(*SERIES, "target_ts", "set", F.col("close").alias("y_true"),
-                    inverse_scale(z, F.col("lo"), F.col("hi")).alias("y_pred"))
+    blocks = _scaled_blocks(ohlcv, models, window, block_rows)
+    keys = [*SERIES, "_blk"]
+    per_block = blocks.select(*keys).distinct().join(models.select(*SERIES, "weights", "bias", "lo", "hi"), list(SERIES))
+    per_block = per_block.toDF(*per_block.columns)  # columns of its own, apart from those of `blocks`
+
+    def score(key, model: pd.DataFrame, bars: pd.DataFrame) -> pd.DataFrame:
+        targets, x = _windows(bars, window)
+        held = targets["set"].isin(["val", "test"]).to_numpy()
+        m, targets = model.iloc[0], targets[held]
+        z = run_network(x[held]) @ np.append(m["weights"], m["bias"])
+        return pd.DataFrame({"coin": key[0], "timeframe": key[1], "target_ts": targets["timestamp"], "set": targets["set"],
+                             "y_true": targets["close"], "y_pred": z * ((m["hi"] - m["lo"]) or 1.0) + m["lo"]})
+
+    return per_block.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInPandas(score, SCORE_SCHEMA)
 
 
 def run_metrics(scores: DataFrame, models: DataFrame, run_id: str, previous: DataFrame | None = None) -> DataFrame:
@@ -168,7 +191,7 @@ def run_metrics(scores: DataFrame, models: DataFrame, run_id: str, previous: Dat
         aggs += [F.sqrt(F.avg(e * e)).alias(f"{name}_rmse"), F.avg(F.abs(e)).alias(f"{name}_mae"),
                  (F.lit(100.0) * F.avg(F.abs(e) / F.greatest(F.abs(y), F.lit(1e-8)))).alias(f"{name}_mape")]
     m = scores.groupBy(*SERIES).agg(*aggs)
-    runs = m.join(models.select(*SERIES, "window", "horizon", "ridge", "train_rows", "warm"), list(SERIES)) \
+    runs = m.join(models.select(*SERIES, "window", "horizon", "steps", "train_rows", "warm"), list(SERIES)) \
         .withColumn("run_id", F.lit(run_id))
     if previous is not None:
         prev = previous.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_runs"))
@@ -205,10 +228,9 @@ def forecast_all(ohlcv: DataFrame, models: DataFrame, quotes: DataFrame, rate: f
         F.sort_array(F.collect_list(F.when(F.col("rn") <= window, F.struct("timestamp", "close")))).alias("last"))
     g = g.where(F.col("n") >= serve_rows)
     j = g.join(models, list(SERIES), "left")
-    x = F.transform("last", lambda p: p["close"])
+    x = F.when(F.size("last") == window, F.transform("last", lambda p: p["close"]))
     z = predict_scaled(_scale(x, F.col("lo"), F.col("hi")), F.col("weights"), F.col("bias"))
-    model_price = F.when(F.col("weights").isNotNull() & (F.size("last") == window), inverse_scale(z, F.col("lo"), F.col("hi")))
-    model_price = finite(model_price)
+    model_price = finite(inverse_scale(z, F.col("lo"), F.col("hi")))
     fallback = momentum(F.col("current_price"), F.col("lagged"))
     return j.select(
         *SERIES, "last_ts", "current_price",

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import models, series
-from tickloom.sources.tables import cut, read_table
+from tickloom.operators.ledgers import append_ledger
+from tickloom.operators.sync import new_ids
+from tickloom.sources.tables import cut, new_output_dir, read_table
 
 OHLCV = ["id", "coin", "timeframe", "timestamp", "open", "high", "low", "close"]
 # The earlier training run that warm-starts the current one uses bars before this time (2024-12-01).
@@ -45,21 +47,26 @@ def run_metrics(spark: SparkSession, root: str, run_id: str = "current") -> Data
     return prior_runs.unionByName(runs)
 
 
-def forecast_all(spark: SparkSession, root: str, logged_at: int | None = None) -> DataFrame:
-    """Forecast every servable series and return the rows appended to the prediction ledger."""
+def forecast_all(spark: SparkSession, root: str, logged_at: int | None = None, ledger: str | None = None) -> DataFrame:
+    """Forecast every servable series, append the rows to a prediction ledger, and return them.
+
+    A run is named by its time (the newest bar's, by default) and logs once: repeated, it returns the rows logged before.
+    Without a `ledger` folder, a new one is made.
+    """
     bars = _ohlcv(spark, root)
     m = cut(trained_models(spark, root))
     quotes = read_table(spark, root, "quote_pages", ["page_id", "provider", "fetched_at", "body"])
     fc = models.forecast_all(bars, m, quotes)
     when = logged_at if logged_at is not None else int(bars.agg(F.max("timestamp")).first()[0] or 0)
     rows = models.as_prediction_rows(fc, when)
-    from tickloom.operators.sync import new_ids
-    ledger = read_table(spark, root, "predictions", ["id"])
-    return new_ids(rows.withColumn("_one", F.lit(0)), ledger, ["coin", "timeframe"], "_one").select("id", *rows.columns)
+    known = read_table(spark, root, "predictions", ["id"])
+    rows = new_ids(rows.withColumn("_one", F.lit(0)), known, ["coin", "timeframe"], "_one").select("id", *rows.columns)
+    ledger = ledger or new_output_dir(spark, "predictions")
+    append_ledger(rows, ledger, f"run-{when}")
+    return spark.read.parquet(f"{ledger.rstrip('/')}/batch=run-{when}")
 
 
 def stream_forecasts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    from tickloom.sources.tables import new_output_dir
     from tickloom.streaming import jobs as streams
     m = cut(trained_models(spark, root))
     quotes = read_table(spark, root, "quote_pages", ["page_id", "provider", "fetched_at", "body"])
