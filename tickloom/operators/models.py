@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tickloom.functions.parsing import finite
 from tickloom.operators.blocks import BLOCK_ROWS, with_context
@@ -144,7 +145,7 @@ def train_forecasters(ohlcv: DataFrame, eligible: DataFrame, prior: DataFrame |
         lambda key, m, s: _train_series(key, m, s, window), MODEL_SCHEMA)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def predict_scaled(x: pd.Series, weights: pd.Series, bias: pd.Series) -> pd.Series:
     """The network's next value after each window of scaled closes; null without a model. Windows have equal lengths."""
     out = np.full(len(x), np.nan)
