@@ -252,6 +252,17 @@ def test_license_notices(spark, empty):
     assert license_scan.license_notices(empty).count() == 0
 
 
+def test_bundled_notices(spark):
+    """Each notice is found where it stands, though the words of some are common in other texts."""
+    notices = [notice for _, notice, _ in license_scan.TEMPLATES]
+    texts = ["\n".join(notices), *(f"{i} apache mozilla lesser public general license version" for i in range(5))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.text_md5, r.label, r.at): r.share for r in license_scan.license_notices(docs).collect()}
+    whole = hashlib.md5(texts[0].encode()).hexdigest()
+    at = [sum(len(n.split()) for n in notices[:i]) for i in range(len(notices))]
+    assert got == {(whole, label, at[i]): 1 for i, (label, *_) in enumerate(license_scan.TEMPLATES)}
+
+
 def test_fingerprints_follow_edits(spark, docs, empty):
     def printed(rows):
         return by_id(fingerprints.with_fingerprint(rows, "text", "print"))

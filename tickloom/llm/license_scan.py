@@ -1,13 +1,13 @@
 """Find licence notices in texts by a positional index of rare words.
 
-Templates of notices are indexed by their words and positions. A text's licence words with the highest inverse document
-frequency look up that index; places where several words lie as far apart as in a template make it a candidate,
-and it holds if the template's key phrase stands there in full. Phrases that alone name a licence are found directly.
+Templates of notices are indexed by their words and positions. The word of a template's key phrase with the highest inverse
+document frequency looks up the places where the notice may stand. It holds if all licence words of the
+key phrase stand there; all licence words around it count for its share. Phrases that alone name a licence are found directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.matches import located_matches
@@ -35,8 +35,6 @@ TEMPLATES = [
 ]
 #: Words too common to look up.
 COMMON = set("0 2 3 4 a and any are by for free in is of or person source terms the this to under use v with without".split())
-#: How many of a text's rarest licence words are looked up.
-LOOKED_UP = 12
 
 
 def phrase_pattern(phrases) -> str:
@@ -53,27 +51,34 @@ def license_notices(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Document frequencies come from all rows. Null and empty texts, and texts without licence words, give no rows.
     """
-    postings = [(i, label, w, p, w in key.split()) for i, (label, notice, key) in enumerate(TEMPLATES)
+    def table(rows: list[tuple], *names: str) -> DataFrame:
+        """A few rows to broadcast, made by Spark alone."""
+        rows = (F.struct(*(F.lit(v).alias(n) for n, v in zip(names, r))) for r in rows)
+        return F.broadcast(docs.sparkSession.range(1).select(F.inline(F.array(*rows))))
+
+    postings = [(i, w, p, w in key.split()) for i, (_, notice, key) in enumerate(TEMPLATES)
                 for p, w in enumerate(notice.split()) if w not in COMMON]
-    vocabulary = sorted({w for _, _, w, _, _ in postings})
     docs = docs.select(F.md5(F.col(text).cast("binary")).alias("text_md5"), F.col(text).alias("_text_"))
-    found = located_matches(docs, ["text_md5"], "_text_", {"word": (phrase_pattern(vocabulary), 0)}, length=lambda c: count_words(F.col(c)))
-    found = cut(found.select("text_md5", F.lower("match").alias("word"), F.col("start").alias("position")))
-
-    # One row per licence word, so always small enough to broadcast; the rarest first.
-    frequency = found.groupBy("word").agg(F.count_distinct("text_md5").alias("texts"))
-    rarity = frequency.select("word", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("texts", "word")).alias("rarity"))
-    rarest = found.distinct().join(F.broadcast(rarity), "word").withColumn(
-        "order", F.dense_rank().over(Window.partitionBy("text_md5").orderBy("rarity"))).where(F.col("order") <= LOOKED_UP)
-    entries = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(w).alias("w"), F.lit(p).alias("p"), F.lit(k).alias("key"))
-                        for i, label, w, p, k in postings))
-    hits = rarest.select("text_md5", "word", "position", F.explode(F.filter(entries, lambda e: e["w"] == F.col("word"))).alias("e"))
-    placed = hits.groupBy("text_md5", "e.template", "e.label", (F.col("position") - F.col("e.p")).alias("at")).agg(
-        F.count("*").alias("n"), F.count_if("e.key").alias("keys"))
-    of = lambda i, key: sum(1 for t, _, _, _, k in postings if t == i and (k or not key))
-    total, keys = (F.array(*(F.lit(of(i, key)) for i in range(len(TEMPLATES)))) for key in (False, True))
-    whole = placed.where(F.col("keys") == F.get(keys, F.col("template")))
-    return whole.select("text_md5", "label", "at", (F.col("n") / F.get(total, F.col("template"))).alias("share"))
+    found = located_matches(docs, ["text_md5"], "_text_", {"word": (phrase_pattern(sorted({w for _, w, *_ in postings})), 0)},
+                            length=lambda c: count_words(F.col(c)))
+    found = cut(found.select("text_md5", F.lower("match").alias("word"), F.col("start").alias("position"))).distinct()
+
+    # One row per licence word, so always small enough for the driver. Each template is looked up by the rarest word of its key phrase.
+    texts = {r.word: r.texts for r in found.groupBy("word").agg(F.count_distinct("text_md5").alias("texts")).collect()}
+    rarest = {i: min((texts.get(w, 0), w, p) for t, w, p, k in postings if t == i and k)[2] for i in range(len(TEMPLATES))}
+    columns = ["template", "word", "p", "key"]
+    place = ["text_md5", "template", (F.col("position") - F.col("p")).alias("at")]
+    rare = table([x for x in postings if x[2] == rarest[x[0]]], *columns)
+    candidates = found.join(rare, "word").select(*place)
+
+    # All words of the text count at a candidate place; those of the key phrase must all be there.
+    hits = found.join(table(postings, *columns), "word").select(*place, "key")
+    placed = hits.join(candidates, ["text_md5", "template", "at"], "left_semi").groupBy("text_md5", "template", "at").agg(
+        F.count("*").alias("n"), F.count_if("key").alias("keys"))
+    of = lambda i, key: sum(1 for t, _, _, k in postings if t == i and (k or not key))
+    about = table([(i, label, of(i, False), of(i, True)) for i, (label, *_) in enumerate(TEMPLATES)], "template", "label", "total", "keys_total")
+    whole = placed.join(about, "template").where(F.col("keys") == F.col("keys_total"))
+    return whole.select("text_md5", "label", "at", (F.col("n") / F.col("total")).alias("share"))
 
 
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
