@@ -263,6 +263,16 @@ def test_bundled_notices(spark):
     assert got == {(whole, label, at[i]): 1 for i, (label, *_) in enumerate(license_scan.TEMPLATES)}
 
 
+def test_license_versions(spark):
+    texts = ["Licensed under the Apache License, Version 2.0; Mozilla Public License, v. 2.0", "Licensed under the Apache License, Version 1.1",
+             "subject to the terms of the Mozilla Public License 1.1", "Mozilla Public License Version 2.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = collections.defaultdict(set)
+    for r in license_scan.license_notices(docs).collect():
+        got[r.text_md5].add(r.label)
+    assert [got[hashlib.md5(t.encode()).hexdigest()] for t in texts] == [{"apache-2.0", "mpl-2.0"}, set(), set(), {"mpl-2.0"}]
+
+
 def test_fingerprints_follow_edits(spark, docs, empty):
     def printed(rows):
         return by_id(fingerprints.with_fingerprint(rows, "text", "print"))

@@ -1,12 +1,14 @@
 """Find licence notices in texts by a positional index of rare words.
 
 Templates of notices are indexed by their words and positions. The word of a template's key phrase with the highest inverse
-document frequency looks up the places where the notice may stand. It holds if all licence words of the
-key phrase stand there; all licence words around it count for its share. Phrases that alone name a licence are found directly.
+document frequency looks up the places where the notice may stand. It holds if the key phrase stands there in full, with its
+common words and version; all licence words around it count for its share. Phrases that alone name a licence are found directly.
 """
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ WORD = f"[^{GAP}]+"
 #: Phrases that name a licence by themselves, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as their licences word them: label, notice, key phrase.
+#: Notices as their licences word them: label, notice, key phrase. A key phrase begins with a word that isn't in COMMON.
 TEMPLATES = [
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
@@ -28,7 +30,9 @@ TEMPLATES = [
     ("gpl", "licensed under the gnu general public license version 3", "gnu general public license"),
     ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     ("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license 2 0", "mozilla public license 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
@@ -56,26 +60,37 @@ def license_notices(docs: DataFrame, text: str = "text") -> DataFrame:
         rows = (F.struct(*(F.lit(v).alias(n) for n, v in zip(names, r))) for r in rows)
         return F.broadcast(docs.sparkSession.range(1).select(F.inline(F.array(*rows))))
 
-    postings = [(i, w, p, w in key.split()) for i, (_, notice, key) in enumerate(TEMPLATES)
-                for p, w in enumerate(notice.split()) if w not in COMMON]
+    postings = []
+    for i, (_, notice, key) in enumerate(TEMPLATES):
+        words, phrase = notice.split(), key.split()
+        begin = len(notice[:f" {notice} ".index(f" {key} ")].split())
+        for p, w in enumerate(words):
+            if w not in COMMON:
+                in_key = begin <= p < begin + len(phrase)
+                follow = list(takewhile(COMMON.__contains__, words[p + 1 : begin + len(phrase)])) if in_key else []
+                postings.append((i, w, p, in_key, "".join(f"{x} " for x in follow)))
+    # With each licence word goes the run of common words after it, as far as a key phrase may need it.
+    longest = max(follow.count(" ") for *_, follow in postings)
+    run = f"(?i)^[{GAP}]+(?:(?:{'|'.join(sorted(COMMON))})(?![^{GAP}])[{GAP}]*){{0,{longest}}}"
+    common_after = lambda c: F.concat(F.lower(F.trim(F.regexp_replace(F.regexp_extract(c, run, 0), f"[{GAP}]+", " "))), F.lit(" "))
     docs = docs.select(F.md5(F.col(text).cast("binary")).alias("text_md5"), F.col(text).alias("_text_"))
     found = located_matches(docs, ["text_md5"], "_text_", {"word": (phrase_pattern(sorted({w for _, w, *_ in postings})), 0)},
-                            length=lambda c: count_words(F.col(c)))
-    found = cut(found.select("text_md5", F.lower("match").alias("word"), F.col("start").alias("position"))).distinct()
+                            length=lambda c: count_words(F.col(c)), after=common_after)
+    found = cut(found.select("text_md5", F.lower("match").alias("word"), F.col("start").alias("position"), "after")).distinct()
 
     # One row per licence word, so always small enough for the driver. Each template is looked up by the rarest word of its key phrase.
     texts = {r.word: r.texts for r in found.groupBy("word").agg(F.count_distinct("text_md5").alias("texts")).collect()}
-    rarest = {i: min((texts.get(w, 0), w, p) for t, w, p, k in postings if t == i and k)[2] for i in range(len(TEMPLATES))}
-    columns = ["template", "word", "p", "key"]
+    rarest = {i: min((texts.get(w, 0), w, p) for t, w, p, k, _ in postings if t == i and k)[2] for i in range(len(TEMPLATES))}
+    columns = ["template", "word", "p", "key", "follow"]
     place = ["text_md5", "template", (F.col("position") - F.col("p")).alias("at")]
     rare = table([x for x in postings if x[2] == rarest[x[0]]], *columns)
-    candidates = found.join(rare, "word").select(*place)
+    candidates = found.join(rare, "word").where(F.col("after").startswith(F.col("follow"))).select(*place)
 
-    # All words of the text count at a candidate place; those of the key phrase must all be there.
-    hits = found.join(table(postings, *columns), "word").select(*place, "key")
+    # All words of the text count at a candidate place; the key phrase must be whole, common words included.
+    hits = found.join(table(postings, *columns), "word").select(*place, (F.col("key") & F.col("after").startswith(F.col("follow"))).alias("key"))
     placed = hits.join(candidates, ["text_md5", "template", "at"], "left_semi").groupBy("text_md5", "template", "at").agg(
         F.count("*").alias("n"), F.count_if("key").alias("keys"))
-    of = lambda i, key: sum(1 for t, _, _, k in postings if t == i and (k or not key))
+    of = lambda i, key: sum(1 for t, _, _, k, _ in postings if t == i and (k or not key))
     about = table([(i, label, of(i, False), of(i, True)) for i, (label, *_) in enumerate(TEMPLATES)], "template", "label", "total", "keys_total")
     whole = placed.join(about, "template").where(F.col("keys") == F.col("keys_total"))
     return whole.select("text_md5", "label", "at", (F.col("n") / F.col("total")).alias("share"))
