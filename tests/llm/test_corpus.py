@@ -241,6 +241,17 @@ def test_secrets_by_ownership(spark):
     assert clean[10].text == f"see {copied} [secret]"
 
 
+def test_secret_repeated_by_one_owner(spark):
+    """All credentials here are made up for the test."""
+    repeated, copied, shared, spread = "q7Zk29fLmX81bTnWv4Rs0c", "w3Rt58hNpQ62cYmKx9Vd1e", "Ab1cD2eF3gH4iJ5kL6mN7o", "Ex4mpleKey9876543210abcd"
+    rows = [(f"file {i} {repeated}", "a") for i in range(9)] + [(f"copy {copied}", "a")] * 9
+    rows += [(f"same {shared}", f"owner{i % 2}") for i in range(9)] + [(f"file {i} {spread}", f"owner{i % 2}") for i in range(9)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    text = {hashlib.md5(t.encode()).hexdigest(): t for t, _ in rows}
+    found = collections.Counter(text[r.text_md5][r.start : r.end] for r in secret_scan.find_secrets(docs, "text", "source", "doc_id").collect())
+    assert found == {repeated: 9, copied: 1, shared: 1}
+
+
 def test_license_notices(spark, empty):
     texts = ["Released under the\nMIT License.", "an MIT student holds a license", "Licensed under CC BY-NC 4.0.", "GNU *General* Public--License!", None, "",
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"]

@@ -1,8 +1,9 @@
 """Find secrets in texts and tell live-looking credentials from widely copied examples.
 
 Patterns find assignments, access keys and long hexadecimal runs. Beyond these, any long mixed run of letters and
-digits is a candidate. Candidates are counted over the corpus by distinct owners and repositories: one that many
-owners hold is an example copied around; one that stays with its owner looks live and is reported too.
+digits is a candidate. Candidates are counted over the corpus by distinct owners: one that many owners hold is an example
+copied around; one that stays with its owner looks live and is reported too, however often the owner repeats it. Where a
+few owners share one, the number of repositories decides.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ CANDIDATE = r"[A-Za-z0-9_-]{20,}"
 def find_secrets(docs: DataFrame, text: str, owner: str, repository: str, most_owners: int = 2, most_repositories: int = 5) -> DataFrame:
     """Spans of each distinct text with any: `text_md5`, `kind`, `start`, `end` (characters, exclusive), no row twice.
 
-    Kinds are those of PATTERNS, and `live` for candidates held by at most `most_owners` owners and `most_repositories`
-    repositories. A null owner or repository counts as one of its own. Null and empty texts have no spans.
+    Kinds are those of PATTERNS, and `live` for candidates that a single owner holds, or at most `most_owners` owners in at
+    most `most_repositories` repositories. Of repositories with equal texts, one counts. A null owner or repository counts as
+    one of its own. Null and empty texts have no spans.
     """
     docs = docs.select(F.col(text).alias("_text_"), F.md5(F.col(text).cast("binary")).alias("text_md5"),
                        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"))
@@ -38,9 +40,10 @@ def find_secrets(docs: DataFrame, text: str, owner: str, repository: str, most_o
     found = cut(found.where(passes).select("text_md5", "owner", "repository", "kind", "start", "end", F.sha2("value", 256).alias("value_hash")))
 
     candidates = found.where("kind = 'live'")
-    held = lambda by: candidates.select("value_hash", by).distinct().groupBy("value_hash").agg(F.count("*").alias(by))
-    live = (held("owner").where(F.col("owner") <= most_owners).join(held("repository").where(F.col("repository") <= most_repositories), "value_hash")
-            .select("value_hash"))
+    held = lambda rows, by: rows.select("value_hash", by).distinct().groupBy("value_hash").agg(F.count("*").alias(by))
+    unequal = candidates.groupBy("value_hash", "text_md5").agg(F.min("repository").alias("repository"))
+    live = (held(candidates, "owner").where(F.col("owner") <= most_owners).join(held(unequal, "repository"), "value_hash")
+            .where((F.col("owner") == 1) | (F.col("repository") <= most_repositories)).select("value_hash"))
     spans = found.where("kind != 'live'").unionByName(candidates.join(live, "value_hash", "left_semi").select(found.columns))
     return spans.select("text_md5", "kind", "start", "end").distinct()
 
