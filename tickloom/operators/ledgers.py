@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formatting import amount_text, grouped_decimal_text, quantity_text
-from tickloom.functions.parsing import instant_from_local_text
+from tickloom.functions.parsing import WHITE_SPACE, instant_from_local_text
 from tickloom.operators.ranking import top_k
 from tickloom.operators.series import trend
 
@@ -85,9 +85,10 @@ def format_amount(trades: DataFrame) -> DataFrame:
 
 def normalize_users(users: DataFrame) -> DataFrame:
     """Normalised email and name, email form check, and a flag for shared normalised emails."""
-    email = F.lower(F.trim("email"))
-    name = F.trim("name")
-    local = F.trim(F.split_part(email, F.lit("@"), F.lit(1)))
+    strip = lambda c: F.trim(c, F.lit(WHITE_SPACE))
+    email = F.lower(strip("email"))
+    name = strip("name")
+    local = strip(F.split_part(email, F.lit("@"), F.lit(1)))
     u = users.select("id", email.alias("email_norm"),
                      F.when(name.isNull() | (name == ""), local).otherwise(name).alias("name_norm"))
     counts = u.where(F.col("email_norm").isNotNull()).groupBy("email_norm").agg(F.count(F.lit(1)).alias("n"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import cleaning, market, series, ticks
 from tickloom.sources.bar_files import read_aliases, read_bar_files
-from tickloom.sources.tables import cut, read_table
+from tickloom.sources.tables import cut, new_output_dir, read_table
 
 OHLCV = ["id", "coin", "timeframe", "timestamp", "open", "high", "low", "close"]
 
@@ -488,3 +488,41 @@ def gap_report(spark: SparkSession, root: str) -> DataFrame:
 def live_corrections(spark: SparkSession, root: str) -> DataFrame:
     from tickloom.operators import quality
     return quality.live_corrections(read_bar_files(spark, root, ["path", "line_no", "timestamp", "close"]))
+
+
+# -- users' accounts ----------------------------------------------------------
+
+def settle_predictions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check every logged prediction against the bar it forecast.
+
+    Writes the ledger with `is_correct` filled in to `<out>/ledger` and the share of right ones per coin and timeframe to
+    `<out>/hit_rates`; `out` is a new folder unless one is given.
+    """
+    from tickloom.operators import accounts
+    out = out or new_output_dir(spark, "settled")
+    ledger = read_table(spark, root, "predictions")
+    settled = accounts.settle_predictions(ledger.drop("is_correct"), _ohlcv(spark, root))
+    settled.write.parquet(f"{out}/ledger")
+    settled = spark.read.parquet(f"{out}/ledger")
+    accounts.hit_rates(settled).write.parquet(f"{out}/hit_rates")
+    return settled.select("id", "coin", "timeframe", "target_ts", "actual_price", "is_correct", "error_pct")
+
+
+def value_positions(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import accounts
+    return accounts.value_positions(read_table(spark, root, "trades"), _quotes(spark, root))
+
+
+def export_user_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Everything stored about each user, also written as one JSON document per user to `out` (a new folder by default)."""
+    from tickloom.operators import accounts
+    exported = cut(accounts.export_user_data(*(read_table(spark, root, t) for t in ("users", "logins", "predictions", "trades"))))
+    exported.write.json(out or new_output_dir(spark, "user-export"), ignoreNullFields=False)
+    return exported
+
+
+def mean_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Mean request duration per handler over the last minute, at every scrape."""
+    from tickloom.operators import metrics
+    from tickloom.sources.metrics import parse_metric_samples
+    return metrics.mean_latency(parse_metric_samples(read_table(spark, root, "metric_lines")))

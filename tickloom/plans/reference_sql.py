@@ -1,9 +1,10 @@
 """DuckDB SQL stating what some queries return, over views named after the tables."""
 
 from tickloom.functions import formatting
-from tickloom.operators import cleaning, features, ledgers, market, metrics, quality, series, sync, ticks
+from tickloom.operators import accounts, cleaning, features, ledgers, market, metrics, quality, series, sync, ticks
 
 QUERIES = {
+    "settle_predictions": accounts.SETTLE_PREDICTIONS_SQL,
     "momentum_forecast": series.MOMENTUM_FORECAST_SQL,
     "volatility_confidence": series.VOLATILITY_CONFIDENCE_SQL,
     "eligible_series": series.ELIGIBLE_SERIES_SQL,
