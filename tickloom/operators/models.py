@@ -240,11 +240,14 @@ def forecast_all(ohlcv: DataFrame, models: DataFrame, quotes: DataFrame, rate: f
         confidence(volatility(F.col("sd"), F.col("mean"))).alias("confidence"))
 
 
-def as_prediction_rows(forecasts: DataFrame, logged_at_epoch: int, user_id: str = "system") -> DataFrame:
-    """Forecasts in the prediction-ledger layout (timestamp as naive local IST text)."""
+def as_prediction_rows(forecasts: DataFrame, logged_at_epoch: int, user_id: str = "system", keep=()) -> DataFrame:
+    """Forecasts in the prediction-ledger layout (timestamp as naive local IST text), with the columns `keep`.
+
+    Forecasts that name the user who asked keep that name.
+    """
     from tickloom.functions.parsing import ntz_from_epoch
     local = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Kolkata"), ntz_from_epoch(F.lit(logged_at_epoch)))
     return forecasts.select(
-        F.lit(user_id).alias("user_id"), "coin", "timeframe", "current_price", "predicted_price", "confidence",
+        *keep, "user_id" if "user_id" in forecasts.columns else F.lit(user_id).alias("user_id"), "coin", "timeframe", "current_price", "predicted_price", "confidence",
         F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         F.lit(None).cast("boolean").alias("is_correct"), "method")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import models, series
+from tickloom.operators import horizons, models, series
 from tickloom.operators.ledgers import append_ledger
 from tickloom.operators.sync import new_ids
+from tickloom.sources.storage import list_names
 from tickloom.sources.tables import cut, new_output_dir, read_table
 
 OHLCV = ["id", "coin", "timeframe", "timestamp", "open", "high", "low", "close"]
@@ -72,3 +73,23 @@ def stream_forecasts(spark: SparkSession, root: str, state_dir: str | None = Non
     quotes = read_table(spark, root, "quote_pages", ["page_id", "provider", "fetched_at", "body"])
     return streams.stream_forecasts(spark, root, state_dir or new_output_dir(spark, "stream_forecasts"),
                                     _ohlcv(spark, root), m, quotes, read_table(spark, root, "predictions", ["id"]))
+
+
+def serve_forecast_requests(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Answer every waiting forecast request at the horizon that it asks for.
+
+    Answers go to the prediction ledger `ledger` (a new folder by default) with their request's id. Requests that the ledger
+    already holds aren't logged again. Only series that are asked for are trained.
+    """
+    bars = _ohlcv(spark, root)
+    requests = cut(horizons.parse_requests(read_table(spark, root, "forecast_requests")))
+    asked = bars.join(requests.select("coin", "timeframe").distinct(), ["coin", "timeframe"], "left_semi")
+    answers = cut(horizons.answer_requests(requests, asked, cut(horizons.train_horizons(asked))))
+    ledger = (ledger or new_output_dir(spark, "predictions")).rstrip("/")
+    new = answers.where("status = 'ok'").withColumnRenamed("last_close", "current_price")
+    rows = models.as_prediction_rows(new, int(bars.agg(F.max("timestamp")).first()[0] or 0), keep=("request_id",))
+    runs = [n for n in list_names(spark, ledger) if n.startswith("batch=")]
+    if runs:
+        rows = rows.join(spark.read.parquet(ledger).select("request_id"), "request_id", "left_anti")
+    append_ledger(rows, ledger, f"requests-{len(runs)}")
+    return answers.select("request_id", "coin", "status", "steps", "last_close", "target_ts", "momentum", "method", "predicted_price")
