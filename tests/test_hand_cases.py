@@ -270,17 +270,6 @@ def test_append_ledger_is_idempotent_per_batch(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_read_bar_csv_skips_merged(spark, tmp_path):
-    from tickloom.sources.bar_files import read_bar_csv
-    d = tmp_path / "data" / "raw" / "hourly"
-    d.mkdir(parents=True)
-    header = "UNIT,TIMESTAMP,TYPE,MARKET,INSTRUMENT,OPEN,HIGH,LOW,CLOSE,VOLUME,DATE,DATE_UTC,DATE_IST,CRYPTOCURRENCY\n"
-    (d / "aaa_hourly.csv").write_text(header + "HOUR,100,1,m,AAA-USD,1,2,0.5,x,,,,,\n")
-    (d / "merged_hourly_000.csv").write_text(header + "HOUR,100,1,m,AAA-USD,1,2,0.5,1.5,,,,,Aaa\n")
-    rows = read_bar_csv(spark, str(tmp_path / "data")).collect()
-    assert len(rows) == 1 and rows[0].CLOSE == "x" and rows[0].path.endswith("aaa_hourly.csv")
-
-
 def test_snapshots_switch_and_skip_applied_batches(spark, tmp_path):
     from tickloom.operators.sync import current_snapshot, write_snapshot
     root = str(tmp_path / "serving")

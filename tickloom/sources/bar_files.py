@@ -7,6 +7,9 @@ operators type cells with null-on-failure parsing.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,17 +33,39 @@ def read_bar_files(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
-def read_bar_csv(spark: SparkSession, paths, header: bool = True, glob: str = "*.csv") -> DataFrame:
-    """Read landed CSV files themselves with an all-text schema, keeping the file path.
+def header_layouts(spark: SparkSession, paths, glob: str = "*.csv", skip: str | None = None) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files below `paths` by the column names in their first line, trimmed and lower-cased.
 
-    Files are picked by `glob`; files whose name contains 'merged' are skipped
-    using the file metadata column, so the filter costs no extra listing.
+    Files whose name contains `skip`, in any case, are left out. The names and paths of all files reach the driver, as for any read.
+    """
+    lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True).text(paths)
+    if skip:
+        lines = lines.where(~F.lower("_metadata.file_name").contains(skip.lower()))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    first = lines.select(F.col("_metadata.file_path").alias("path"), "value", place.alias("place")).groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for r in first.orderBy("path").collect():
+        names = tuple(n.strip().lower() for n in next(csv.reader([r["header"].lstrip("\ufeff")]), []))
+        layouts.setdefault(names, []).append(unquote(r["path"]))
+    return layouts
+
+
+def read_bar_csvs(spark: SparkSession, paths, glob: str = "*.csv", skip: str | None = None) -> DataFrame:
+    """Read landed bar CSV files into `path` and BAR_CELLS, whatever the order and case of their headers.
+
+    There is one read per header layout, with cells matched by name. Columns that a file lacks are null and others are ignored; of a
+    repeated name the first column counts. Cells stay unchanged text, with their blanks, quotes and line breaks; an empty cell is null.
+    A file is read by one task, since line breaks in cells forbid to split it. Without files the result is empty.
     """
-    cells = T.StructType([T.StructField(c.upper(), T.StringType()) for c in BAR_CELLS])
-    df = (spark.read.schema(cells).option("header", header).option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", True).csv(paths))
-    df = df.where(~F.lower(F.col("_metadata.file_name")).contains("merged"))
-    return df.withColumn("path", F.col("_metadata.file_path"))
+    out = None
+    for names, files in header_layouts(spark, paths, glob, skip).items():
+        known = {n: i for i, n in reversed(list(enumerate(names))) if n in BAR_CELLS}
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+        read = spark.read.schema(schema).csv(files, header=True, multiLine=True, quote='"', escape='"', recursiveFileLookup=True)
+        rows = read.select(F.col("_metadata.file_path").alias("path"), *(
+            (F.nullif(f"c{known[c]}", F.lit("")) if c in known else F.lit(None).cast("string")).alias(c) for c in BAR_CELLS))
+        out = rows if out is None else out.unionByName(rows)
+    return out if out is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in ("path", *BAR_CELLS)))
 
 
 def file_name(path="path") -> Column:
