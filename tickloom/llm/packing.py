@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -25,6 +26,9 @@ from tickloom.sources.tables import cut, read_table
 CHUNK_ROWS = 20_000
 #: How byte-level tokenizers split a text into words.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+BLANK_LIMIT = 10_000
+#: Python also takes the four information separators for white space.
+LONG_BLANK = re.compile(r"(?:(?![\x1c-\x1f])\s){%d,}" % BLANK_LIMIT)
 
 
 def byte_tokenizer(definition: str):
@@ -47,6 +51,21 @@ def byte_tokenizer(definition: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoding, text: str) -> np.ndarray:
+    """The ids of a text. Long runs of white space are encoded apart, for the splitting pattern can't take them in.
+
+    Such a run is one word; before other text its last character belongs to what follows.
+    """
+    parts, at = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) > BLANK_LIMIT else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"),
+                  np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32)]
+        at = end
+    last = encoding.encode_to_numpy(text[at:], allowed_special="all")
+    return np.concatenate([*parts, last]) if parts else last
+
+
 def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, capacity: int = 1024, end_id: int = 2,
                  with_ids: bool = True, column: str = "text") -> DataFrame:
     """Tokenize each text (null: empty), add `end_id`, and cut what exceeds `capacity` into pieces, a shorter one first.
@@ -66,7 +85,7 @@ def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, capacity: int
             for low, high, _, _ in blocks(texts):
                 rows = []
                 for i, text in enumerate(texts.slice(low, high - low).fill_null("").to_pylist(), low):
-                    ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end_id.to_bytes(4, "little")
+                    ids = token_ids(encoding, text).astype("<u4").tobytes() + end_id.to_bytes(4, "little")
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -182,6 +201,10 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_table(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024) -> DataFrame:
+    """Tokenize documents and pack their pieces; one row per piece.
+
+    Null and empty texts have one piece, the end token. Repeated rows are packed one by one, and an empty table stays empty.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(cut(token_pieces(docs, ["doc_id"], tokenizer, capacity, with_ids=False)), capacity)
 

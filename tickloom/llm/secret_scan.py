@@ -55,12 +55,12 @@ def redact(docs: DataFrame, spans: DataFrame, text: str = "text", mark: str = "[
              .withColumn("joined", (F.col("start") < F.col("done")) & (F.col("done") > 0)))
     # The text before each span, its mark, and in the end what follows the last one.
     part = F.struct(F.greatest("start", "done").alias("start"), "end", "done", "joined")
-    cuts = apart.groupBy("text_md5").agg(F.sort_array(F.collect_list(part)).alias("_cuts"))
+    cuts = apart.groupBy(F.col("text_md5").alias("_md5")).agg(F.sort_array(F.collect_list(part)).alias("_cuts"))
     piece = lambda c: F.concat(F.substring(F.col(text), (c["done"] + 1).cast("int"), (c["start"] - c["done"]).cast("int")),
                                F.when(c["joined"], "").otherwise(mark))
     rest = F.substring(F.col(text), (F.array_max(F.col("_cuts.end")) + 1).cast("int"), F.lit((1 << 31) - 1))
     clean = F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(F.concat(F.array_join(F.transform("_cuts", piece), ""), rest))
-    keyed = docs.withColumn("_md5", F.md5(F.col(text).cast("binary"))).join(cuts, F.col("_md5") == F.col("text_md5"), "left")
+    keyed = docs.withColumn("_md5", F.md5(F.col(text).cast("binary"))).join(cuts, "_md5", "left")
     return keyed.withColumn(text, clean).select(*docs.columns)
 
 
