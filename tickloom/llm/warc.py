@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.tables import cut, new_output_dir, read_table
+from tickloom.llm.lookup import salted_join
+from tickloom.sources.tables import bounded_broadcast, cut, new_output_dir, read_table
 
 END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -29,7 +30,7 @@ def resolve_revisits(pages: DataFrame, key: str, payload: str, least_bytes: int
     headers = cut(pages.select(F.col(key), F.sha1(binary).alias("payload_digest"), F.octet_length(binary).cast("long").alias("payload_bytes")))
     large = headers.where(F.col("payload_bytes") >= least_bytes)
     latest = large.groupBy("payload_digest").agg(F.max(key).alias("_latest"), F.min(key).alias("_first")).where("_first < _latest")
-    resolved = headers.join(latest.drop("_first"), "payload_digest", "left")
+    resolved = salted_join(headers, latest.drop("_first"), "payload_digest", [key], "left")
     revisit = F.col("_latest").isNotNull() & ~F.col(key).eqNullSafe(F.col("_latest"))
     return resolved.select(key, "payload_digest", "payload_bytes", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
                            F.when(revisit, F.col("_latest")).alias("refers_to"))
@@ -43,15 +44,17 @@ def write_archives(pages: DataFrame, headers: DataFrame, path: str, key: str = "
                    file_bytes: int = 32 << 20, date: datetime.datetime | None = None) -> None:
     """Write one record per page to archives of about `file_bytes` below a new `path`.
 
-    `headers` come from `resolve_revisits`. Pages whose key repeats share the first one's header. White space in URLs is
-    percent-encoded, and a missing URL gives way to the record's own name.
+    `headers` come from `resolve_revisits`. Only those of revisits meet the pages, so bodies stay where they were read unless revisits are too
+    many to broadcast. White space in URLs is percent-encoded, and a missing URL gives way to the record's own name.
     """
     stamp = (date or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    files = 1 + (headers.agg(F.coalesce(F.sum("payload_bytes"), F.lit(0))).first()[0] // file_bytes)
-    headers = headers.groupBy(F.col(key).alias("_key"), "payload_digest").agg(F.first("record_type").alias("record_type"), F.first("refers_to").alias("refers_to"))
+    rows, size = headers.agg(F.count("*"), F.coalesce(F.sum("payload_bytes"), F.lit(0))).first()
+    per_file = max(1, rows * file_bytes // max(1, size))
+    revisits = headers.where("record_type = 'revisit'").groupBy(F.col(key).alias("_key"), F.col("payload_digest").alias("_same")).agg(F.first("refers_to").alias("refers_to"))
     body = F.coalesce(F.col(payload), F.lit(""))
-    pages = pages.select(key, url, body.alias("_body"), F.sha1(body.cast("binary")).alias("_digest"))
-    rows = pages.join(headers, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("payload_digest")))
+    pages = pages.select(key, url, body.alias("_body"), F.sha1(body.cast("binary")).alias("payload_digest"))
+    rows = pages.join(bounded_broadcast(cut(revisits)), F.col(key).eqNullSafe(F.col("_key")) & (F.col("payload_digest") == F.col("_same")), "left")
+    rows = rows.withColumn("record_type", F.when(F.col("_same").isNotNull(), "revisit").otherwise("response"))
     revisit = F.col("record_type") == "revisit"
     lines = lambda *fields: F.concat_ws("\r\n", *fields)
     http = F.concat(lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"),
@@ -64,8 +67,8 @@ def write_archives(pages: DataFrame, headers: DataFrame, path: str, key: str = "
         F.concat(F.lit("Page-Key: "), F.col(key).cast("string")),
         F.when(revisit, F.concat(F.lit(f"WARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: "), record_id(F.col("refers_to")))),
         F.lit("Content-Type: application/http; msgtype=response"), F.concat(F.lit("Content-Length: "), F.octet_length("block")))
-    records = rows.withColumn("block", block).select(F.concat(head, F.lit(END), "block").alias("value"), F.xxhash64(key).alias("_deal"))
-    records.repartition(files, "_deal").select("value").write.option("lineSep", END).text(path)
+    records = rows.withColumn("block", block).select(F.concat(head, F.lit(END), "block").alias("value"))
+    records.write.option("lineSep", END).option("maxRecordsPerFile", per_file).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
