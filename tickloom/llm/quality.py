@@ -1,7 +1,6 @@
 """Quality rules: fixed limits on a document's words, and an isolation forest on its rule statistics.
 
-Random splits set unusual documents apart after few steps. The forest is fitted on a bounded sample;
-the score from which a document is rejected comes from all labelled rows, so that
+Random splits set unusual documents apart after few steps. Each tree sees a few hundred rows, drawn from all documents; the score from which a document is rejected comes from all labelled rows, so that
 good documents stay.
 """
 
@@ -126,24 +125,28 @@ def forest_score(forest, rows: np.ndarray, sample: int = 256) -> np.ndarray:
     return 2.0 ** (-total / max(1, len(forest)) / float(path_length(sample)))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str], key: str = "doc_id", fit_rows: int = 20_000,
+def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str], key: str = "doc_id", trees: int = 200, tree_rows: int = 256,
                   good_loss: float = 0.002, least_words: int = 10, most_repeats: float = 0.2) -> DataFrame:
     """The columns `keep` and COUNTS with `base_failed`, the forest's `score` and `kept`.
 
     A document fails the fixed rules with under `least_words` words, or more than the share `most_repeats` of them in
-    repeated 5-word windows. The forest learns from `fit_rows` other documents, those with the least hashed keys. A document above
+    repeated 5-word windows. The forest learns from the others: as many rows as its trees can hold, drawn from all of them by a hash, which is
+    also what reaches the driver. A document above
     the threshold goes: the lowest score that rejects at most `good_loss` of all good labelled rows (labels: `key`, `quality` 1 or 0).
     Without good labelled rows only the fixed rules hold. Null or empty texts fail them; an empty table stays empty.
     """
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeats * F.col("n_words"))
     stats = cut(rule_statistics(docs, list(dict.fromkeys([*keep, key]))).withColumn("base_failed", failed))
-    sample = stats.where(~F.col("base_failed")).orderBy(F.xxhash64(key), *COUNTS).limit(fit_rows).select(*rates()).toPandas()
-    forest = fit_forest(sample.to_numpy(float))
+    sound = stats.where(~F.col("base_failed"))
+    chance = (F.pmod(F.xxhash64(key, *COUNTS), F.lit(1 << 30)) + 0.5) / float(1 << 30)
+    drawn = sound.where(chance < trees * tree_rows / max(1, sound.count())).select(key, *COUNTS).distinct()  # a repeated row counts once
+    sample = drawn.select(*rates()).toPandas().sort_values(RATES)
+    forest = fit_forest(sample.to_numpy(float), trees, tree_rows)
 
     @F.pandas_udf("double")
     def score(*columns):
         import pandas as pd
-        return pd.Series(forest_score(forest, np.column_stack([c.to_numpy(float) for c in columns])))
+        return pd.Series(forest_score(forest, np.column_stack([c.to_numpy(float) for c in columns]), tree_rows))
 
     scored = stats.withColumn("score", score(*rates()))
     marks = labels.where("quality = 1").select(F.col(key).alias("_key")).distinct()
