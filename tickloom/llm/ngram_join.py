@@ -8,11 +8,13 @@ Equal sets are joined first.
 Sets that meet under a key aren't all compared with each other, or a large group of edited copies would cost the square
 of its size. Each is compared with the key's hub, the set with the fewest n-grams of its own. Two similar sets that
 aren't both similar to the hub must differ from it in the same way, so their differences from it are indexed
-by prefixes too, and only sets that meet there are compared.
+by prefixes too. Where few sets meet, they are compared with each other. Where many do, they get a hub of their own,
+and so on, until no key is crowded.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 
@@ -30,6 +32,7 @@ from tickloom.sources.tables import cut, read_table
 MOST_MAP_BITS = 30  # 128 MB
 COUNTED_BITS = 34
 GRAM_BYTES = 5
+MEET = 64  # sets that meet are compared with each other up to this number, and with a hub beyond it
 RARE = 16  # an n-gram of more sets counts as frequent
 
 
@@ -258,6 +261,7 @@ def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: int) -> DataFrame:
     """For pairs of a hub `a` and a set `b`: whether they are similar and, where they are `crowded`, what `difference_prefixes` gives.
 
+    `own` counts the n-grams that `b` alone has.
     `seeks` is left empty for similar pairs. Both prefixes hold the upper half of the hashes: a chance match under one hub costs a comparison.
     """
     maps = [pairs.sparkSession.sparkContext.broadcast(m) for m in maps]  # of fixed size
@@ -265,17 +269,19 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: in
 
     def compare(batches):
         for batch in batches:
-            similar, seeks, offers = [], [], []
+            similar, own, seeks, offers = [], [], [], []
             for a, b, crowded, x, y in zip(*(c.to_pylist() for c in batch.columns)):
-                near, seek, offer = difference_prefixes(unpacked_grams(a, x), unpacked_grams(b, y), [m.value for m in maps], num, den)
+                grams = unpacked_grams(b, y)
+                near, seek, offer = difference_prefixes(unpacked_grams(a, x), grams, [m.value for m in maps], num, den)
                 similar.append(near)
+                own.append(int((~in_map(maps[0].value, grams)).sum()) if crowded else 0)
                 seeks.append(seek if crowded and not near else none)
                 offers.append(offer if crowded else none)
             halves = lambda prefixes: pa.array([(p >> np.uint64(32)).astype(np.uint32).view(np.int32) for p in prefixes], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.bool_()), halves(seeks), halves(offers)],
-                                             names=["a", "b", "similar", "seeks", "offers"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.bool_()), pa.array(own, pa.int64()), halves(seeks), halves(offers)],
+                                             names=["a", "b", "similar", "own", "seeks", "offers"])
 
-    return with_grams(pairs.select("a", "b", "crowded"), sets).mapInArrow(compare, "a binary, b binary, similar boolean, seeks array<int>, offers array<int>")
+    return with_grams(pairs.select("a", "b", "crowded"), sets).mapInArrow(compare, "a binary, b binary, similar boolean, own long, seeks array<int>, offers array<int>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
@@ -318,12 +324,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     hubs = entries.groupBy("k").agg(F.min(F.struct("own", "id"))["id"].alias("a"), F.count("*").alias("met")).where("met > 1")
     pairs = entries.join(hubs, "k").where("id != a").groupBy("a", F.col("id").alias("b")).agg((F.max("met") > 2).alias("crowded"))
     pairs = cut(pairs.where(F.col("crowded") | sizes_fit("a", "b", num, den)))
-    compared = cut(compare_with_hubs(pairs, sets, maps, num, den))
-    seeking = compared.select("a", F.col("b").alias("x"), F.explode("seeks").alias("gram"))
-    offering = compared.select("a", F.col("b").alias("y"), F.explode("offers").alias("gram"))
-    met = seeking.join(offering, ["a", "gram"]).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
-    pairs = cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    groups = connected_components(compared.where("similar").select("a", "b").union(verify(pairs, sets, num, den)))
+    links, candidates = [], []
+    while True:
+        compared = cut(compare_with_hubs(pairs, sets, maps, num, den))
+        links.append(compared.where("similar").select("a", "b"))
+        seeking = compared.select("a", F.col("b").alias("x"), "own", F.explode("seeks").alias("gram"))
+        offering = compared.select("a", F.col("b").alias("y"), "own", F.explode("offers").alias("gram"))
+        crowds = cut(offering.groupBy("a", "gram").agg(F.count("*").alias("met")).where(F.col("met") > MEET).select("a", "gram"))
+        few = offering.join(crowds, ["a", "gram"], "left_anti").drop("own")
+        met = seeking.drop("own").join(few, ["a", "gram"]).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
+        candidates.append(cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()))
+        if crowds.isEmpty():
+            break
+        # The members of a crowd come after its hub in the order of `own` and id, so hubs move on and this ends.
+        members = seeking.withColumnRenamed("x", "b").union(offering.withColumnRenamed("y", "b")).join(crowds, ["a", "gram"]).withColumnRenamed("a", "was")
+        hubs = members.groupBy("was", "gram").agg(F.min(F.struct("own", "b"))["b"].alias("a"))
+        pairs = cut(members.join(hubs, ["was", "gram"]).where("a != b").select("a", "b").distinct().withColumn("crowded", F.lit(True)))
+    candidates = cut(functools.reduce(DataFrame.union, candidates).distinct())
+    groups = connected_components(functools.reduce(DataFrame.union, links).union(verify(candidates, sets, num, den)))
 
     # A document without words is alone: its key stands for its set.
     own = F.when(F.col("n") == 0, F.concat(F.lit("alone "), F.coalesce(F.col("key").cast("string"), F.lit(""))).cast("binary")).otherwise(F.col("id"))

@@ -154,7 +154,7 @@ def links_within(group: np.ndarray, distance: int) -> np.ndarray:
 
 def similar_prints(prints: DataFrame, distance: int) -> DataFrame:
     """Links `a`, `b` that connect all distinct fingerprints which differ in at most `distance` bits, directly or by steps."""
-    spark, prints = prints.sparkSession, prints.select("fingerprint")
+    prints = prints.select("fingerprint")
     n = prints.count()
     p = bits_set_together(prints) / max(1, n)
     todo, masks, links = prints.withColumn("mask", F.lit(0).cast("long")), [0], None
@@ -173,8 +173,8 @@ def similar_prints(prints: DataFrame, distance: int) -> DataFrame:
 
     while masks:
         finer = {m: [signed(m % (1 << BITS) | x) for x in group_masks([b for b in range(BITS) if not m >> b & 1], p, n, distance)] for m in masks}
-        plan = spark.createDataFrame([(m, x) for m, more in finer.items() for x in more], "mask long, finer long")
-        keys = todo.join(F.broadcast(plan), "mask").select("fingerprint", F.col("finer").alias("mask"))  # as many rows as there are masks
+        plan = F.create_map(*(x for m, more in finer.items() for x in (F.lit(m), F.array(*map(F.lit, more)))))
+        keys = todo.select("fingerprint", F.explode(plan[F.col("mask")]).alias("mask"))
         keys = keys.withColumn("held", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if links is not None:
             keys = keys.distinct()  # two ways may lead to the same bits
