@@ -32,6 +32,7 @@ from tickloom.sources.tables import cut, read_table
 MOST_MAP_BITS = 30  # 128 MB
 COUNTED_BITS = 34
 GRAM_BYTES = 5
+FEW = 8  # members of a hub up to this number are compared with each other
 MEET = 64  # sets that meet are compared with each other up to this number, and with a hub beyond it
 RARE = 16  # an n-gram of more sets counts as frequent
 
@@ -259,7 +260,7 @@ def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: int) -> DataFrame:
-    """For pairs of a hub `a` and a set `b`: whether they are similar and, where they are `crowded`, what `difference_prefixes` gives.
+    """For pairs of a hub `a` and a set `b`: whether they are similar and, in a `crowd` of 2, what `difference_prefixes` gives.
 
     `own` counts the n-grams that `b` alone has.
     `seeks` is left empty for similar pairs. Both prefixes hold the upper half of the hashes: a chance match under one hub costs a comparison.
@@ -270,18 +271,18 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: in
     def compare(batches):
         for batch in batches:
             similar, own, seeks, offers = [], [], [], []
-            for a, b, crowded, x, y in zip(*(c.to_pylist() for c in batch.columns)):
+            for a, b, crowd, x, y in zip(*(c.to_pylist() for c in batch.columns)):
                 grams = unpacked_grams(b, y)
                 near, seek, offer = difference_prefixes(unpacked_grams(a, x), grams, [m.value for m in maps], num, den)
                 similar.append(near)
-                own.append(int((~in_map(maps[0].value, grams)).sum()) if crowded else 0)
-                seeks.append(seek if crowded and not near else none)
-                offers.append(offer if crowded else none)
+                own.append(int((~in_map(maps[0].value, grams)).sum()) if crowd == 2 else 0)
+                seeks.append(seek if crowd == 2 and not near else none)
+                offers.append(offer if crowd == 2 else none)
             halves = lambda prefixes: pa.array([(p >> np.uint64(32)).astype(np.uint32).view(np.int32) for p in prefixes], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.bool_()), pa.array(own, pa.int64()), halves(seeks), halves(offers)],
-                                             names=["a", "b", "similar", "own", "seeks", "offers"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(similar, pa.bool_()), pa.array(own, pa.int64()), halves(seeks), halves(offers)],
+                                             names=["a", "b", "crowd", "similar", "own", "seeks", "offers"])
 
-    return with_grams(pairs.select("a", "b", "crowded"), sets).mapInArrow(compare, "a binary, b binary, similar boolean, own long, seeks array<int>, offers array<int>")
+    return with_grams(pairs.select("a", "b", "crowd"), sets).mapInArrow(compare, "a binary, b binary, crowd int, similar boolean, own long, seeks array<int>, offers array<int>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
@@ -326,13 +327,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     pairs = cut(pairs.where(F.col("crowded") | sizes_fit("a", "b", num, den)))
     links, candidates = [], []
     while True:
-        compared = cut(compare_with_hubs(pairs, sets, maps, num, den))
+        # A crowd of 0 is settled by its hub; 1 is a hub with few members, 2 one with many.
+        sizes = pairs.where("crowded").groupBy("a").agg(F.count("*").alias("members"))
+        crowd = F.when(~F.col("crowded"), 0).when(F.col("members") <= FEW, 1).otherwise(2)
+        compared = cut(compare_with_hubs(pairs.join(sizes, "a", "left").withColumn("crowd", crowd), sets, maps, num, den))
         links.append(compared.where("similar").select("a", "b"))
+        few = compared.where("crowd = 1")
+        beside = few.where("not similar").select("a", F.col("b").alias("x")).join(few.select("a", F.col("b").alias("y")), "a")
         seeking = compared.select("a", F.col("b").alias("x"), "own", F.explode("seeks").alias("gram"))
         offering = compared.select("a", F.col("b").alias("y"), "own", F.explode("offers").alias("gram"))
         crowds = cut(offering.groupBy("a", "gram").agg(F.count("*").alias("met")).where(F.col("met") > MEET).select("a", "gram"))
-        few = offering.join(crowds, ["a", "gram"], "left_anti").drop("own")
-        met = seeking.drop("own").join(few, ["a", "gram"]).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
+        met = seeking.join(offering.join(crowds, ["a", "gram"], "left_anti").drop("own"), ["a", "gram"])
+        met = met.select("x", "y").union(beside.select("x", "y")).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
         candidates.append(cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()))
         if crowds.isEmpty():
             break
