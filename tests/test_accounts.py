@@ -98,3 +98,18 @@ def test_drift_splits_each_series_at_its_own_midpoint(spark):
     rows = [("A", t, float(t % 7)) for t in range(0, 40)] + [("B", 10_000 + t, float(t + (100 if t >= 20 else 0))) for t in range(0, 40)]
     ohlcv = spark.createDataFrame([(i, c, "hourly", t, p, p, p, p) for i, (c, t, p) in enumerate(rows)], OHLCV)
     assert {(r.coin, r.ks_columns, r.dataset_drift) for r in drift.drift_report(ohlcv).collect()} == {("A", 4, False), ("B", 4, True)}
+
+
+def test_promotion_replaces_only_the_chosen_series(spark, tmp_path):
+    from tickloom.plans import market_jobs as jobs
+    lines = [(f"data/{layer}/hourly/{name}_hourly.csv", 1, "100", "7", "7", "7", price) for layer, name, price in
+             (("raw", "aaa", "5"), ("raw", "bbb", "6"), ("live", "aaa", "1"), ("live", "bbb", "2"))]
+    lines = spark.createDataFrame(lines, "path string, line_no long, timestamp string, open string, high string, low string, close string")
+    lines.write.parquet(f"{tmp_path}/bar_files.parquet")
+    spark.createDataFrame([], "alias string, symbol string, display_name string").write.parquet(f"{tmp_path}/instrument_aliases.parquet")
+    live = f"{tmp_path}/live"
+    jobs.promote_live(spark, str(tmp_path), live=live)
+    spark.createDataFrame([("bbb", 9.0)], "x string, close double").selectExpr("'BBB' coin", "'hourly' timeframe", "100L ts", "close").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("timeframe", "coin").parquet(live)
+    jobs.promote_live(spark, str(tmp_path), [("AAA", "hourly")], live=live)
+    assert {(r.coin, r.close) for r in spark.read.parquet(live).collect()} == {("AAA", 5.0), ("BBB", 9.0)}

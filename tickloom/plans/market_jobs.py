@@ -98,8 +98,14 @@ def archive_merge(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return df
 
 
-def promote_live(spark: SparkSession, root: str, series_list=None) -> DataFrame:
-    return cleaning.promote_live(read_bar_files(spark, root), read_aliases(spark, root), series_list)
+def promote_live(spark: SparkSession, root: str, series_list=None, live: str | None = None) -> DataFrame:
+    """The live layer after the cleaned series in `series_list` (all by default) replace theirs.
+
+    Writes the promoted series to the layer folder `live`, a new one by default, where other series stay as they are.
+    """
+    result = cut(cleaning.promote_live(read_bar_files(spark, root), read_aliases(spark, root), series_list))
+    cleaning.write_layer(result.where("promoted").drop("promoted"), live or new_output_dir(spark, "live"))
+    return result
 
 
 # -- serving series ----------------------------------------------------------
