@@ -7,7 +7,9 @@ per task), plus small joins of per-file results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import to_epoch_seconds, to_number
@@ -112,6 +114,20 @@ def inventory_summary(bar_files: DataFrame) -> DataFrame:
         F.count_if(is_merged()).alias("merged_files"))
 
 
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and newest change per entry of a folder (a table, a layer, a model) and file type.
+
+    Comes from the file listing alone; no file is opened. Hidden and empty files are left out.
+    """
+    f = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(
+        "path", "length", "modificationTime")
+    below = F.split_part("path", F.lit(urlsplit(folder).path.rstrip("/") + "/"), F.lit(2))
+    name = F.substring_index("path", "/", -1)
+    return f.groupBy(F.split_part(below, F.lit("/"), F.lit(1)).alias("entry"),
+                     F.when(name.contains("."), F.substring_index(name, ".", -1)).alias("file_type")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("changed_at"))
+
+
 def series_inventory(ohlcv: DataFrame) -> DataFrame:
     g = ohlcv.groupBy("coin", "timeframe").agg(
         F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))

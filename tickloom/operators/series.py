@@ -8,6 +8,8 @@ spreads the work across tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ HORIZON = 1
 CONTEXT = 100
 # Momentum fallback: mean of the last nine one-step differences.
 MOMENTUM_LAG = 9
+NOISE_SHARE = 0.1
 # Confidence from volatility: clamp(95 - 3·v, 50, 95) over the newest 60 closes.
 CONF_BASE, CONF_SLOPE, CONF_MIN, CONF_MAX, CONF_DEFAULT_VOL = 95.0, 3.0, 50, 95, 10.0
 
@@ -76,16 +79,29 @@ def volatility_confidence(ohlcv: DataFrame, n: int = WINDOW) -> DataFrame:
     return g.select(*SERIES, "n", v.alias("volatility"), confidence(v).alias("confidence"))
 
 
-def momentum_forecast(ohlcv: DataFrame) -> DataFrame:
-    """last + (last - close nine positions earlier) / 9 for series with at least 10 closes."""
-    top = newest(ohlcv, MOMENTUM_LAG + 1)
+def seeded_normal(seed: int, *key: str) -> Column:
+    """A standard normal number that depends on the seed and the key columns alone (Box-Muller on two hashes)."""
+    u = [(F.pmod(F.xxhash64(F.lit(seed), F.lit(part), *key), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52)) for part in (0, 1)]
+    return F.sqrt(-2.0 * F.log(u[0])) * F.cos(2.0 * math.pi * u[1])
+
+
+def momentum_forecast(ohlcv: DataFrame, seed: int | None = None) -> DataFrame:
+    """last + (last - close nine positions earlier) / 9 for series with at least 10 closes.
+
+    With `seed`, noise is added: a tenth of the deviation of the newest 60 closes, times a normal number that
+    stays the same for a series and its newest bar, however the table is partitioned.
+    """
+    top = newest(ohlcv, MOMENTUM_LAG + 1 if seed is None else WINDOW)
     g = top.groupBy(*SERIES).agg(
         F.count("close").alias("n"),
         F.max(F.when(F.col("rn") == 1, F.col("timestamp"))).alias("last_ts"),
         F.max(F.when(F.col("rn") == 1, F.col("close"))).alias("last_close"),
-        F.max(F.when(F.col("rn") == MOMENTUM_LAG + 1, F.col("close"))).alias("lagged"))
-    return g.where(F.col("n") >= MOMENTUM_LAG + 1).select(
-        *SERIES, "last_ts", "last_close", momentum(F.col("last_close"), F.col("lagged")).alias("forecast"))
+        F.max(F.when(F.col("rn") == MOMENTUM_LAG + 1, F.col("close"))).alias("lagged"),
+        F.stddev_pop("close").alias("sd"))
+    forecast = momentum(F.col("last_close"), F.col("lagged"))
+    if seed is not None:
+        forecast = forecast + F.lit(NOISE_SHARE) * F.col("sd") * seeded_normal(seed, *SERIES, "last_ts")
+    return g.where(F.col("n") >= MOMENTUM_LAG + 1).select(*SERIES, "last_ts", "last_close", forecast.alias("forecast"))
 
 
 def rolling_confidence(ohlcv: DataFrame, n: int = WINDOW, block_rows: int = BLOCK_ROWS) -> DataFrame:

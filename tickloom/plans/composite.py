@@ -18,10 +18,6 @@ from tickloom.sources.tables import new_output_dir, read_table
 
 SUMMARY = "step string, rows long, passed boolean, path string"
 
-#: The merged panel is sorted and written by one task per this many rows.
-ROWS_PER_EXPORT = 1_000_000
-
-
 def _write(df: DataFrame, path: str, partition_by=None) -> int:
     w = df.write.mode("overwrite")
     if partition_by:
@@ -49,7 +45,7 @@ def refresh(spark: SparkSession, root: str, out: str | None = None, now: int = s
     rows.append(("clean_bar_files", _write(cleaned, f"{out}/cleaned", ["timeframe", "coin"]), True, f"{out}/cleaned"))
     panel = cleaning.merge_panel(bar_files, aliases)
     n = panel.count()
-    cleaning.export_panel(panel, f"{out}/merged", files_per_timeframe=1 + n // ROWS_PER_EXPORT)
+    cleaning.export_panel(panel, f"{out}/merged", files_per_timeframe=1 + n // cleaning.ROWS_PER_EXPORT)
     rows.append(("merge_panel", n, True, f"{out}/merged"))
     if train:
         m = train_forecasters(serving, series.eligible_series(serving))

@@ -68,12 +68,14 @@ def dedup_bars(spark: SparkSession, root: str, keep: str = "last") -> DataFrame:
 
 
 def clean_bar_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Cleaned layer; with `out`, written partitioned by timeframe and coin (touched partitions only)."""
+    """Cleaned layer, written to `out` (a new folder by default) by timeframe and coin; other partitions there stay.
+
+    Returns the layer folder's rows.
+    """
     df = cleaning.clean_bar_files(read_bar_files(spark, root), read_aliases(spark, root))
-    if out is None:
-        return df
+    out = out or new_output_dir(spark, "cleaned")
     cleaning.write_layer(df, out)
-    return spark.read.parquet(out).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
 def conform_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -81,9 +83,9 @@ def conform_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    df = cleaning.merge_panel(read_bar_files(spark, root), read_aliases(spark, root))
-    if out is not None:
-        cleaning.export_panel(df, out)
+    """All cleaned bars as one panel, exported as CSV per timeframe to `out` (a new folder by default)."""
+    df = cut(cleaning.merge_panel(read_bar_files(spark, root), read_aliases(spark, root)))
+    cleaning.export_panel(df, out or new_output_dir(spark, "merged"), 1 + df.count() // cleaning.ROWS_PER_EXPORT)
     return df
 
 
@@ -92,9 +94,9 @@ def sort_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    df = cleaning.archive_merge(read_bar_files(spark, root, ["path", "line_no", "timestamp", "close"]))
-    if out is not None:
-        cleaning.write_archive(df, out)
+    """Archive and live bars merged; the series that gained bars are written to `out` (a new folder by default)."""
+    df = cut(cleaning.archive_merge(read_bar_files(spark, root, ["path", "line_no", "timestamp", "close"])))
+    cleaning.write_archive(df, out or new_output_dir(spark, "archive"))
     return df
 
 
@@ -213,6 +215,11 @@ def profile_datasets(spark: SparkSession, root: str) -> DataFrame:
     return quality.profile_datasets(read_bar_files(spark, root))
 
 
+def stored_files(spark: SparkSession, root: str) -> DataFrame:
+    from tickloom.operators import quality
+    return quality.stored_files(spark, root)
+
+
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
     from tickloom.operators import quality
     return quality.inventory_summary(read_bar_files(spark, root, ["path"]))
@@ -254,10 +261,9 @@ def discrete_drift(spark: SparkSession, root: str) -> DataFrame:
 def feature_source(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from tickloom.operators import features
     df = features.feature_source(_ohlcv(spark, root))
-    if out is None:
-        return df
+    out = out or new_output_dir(spark, "features")
     features.write_feature_source(df, out)
-    return spark.read.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
 
 
 def materialize_features(spark: SparkSession, root: str) -> DataFrame:
@@ -289,17 +295,17 @@ def new_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _published(df: DataFrame, out: str | None, batch: str | None) -> DataFrame:
-    """`df` itself or, with `out`, the new snapshot of the table there that `batch` made."""
+    """The snapshot of `df` that `batch` made of the table in `out`, or the first one of a new table."""
     from tickloom.operators.sync import write_snapshot
     if out is None:
-        return df
+        out, batch = new_output_dir(df.sparkSession, "snapshots"), batch or "first"
     if batch is None:
         raise ValueError("name the batch, so that running it again changes nothing")
     return df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, out, batch))
 
 
 def upsert_bars(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
-    """The serving table with all page bars; with `out`, written there as its next snapshot."""
+    """The serving table with all page bars, written as the next snapshot in `out` (a new folder by default)."""
     from tickloom.operators import sync
     # The parsed updates feed both the replace and the insert side: parse the pages once.
     updates = cut(sync.latest_page_bars(_pages(spark, root)))
@@ -307,19 +313,19 @@ def upsert_bars(spark: SparkSession, root: str, out: str | None = None, batch: s
 
 
 def sync_serving_bars(spark: SparkSession, root: str, now: int | None = None, out: str | None = None, batch: str | None = None) -> DataFrame:
-    """The serving table after a sync; with `out`, written there as its next snapshot."""
+    """The serving table after a sync, written as the next snapshot in `out` (a new folder by default)."""
     from tickloom.operators import sync
     return _published(sync.sync_serving_bars(_pages(spark, root), _ohlcv(spark, root), now or sync.DEFAULT_NOW).drop("id"), out, batch)
 
 
 def backfill_history(spark: SparkSession, root: str, out: str | None = None, rate: float = 1.0) -> DataFrame:
-    """Cleaned history; with `out`, writes `out/raw` (before the close floor) and `out/cleaned`."""
+    """Cleaned history. Writes `raw` (before the close floor) and `cleaned` below `out`, a new folder by default."""
     from tickloom.operators import sync
     raw, cleaned = sync.backfill_history(_pages(spark, root), rate)
-    if out is not None:
-        cleaning.write_layer(raw, f"{out}/raw")
-        cleaning.write_layer(cleaned, f"{out}/cleaned")
-    return cleaned
+    out = out or new_output_dir(spark, "history")
+    cleaning.write_layer(raw, f"{out}/raw")
+    cleaning.write_layer(cleaned, f"{out}/cleaned")
+    return spark.read.schema(cleaned.schema).parquet(f"{out}/cleaned").select(*cleaned.columns)
 
 
 def parse_bar_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -387,7 +393,7 @@ def normalize_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_profiles(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
-    """User profiles with all sign-ins merged; with `out`, written there as the users' next snapshot."""
+    """User profiles with all sign-ins merged, written as the users' next snapshot in `out` (a new folder by default)."""
     from tickloom.operators import ledgers
     return _published(ledgers.upsert_profiles(read_table(spark, root, "users"), read_table(spark, root, "logins")), out, batch)
 
