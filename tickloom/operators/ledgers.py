@@ -107,7 +107,7 @@ def upsert_profiles(users: DataFrame, logins: DataFrame) -> DataFrame:
     The oldest user of a key (created_at, then id) is the one updated; other
     users sharing the key pass unchanged. Keys with no user create one.
     """
-    key = F.lower(F.trim("email"))
+    key = F.lower(F.trim("email", F.lit(WHITE_SPACE)))
     lg = logins.where(F.col("email").isNotNull()).dropDuplicates(["login_id"]).select(
         key.alias("email_key"), "login_id", "name", "avatar", "provider", "logged_in_at")
     order = F.struct("logged_in_at", "login_id")

@@ -204,7 +204,8 @@ def check_expectations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, gate: bool = False) -> DataFrame:
-    """Per-file quality rows; with `gate`, raises when any file fails."""
+    """Per-file quality rows. Scheduled runs set `gate`, which fails the run when any file fails; without it, the report
+    of failing files can be read."""
     from tickloom.operators import quality
     report = quality.quality_report(read_bar_files(spark, root))
     return quality.quality_gate(report) if gate else report
@@ -231,6 +232,7 @@ def series_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention_check(spark: SparkSession, root: str, gate: bool = False) -> DataFrame:
+    """Expected files and whether they exist. Scheduled runs set `gate`, which fails the run when one is missing."""
     from tickloom.operators import quality
     report = quality.retention_check(read_bar_files(spark, root, ["path"]), read_aliases(spark, root))
     return quality.retention_gate(report) if gate else report
