@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tickloom.llm import fingerprints, license_scan, mixing, ngram_join, packing, quality, running, secret_scan, shards, url_filter, warc
@@ -92,6 +93,31 @@ def test_near_duplicates_of_a_large_edited_group(spark):
     assert [got[i].component_id for i in range(len(sets))] == [find(i) for i in range(len(sets))]
 
 
+def test_gram_maps_are_stored_by_the_tasks(docs):
+    """Executors put the maps together from a stored table; they mark the n-grams of two sets or more, and of more than RARE."""
+    texts = docs.select("text").toArrow().column(0).combine_chunks()
+    held = [s for _, block in ngram_join.gram_sets(texts, 3) for s in block if len(s)]
+    grams, copies = np.unique(np.concatenate(held), return_counts=True)
+    sets = np.concatenate(list({s.tobytes(): s for s in held}.values()))
+    counts = np.unique(sets, return_counts=True)[1]
+    for total in (len(grams), 3 * 10**7):
+        maps = ngram_join.count_grams(docs, 3, total)
+        assert not any(isinstance(v, np.ndarray) for v in vars(maps).values())
+        for bit_map, most in zip(maps.read(), (1, ngram_join.RARE)):
+            marked = ngram_join.in_map(bit_map, grams)  # equal sets may count once per task
+            assert marked[counts > most].all() and not marked[copies <= most].any() and marked.any()
+
+
+def test_members_meet_at_their_hub():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 40):
+        seeks, offers = ([rng.choice(60, rng.integers(0, 6), replace=False).astype(np.int32) for _ in range(n)] for _ in range(2))
+        ids = [bytes([i]) for i in range(n)]
+        got = ngram_join.meet_at_hub(pd.DataFrame({"a": [b"hub"] * n, "b": ids, "seeks": seeks, "offers": offers}))
+        want = [(ids[i], ids[j]) for i in range(n) for j in range(n) if set(seeks[i].tolist()) & set(offers[j].tolist())]
+        assert list(zip(got["x"], got["y"])) == want
+
+
 def test_differences_of_similar_sets_meet():
     """Whatever n-grams a hub has of its own, two similar sets meet by their differences from it, or one hub is near both."""
     rng, met = np.random.default_rng(9), 0

@@ -8,7 +8,7 @@ Equal sets are joined first.
 Sets that meet under a key aren't all compared with each other, or a large group of edited copies would cost the square
 of its size. Each is compared with the key's hub, the set with the fewest n-grams of its own. Two similar sets that
 aren't both similar to the hub must differ from it in the same way, so their differences from it are indexed
-by prefixes too. Where few sets meet, they are compared with each other. Where many do, they get a hub of their own,
+by prefixes too; those of a hub with up to MEET members are matched in one task. Where few sets meet, they are compared with each other. Where many do, they get a hub of their own,
 and so on, until no key is crowded.
 """
 
@@ -22,6 +22,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ COUNTED_BITS = 34
 GRAM_BYTES = 5
 FEW = 8  # members of a hub up to this number are compared with each other
 MEET = 64  # sets that meet are compared with each other up to this number, and with a hub beyond it
+WORD_BYTES = 6  # of a usual word and the blank after it
 RARE = 16  # an n-gram of more sets counts as frequent
 
 
@@ -46,13 +49,15 @@ def gram_sets(texts: pa.Array, k: int):
         short = np.flatnonzero((n_words > 0) & (n_words < k))
         first = np.cumsum(n_words) - n_words
         whole = np.array([_sequence(words.hash[first[r] : first[r] + n_words[r]]) for r in short], np.uint64)
-        gram, row = np.concatenate((gram, whole)), np.concatenate((row, short))
-        order = np.lexsort((gram, row))
-        gram, row = gram[order], row[order]
-        new = np.ones(len(gram), bool)
-        new[1:] = (gram[1:] != gram[:-1]) | (row[1:] != row[:-1])
-        gram, row = gram[new], row[new]
-        yield low, np.split(gram, np.searchsorted(row, np.arange(1, high - low)))
+        sets = [_distinct(s) for s in np.split(gram, np.searchsorted(row, np.arange(1, high - low)))]
+        for i, r in enumerate(short):
+            sets[r] = whole[i : i + 1]
+        yield low, sets
+
+
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    grams = np.sort(grams)
+    return grams[np.concatenate(([True], grams[1:] != grams[:-1]))] if len(grams) else grams
 
 
 def _sequence(hashes: np.ndarray) -> np.uint64:
@@ -106,11 +111,39 @@ def unpacked_grams(set_id: bytes, data: bytes) -> np.ndarray:
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64) << np.uint64(64 - 8 * GRAM_BYTES)
 
 
-def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit maps of the n-grams that two sets or more hold, and of those that more than RARE sets hold.
+class GramMaps:
+    """Bit maps of the n-grams that two sets or more hold, and of those that more than RARE sets hold, for use in tasks.
+
+    They are stored as a table by ranges of the hash. Executors fetch its files and put the maps together, so the driver never holds them.
+    """
+
+    def __init__(self, table: DataFrame, bytes_per_range: int, ranges: int):
+        files = table.inputFiles()
+        for f in files:
+            table.sparkSession.sparkContext.addFile(f)
+        self.source = tuple(sorted(f.rsplit("/", 1)[1] for f in files)), bytes_per_range, ranges
+
+    def read(self) -> np.ndarray:
+        return _read_maps(*self.source)
+
+
+@functools.lru_cache(maxsize=1)
+def _read_maps(files: tuple[str, ...], bytes_per_range: int, ranges: int) -> np.ndarray:
+    maps = np.zeros((2, ranges, bytes_per_range), np.uint8)
+    for name in files:
+        with pq.ParquetFile(SparkFiles.get(name)) as file:
+            for batch in file.iter_batches(batch_size=16):
+                for at, *found in zip(*(c.to_pylist() for c in batch.columns)):
+                    for m, part in zip(maps, found):
+                        m[at] = np.frombuffer(part, np.uint8)
+    return maps.reshape(2, -1)
 
-    All n-grams are counted, by ranges of their hash whose number follows `total`. A map has about a bit per n-gram, from 8 to
-    128 MB; n-grams that share a bit are taken for the more frequent, which costs time but no link.
+
+def count_grams(docs: DataFrame, k: int, total: int) -> GramMaps:
+    """Count in how many sets each n-gram is, by ranges of its hash whose number follows `total`, the expected number of n-grams.
+
+    A map has about a bit per n-gram, from 8 to 128 MB; n-grams that share a bit are taken for the more frequent, which
+    costs time but no link.
     """
     map_bits = int(np.clip(np.ceil(np.log2(max(1, total))), 26, MOST_MAP_BITS))
     bits = int(np.clip(np.ceil(np.log2(max(1, total) / 1e6)), 3, 20))
@@ -149,11 +182,8 @@ def count_grams(docs: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.nda
         return pd.DataFrame({"range": rows["range"].iloc[:1], "repeated": maps[0], "frequent": maps[1]})
 
     counted = (docs.select("text").mapInArrow(by_range, "range int, grams binary").groupBy("range")
-               .applyInPandas(count, "range int, repeated binary, frequent binary").collect())
-    empty = bytes(2 ** (map_bits - bits) // 8)
-    found = {r["range"]: r for r in counted}
-    return tuple(np.frombuffer(b"".join(bytes(found[i][name]) if i in found else empty for i in range(2**bits)), np.uint8)
-                 for name in ("repeated", "frequent"))
+               .applyInPandas(count, "range int, repeated binary, frequent binary"))
+    return GramMaps(cut(counted), 2 ** (map_bits - bits) // 8, 2**bits)
 
 
 def in_map(bit_map: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -191,29 +221,33 @@ def index_keys(grams: np.ndarray, repeated: np.ndarray, frequent: np.ndarray, nu
     return np.concatenate(keys)
 
 
-def indexed_sets(docs: DataFrame, k: int, maps, num: int, den: int) -> DataFrame:
-    """Sets that may have a similar one: `id`, `own` (n-grams no other set has), the n-grams and the index keys. A set may repeat."""
-    repeated, frequent = (docs.sparkSession.sparkContext.broadcast(m) for m in maps)  # of fixed size
+def indexed_sets(docs: DataFrame, k: int, maps: GramMaps, num: int, den: int) -> DataFrame:
+    """Per document its `key`, `n` (size of its set) and the set's `id`.
 
+    Sets that may have a similar one also come with `own` (n-grams no other set has), the n-grams and the index keys, once or more
+    in the table; elsewhere these are null.
+    """
     def index(batches):
-        seen = set()
+        seen, (repeated, frequent) = set(), maps.read()
         for batch in batches:
-            for _, sets in gram_sets(batch.column(0), k):
+            for low, sets in gram_sets(batch.column(1), k):
                 rows = []
                 together = np.concatenate(sets)
-                rep, freq = in_map(repeated.value, together), in_map(frequent.value, together)
+                rep, freq = in_map(repeated, together), in_map(frequent, together)
                 at = 0
                 for s in sets:
                     here, at = slice(at, at + len(s)), at + len(s)
-                    keys = index_keys(s, rep[here], freq[here], num, den) if len(s) else s
-                    if len(keys) and (d := set_id(s)) not in seen:
+                    d, row = set_id(s), (None, None, None)
+                    if len(s) and d not in seen and len(keys := index_keys(s, rep[here], freq[here], num, den)):
                         seen.add(d)
-                        rows.append((d, len(s) - int(rep[here].sum()), packed_grams(s), keys.view(np.int64)))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                        pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], names=["id", "own", "grams", "keys"])
+                        row = len(s) - int(rep[here].sum()), packed_grams(s), keys.view(np.int64)
+                    rows.append((len(s), d, *row))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, len(sets)), *(pa.array(c, t) for c, t in zip(zip(*rows), (
+                    pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64()))))], names=["key", "n", "id", "own", "grams", "keys"])
 
-    return docs.select("text").mapInArrow(index, "id binary, own long, grams binary, keys array<long>")
+    schema = docs.select("key", *(F.lit(None).cast(t).alias(c) for c, t in (
+        ("n", "long"), ("id", "binary"), ("own", "long"), ("grams", "binary"), ("keys", "array<long>")))).schema
+    return docs.select("key", "text").mapInArrow(index, schema)
 
 
 def difference_prefixes(hub: np.ndarray, grams: np.ndarray, maps, num: int, den: int) -> tuple[bool, np.ndarray, np.ndarray]:
@@ -259,25 +293,25 @@ def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one.toDF("a", "grams_a"), "a").join(one.toDF("b", "grams_b"), "b").select(*pairs.columns, "grams_a", "grams_b")
 
 
-def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: int) -> DataFrame:
-    """For pairs of a hub `a` and a set `b`: whether they are similar and, in a `crowd` of 2, what `difference_prefixes` gives.
+def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps: GramMaps, num: int, den: int) -> DataFrame:
+    """For pairs of a hub `a` and a set `b`: whether they are similar and, in a `crowd` of 2 or 3, what `difference_prefixes` gives.
 
-    `own` counts the n-grams that `b` alone has.
+    `own` counts the n-grams that `b` alone has, in a crowd of 3.
     `seeks` is left empty for similar pairs. Both prefixes hold the upper half of the hashes: a chance match under one hub costs a comparison.
     """
-    maps = [pairs.sparkSession.sparkContext.broadcast(m) for m in maps]  # of fixed size
     none = np.zeros(0, np.uint64)
 
     def compare(batches):
+        both = maps.read()
         for batch in batches:
             similar, own, seeks, offers = [], [], [], []
             for a, b, crowd, x, y in zip(*(c.to_pylist() for c in batch.columns)):
                 grams = unpacked_grams(b, y)
-                near, seek, offer = difference_prefixes(unpacked_grams(a, x), grams, [m.value for m in maps], num, den)
+                near, seek, offer = difference_prefixes(unpacked_grams(a, x), grams, both, num, den)
                 similar.append(near)
-                own.append(int((~in_map(maps[0].value, grams)).sum()) if crowd == 2 else 0)
-                seeks.append(seek if crowd == 2 and not near else none)
-                offers.append(offer if crowd == 2 else none)
+                own.append(int((~in_map(both[0], grams)).sum()) if crowd == 3 else 0)
+                seeks.append(seek if crowd >= 2 and not near else none)
+                offers.append(offer if crowd >= 2 else none)
             halves = lambda prefixes: pa.array([(p >> np.uint64(32)).astype(np.uint32).view(np.int32) for p in prefixes], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(similar, pa.bool_()), pa.array(own, pa.int64()), halves(seeks), halves(offers)],
                                              names=["a", "b", "crowd", "similar", "own", "seeks", "offers"])
@@ -285,6 +319,19 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps, num: int, den: in
     return with_grams(pairs.select("a", "b", "crowd"), sets).mapInArrow(compare, "a binary, b binary, crowd int, similar boolean, own long, seeks array<int>, offers array<int>")
 
 
+def meet_at_hub(members: pd.DataFrame) -> pd.DataFrame:
+    """Pairs `x`, `y` of a hub's members where `x` seeks an n-gram that `y` offers. A hub has at most MEET members here."""
+    ids, seeks, offers = (members[c].to_numpy() for c in ("b", "seeks", "offers"))
+    seeker, giver = (np.repeat(np.arange(len(ids)), [len(p) for p in prefixes]) for prefixes in (seeks, offers))
+    sought, given = np.concatenate(seeks), np.concatenate(offers)
+    order = np.argsort(given, kind="stable")
+    low, high = (np.searchsorted(given[order], sought, side) for side in ("left", "right"))
+    met = high - low
+    at = np.arange(met.sum()) - np.repeat(np.cumsum(met) - met - low, met)
+    x, y = np.divmod(np.unique(np.repeat(seeker, met) * len(ids) + giver[order[at]]), len(ids))
+    return pd.DataFrame({"x": ids[x], "y": ids[y]})
+
+
 def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     """Of distinct pairs `a`, `b` of set ids, those whose sets reach the similarity."""
     def similar(batches):
@@ -308,17 +355,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    def describe(batches):
-        for batch in batches:
-            sets = [s for _, block in gram_sets(batch.column(1), k) for s in block]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([set_id(s) for s in sets], pa.binary())], names=["key", "n", "id"])
-
-    schema = docs.select("key", F.lit(0).cast("long").alias("n"), F.lit(b"").alias("id")).schema
-    documents = cut(docs.mapInArrow(describe, schema))
-    total = documents.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    total = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0] // WORD_BYTES
     maps = count_grams(docs, k, total)
-    sets = cut(indexed_sets(docs, k, maps, num, den))
+    indexed = cut(indexed_sets(docs, k, maps, num, den))
+    documents, sets = indexed.select("key", "n", "id"), indexed.where("keys is not null").select("id", "own", "grams", "keys")
 
     # Under a key of two sets, the comparison with the hub says all. Only where more meet do differences from it count.
     entries = sets.select("id", "own", F.explode("keys").alias("k"))
@@ -327,18 +367,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     pairs = cut(pairs.where(F.col("crowded") | sizes_fit("a", "b", num, den)))
     links, candidates = [], []
     while True:
-        # A crowd of 0 is settled by its hub; 1 is a hub with few members, 2 one with many.
+        # A crowd of 0 is settled by its hub; 1 is a hub with few members, 2 one whose members' differences fit a task, 3 one with more.
         sizes = pairs.where("crowded").groupBy("a").agg(F.count("*").alias("members"))
-        crowd = F.when(~F.col("crowded"), 0).when(F.col("members") <= FEW, 1).otherwise(2)
+        crowd = F.when(~F.col("crowded"), 0).when(F.col("members") <= FEW, 1).when(F.col("members") <= MEET, 2).otherwise(3)
         compared = cut(compare_with_hubs(pairs.join(sizes, "a", "left").withColumn("crowd", crowd), sets, maps, num, den))
         links.append(compared.where("similar").select("a", "b"))
         few = compared.where("crowd = 1")
         beside = few.where("not similar").select("a", F.col("b").alias("x")).join(few.select("a", F.col("b").alias("y")), "a")
-        seeking = compared.select("a", F.col("b").alias("x"), "own", F.explode("seeks").alias("gram"))
-        offering = compared.select("a", F.col("b").alias("y"), "own", F.explode("offers").alias("gram"))
+        # Where all members are similar to the hub, their differences from it aren't looked up.
+        sought = compared.where("crowd > 1 and not similar").select("a").distinct()
+        many = compared.where("crowd > 1").join(sought, "a", "left_semi")
+        gathered = many.where("crowd = 2").select("a", "b", "seeks", "offers").groupBy("a").applyInPandas(meet_at_hub, "x binary, y binary")
+        many = many.where("crowd = 3")
+        seeking = many.select("a", F.col("b").alias("x"), "own", F.explode("seeks").alias("gram"))
+        offering = many.select("a", F.col("b").alias("y"), "own", F.explode("offers").alias("gram"))
         crowds = cut(offering.groupBy("a", "gram").agg(F.count("*").alias("met")).where(F.col("met") > MEET).select("a", "gram"))
         met = seeking.join(offering.join(crowds, ["a", "gram"], "left_anti").drop("own"), ["a", "gram"])
-        met = met.select("x", "y").union(beside.select("x", "y")).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
+        met = met.select("x", "y").union(beside.select("x", "y")).union(gathered).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
         candidates.append(cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()))
         if crowds.isEmpty():
             break
