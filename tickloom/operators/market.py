@@ -100,15 +100,19 @@ def validate_orders(orders: DataFrame, keep=()) -> DataFrame:
                          qty.alias("qty"), *keep)
 
 
-def price_orders(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
-    """Valid requests priced at the newest quote of their symbol at or before the request."""
-    o = validate_orders(orders, keep=["requested_at", "user_id"]).where("valid")
+def quote_orders(orders: DataFrame, quote_pages: DataFrame, keep=()) -> DataFrame:
+    """Valid requests as `validate_orders` gives them, with `price`, the newest quote of their symbol at or before the request."""
+    o = validate_orders(orders, keep=["requested_at", "user_id", *keep]).where("valid")
     q = positive_quotes(quote_pages).select(
         "symbol", "price", "quoted_at", "page_id", (F.col("provider") == "ticker_b").alias("is_b"))
     o = o.withColumnRenamed("symbol_norm", "symbol")
-    j = asof_join(o, q, ["symbol"], micros(F.col("requested_at")), micros(F.col("quoted_at")),
-                  ["page_id", "is_b"], ["price"], bucket=DAY_US)
-    return j.select("request_id", "user_id", "mode_norm", "symbol", "requested_at", F.col("price").isNotNull().alias("priced"),
+    return asof_join(o, q, ["symbol"], micros(F.col("requested_at")), micros(F.col("quoted_at")),
+                     ["page_id", "is_b"], ["price"], bucket=DAY_US)
+
+
+def price_orders(orders: DataFrame, quote_pages: DataFrame) -> DataFrame:
+    """Valid requests priced at the newest quote of their symbol at or before the request."""
+    return quote_orders(orders, quote_pages).select("request_id", "user_id", "mode_norm", "symbol", "requested_at", F.col("price").isNotNull().alias("priced"),
                     "price", (F.col("price") * F.col("qty")).alias("notional"))
 
 
