@@ -93,8 +93,9 @@ def test_near_duplicates_of_a_large_edited_group(spark):
     assert [got[i].component_id for i in range(len(sets))] == [find(i) for i in range(len(sets))]
 
 
-def test_gram_maps_are_stored_by_the_tasks(docs):
+def test_gram_maps_are_stored_by_the_tasks(spark, docs):
     """Executors put the maps together from a stored table; they mark the n-grams of two sets or more, and of more than RARE."""
+    docs = docs.union(spark.createDataFrame([(1000 + i, f"one common phrase {i}", None) for i in range(20)], docs.schema))
     texts = docs.select("text").toArrow().column(0).combine_chunks()
     held = [s for _, block in ngram_join.gram_sets(texts, 3) for s in block if len(s)]
     grams, copies = np.unique(np.concatenate(held), return_counts=True)
