@@ -119,6 +119,49 @@ def test_members_meet_at_their_hub():
         assert list(zip(got["x"], got["y"])) == want
 
 
+def test_members_link_by_their_differences_from_the_hub(spark, monkeypatch):
+    """Groups of a hub's members equal those of all pairs, in one block or in many."""
+    rng, base = np.random.default_rng(4), np.arange(1, 101)
+    hub = np.sort(np.concatenate((base[:95], [900])))
+    sets = [np.sort(np.concatenate((np.delete(base, rng.choice(30, rng.integers(0, 12), replace=False)), [1000 + i]))) for i in range(60)]
+    rows = []
+    for i, s in enumerate(sets):
+        d = np.setdiff1d(np.setxor1d(hub, s), [900])
+        rows.append((b"hub", i.to_bytes(12, "big") + len(s).to_bytes(4, "big"), len(d), d[d < 1000].tolist()))
+    root = list(range(len(sets)))
+    for _ in sets:
+        for a in range(len(sets)):
+            for b in range(a):
+                if 10 * (both := len(np.intersect1d(sets[a], sets[b]))) >= 9 * (len(sets[a]) + len(sets[b]) - both):
+                    root[a] = root[b] = min(root[a], root[b])
+    assert 1 < len(set(root)) < len(sets)
+    members = spark.createDataFrame(rows, "a binary, b binary, apart long, differs array<long>")
+    for block in (512, 7):
+        monkeypatch.setattr(ngram_join, "BLOCK", block)
+        group = list(range(len(sets)))
+        links = [[int.from_bytes(x[:12], "big") for x in r] for r in ngram_join.link_crowds(members, 9, 10).collect()]
+        for _ in sets:
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+        assert group == root
+
+
+def test_large_edited_groups_take_one_pass(spark, monkeypatch):
+    """The number of tables stored on the way to the links doesn't follow the size of a group."""
+    monkeypatch.setattr(ngram_join, "FEW", 1)
+    monkeypatch.setattr(ngram_join, "MEET", 2)
+    stored, store = [], ngram_join.cut
+    monkeypatch.setattr(ngram_join, "cut", lambda df: stored.append(df.columns) or store(df))
+    rng, texts = random.Random(8), []
+    for _ in range(40):
+        copy = [f"w{i}" for i in range(60)]
+        for at in rng.sample(range(60), 4):
+            copy[at] = f"e{rng.randrange(3)}"
+        texts.append(" ".join(copy))
+    assert ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), k=3, num=8, den=10).count() == 40
+    assert len(stored) <= 5
+
+
 def test_differences_of_similar_sets_meet():
     """Whatever n-grams a hub has of its own, two similar sets meet by their differences from it, or one hub is near both."""
     rng, met = np.random.default_rng(9), 0

@@ -8,8 +8,8 @@ Equal sets are joined first.
 Sets that meet under a key aren't all compared with each other, or a large group of edited copies would cost the square
 of its size. Each is compared with the key's hub, the set with the fewest n-grams of its own. Two similar sets that
 aren't both similar to the hub must differ from it in the same way, so their differences from it are indexed
-by prefixes too; those of a hub with up to MEET members are matched in one task. Where few sets meet, they are compared with each other. Where many do, they get a hub of their own,
-and so on, until no key is crowded.
+by prefixes too and matched in one task, up to MEET members a hub. The differences also tell how similar two members are. So those of
+a larger group are compared whole, in blocks of bounded size, and one pass settles a group of any size.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ MOST_MAP_BITS = 30  # 128 MB
 COUNTED_BITS = 34
 GRAM_BYTES = 5
 FEW = 8  # members of a hub up to this number are compared with each other
-MEET = 64  # sets that meet are compared with each other up to this number, and with a hub beyond it
+MEET = 64  # members of a hub up to this number are matched by prefixes of their differences, more by whole differences
+BLOCK = 512  # members of a block; a task compares two blocks
 WORD_BYTES = 6  # of a usual word and the blank after it
 RARE = 16  # an n-gram of more sets counts as frequent
 
@@ -294,29 +295,33 @@ def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def compare_with_hubs(pairs: DataFrame, sets: DataFrame, maps: GramMaps, num: int, den: int) -> DataFrame:
-    """For pairs of a hub `a` and a set `b`: whether they are similar and, in a `crowd` of 2 or 3, what `difference_prefixes` gives.
+    """For pairs of a hub `a` and a set `b`: whether they are similar and, in a `crowd` of 2, what `difference_prefixes` gives.
 
-    `own` counts the n-grams that `b` alone has, in a crowd of 3.
     `seeks` is left empty for similar pairs. Both prefixes hold the upper half of the hashes: a chance match under one hub costs a comparison.
+    In a crowd of 3, `apart` counts the n-grams that only one of the two has, and `differs` holds those of them that other sets may have
+    too. The hub's own are in neither, as all its members lack them.
     """
     none = np.zeros(0, np.uint64)
 
     def compare(batches):
         both = maps.read()
         for batch in batches:
-            similar, own, seeks, offers = [], [], [], []
+            similar, seeks, offers, apart, differs = [], [], [], [], []
             for a, b, crowd, x, y in zip(*(c.to_pylist() for c in batch.columns)):
-                grams = unpacked_grams(b, y)
-                near, seek, offer = difference_prefixes(unpacked_grams(a, x), grams, both, num, den)
+                hub, grams = unpacked_grams(a, x), unpacked_grams(b, y)
+                near, seek, offer = difference_prefixes(hub, grams, both, num, den)
                 similar.append(near)
-                own.append(int((~in_map(both[0], grams)).sum()) if crowd == 3 else 0)
-                seeks.append(seek if crowd >= 2 and not near else none)
-                offers.append(offer if crowd >= 2 else none)
+                seeks.append(seek if crowd == 2 and not near else none)
+                offers.append(offer if crowd == 2 else none)
+                d = np.setxor1d(hub, grams, assume_unique=True) if crowd == 3 else none
+                apart.append(len(d) - int((~in_map(both[0], hub)).sum()) if crowd == 3 else 0)
+                differs.append(d[in_map(both[0], d)].view(np.int64))
             halves = lambda prefixes: pa.array([(p >> np.uint64(32)).astype(np.uint32).view(np.int32) for p in prefixes], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(similar, pa.bool_()), pa.array(own, pa.int64()), halves(seeks), halves(offers)],
-                                             names=["a", "b", "crowd", "similar", "own", "seeks", "offers"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(similar, pa.bool_()), halves(seeks), halves(offers), pa.array(apart, pa.int64()),
+                                              pa.array(differs, pa.list_(pa.int64()))], names=["a", "b", "crowd", "similar", "seeks", "offers", "apart", "differs"])
 
-    return with_grams(pairs.select("a", "b", "crowd"), sets).mapInArrow(compare, "a binary, b binary, crowd int, similar boolean, own long, seeks array<int>, offers array<int>")
+    return with_grams(pairs.select("a", "b", "crowd"), sets).mapInArrow(
+        compare, "a binary, b binary, crowd int, similar boolean, seeks array<int>, offers array<int>, apart long, differs array<long>")
 
 
 def meet_at_hub(members: pd.DataFrame) -> pd.DataFrame:
@@ -332,6 +337,49 @@ def meet_at_hub(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"x": ids[x], "y": ids[y]})
 
 
+def link_members(members: pd.DataFrame, num: int, den: int) -> pd.DataFrame:
+    """Links `a`, `b` that connect a hub's members `b` as all their similar pairs would.
+
+    Two members differ in what each has `apart` from the hub, less what both have.
+    """
+    ids, n = members["b"].to_numpy(), len(members)
+    member = np.repeat(np.arange(n), [len(d) for d in members["differs"]])
+    _, gram, met = np.unique(np.concatenate(members["differs"].to_numpy()), return_inverse=True, return_counts=True)
+    column = np.where(met > 1, np.cumsum(met > 1) - 1, -1)[gram]
+    order = np.argsort(column, kind="stable")
+    member, column = member[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    for low in range(0, int(column.max(initial=-1)) + 1, 1024):
+        part = slice(*np.searchsorted(column, (low, low + 1024)))
+        held = np.zeros((n, 1024), np.float32)
+        held[member[part], column[part] - low] = 1
+        shared += held @ held.T
+    apart, size = members["apart"].to_numpy(np.int64), np.array([set_size(i) for i in ids], np.int64)
+    similar = (apart[:, None] + apart - 2 * shared.astype(np.int64)) * (den + num) <= (den - num) * (size[:, None] + size)
+
+    left, links = np.ones(n, bool), []
+    for first in range(n):
+        reached = np.array([first]) if left[first] else np.zeros(0, int)
+        left[first] = False
+        while len(reached):
+            reached = np.flatnonzero(similar[reached].any(0) & left)
+            left[reached] = False
+            links += [(ids[first], ids[i]) for i in reached]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def link_crowds(members: DataFrame, num: int, den: int) -> DataFrame:
+    """Links between the members of each hub `a`. Every two blocks of a large group meet in a task of their own."""
+    blocks_of = members.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    # Up to two blocks meet in one task.
+    tasks = F.when(F.col("blocks") <= 2, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(F.transform(
+        F.filter(others, lambda o: o != F.col("block")), lambda o: F.struct(F.least(o, "block").alias("i"), F.greatest(o, "block").alias("j"))))
+    dealt = members.join(blocks_of, "a").withColumn("block", block).select("a", "b", "apart", "differs", F.explode(tasks).alias("task"))
+    return dealt.groupBy("a", "task").applyInPandas(lambda rows: link_members(rows, num, den), "a binary, b binary")
+
+
 def verify(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     """Of distinct pairs `a`, `b` of set ids, those whose sets reach the similarity."""
     def similar(batches):
@@ -365,34 +413,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     hubs = entries.groupBy("k").agg(F.min(F.struct("own", "id"))["id"].alias("a"), F.count("*").alias("met")).where("met > 1")
     pairs = entries.join(hubs, "k").where("id != a").groupBy("a", F.col("id").alias("b")).agg((F.max("met") > 2).alias("crowded"))
     pairs = cut(pairs.where(F.col("crowded") | sizes_fit("a", "b", num, den)))
-    links, candidates = [], []
-    while True:
-        # A crowd of 0 is settled by its hub; 1 is a hub with few members, 2 one whose members' differences fit a task, 3 one with more.
-        sizes = pairs.where("crowded").groupBy("a").agg(F.count("*").alias("members"))
-        crowd = F.when(~F.col("crowded"), 0).when(F.col("members") <= FEW, 1).when(F.col("members") <= MEET, 2).otherwise(3)
-        compared = cut(compare_with_hubs(pairs.join(sizes, "a", "left").withColumn("crowd", crowd), sets, maps, num, den))
-        links.append(compared.where("similar").select("a", "b"))
-        few = compared.where("crowd = 1")
-        beside = few.where("not similar").select("a", F.col("b").alias("x")).join(few.select("a", F.col("b").alias("y")), "a")
-        # Where all members are similar to the hub, their differences from it aren't looked up.
-        sought = compared.where("crowd > 1 and not similar").select("a").distinct()
-        many = compared.where("crowd > 1").join(sought, "a", "left_semi")
-        gathered = many.where("crowd = 2").select("a", "b", "seeks", "offers").groupBy("a").applyInPandas(meet_at_hub, "x binary, y binary")
-        many = many.where("crowd = 3")
-        seeking = many.select("a", F.col("b").alias("x"), "own", F.explode("seeks").alias("gram"))
-        offering = many.select("a", F.col("b").alias("y"), "own", F.explode("offers").alias("gram"))
-        crowds = cut(offering.groupBy("a", "gram").agg(F.count("*").alias("met")).where(F.col("met") > MEET).select("a", "gram"))
-        met = seeking.join(offering.join(crowds, ["a", "gram"], "left_anti").drop("own"), ["a", "gram"])
-        met = met.select("x", "y").union(beside.select("x", "y")).union(gathered).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
-        candidates.append(cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()))
-        if crowds.isEmpty():
-            break
-        # The members of a crowd come after its hub in the order of `own` and id, so hubs move on and this ends.
-        members = seeking.withColumnRenamed("x", "b").union(offering.withColumnRenamed("y", "b")).join(crowds, ["a", "gram"]).withColumnRenamed("a", "was")
-        hubs = members.groupBy("was", "gram").agg(F.min(F.struct("own", "b"))["b"].alias("a"))
-        pairs = cut(members.join(hubs, ["was", "gram"]).where("a != b").select("a", "b").distinct().withColumn("crowded", F.lit(True)))
-    candidates = cut(functools.reduce(DataFrame.union, candidates).distinct())
-    groups = connected_components(functools.reduce(DataFrame.union, links).union(verify(candidates, sets, num, den)))
+    # A crowd of 0 is settled by its hub; 1 is a hub with few members, 2 one whose members are matched by prefixes, 3 one with more.
+    sizes = pairs.where("crowded").groupBy("a").agg(F.count("*").alias("members"))
+    crowd = F.when(~F.col("crowded"), 0).when(F.col("members") <= FEW, 1).when(F.col("members") <= MEET, 2).otherwise(3)
+    compared = cut(compare_with_hubs(pairs.join(sizes, "a", "left").withColumn("crowd", crowd), sets, maps, num, den))
+    few = compared.where("crowd = 1")
+    beside = few.where("not similar").select("a", F.col("b").alias("x")).join(few.select("a", F.col("b").alias("y")), "a")
+    # Where all members are similar to the hub, their differences from it aren't looked up.
+    sought = compared.where("crowd > 1 and not similar").select("a").distinct()
+    many = compared.where("crowd > 1").join(sought, "a", "left_semi")
+    gathered = many.where("crowd = 2").select("a", "b", "seeks", "offers").groupBy("a").applyInPandas(meet_at_hub, "x binary, y binary")
+    met = beside.select("x", "y").union(gathered).where((F.col("x") != F.col("y")) & sizes_fit("x", "y", num, den))
+    candidates = cut(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    links = compared.where("similar").select("a", "b").union(link_crowds(many.where("crowd = 3"), num, den))
+    groups = connected_components(links.union(verify(candidates, sets, num, den)))
 
     # A document without words is alone: its key stands for its set.
     own = F.when(F.col("n") == 0, F.concat(F.lit("alone "), F.coalesce(F.col("key").cast("string"), F.lit(""))).cast("binary")).otherwise(F.col("id"))
